@@ -16,7 +16,7 @@ PERIOD_TEXT = r"^[0-9]{4}(0[1-9]|1[0-2])$"
 
 def iso_date(c: Column) -> Column:
     """The date of a ``YYYY-MM-DD[(T| )time]`` text when it is a real day."""
-    return F.when(c.rlike(ISO_DATE_TEXT), F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE_TEXT), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 
 
 def period_month_start(c: Column) -> Column:
