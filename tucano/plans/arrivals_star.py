@@ -191,8 +191,11 @@ def load_staging_into_star(
     )
     new = keyed.join(existing, cond, "left_anti").cache()
     start = current_max(wh.read("dw.fact_tourism"), "fact_id")
-    facts = unique_row_ids(new, "fact_id", start).withColumn("created_at", F.lit(run_ts)).withColumn(
-        "batch_id", F.lit(batch_id)
+    facts = (
+        unique_row_ids(new, "fact_id", start)
+        .withColumn("created_at", F.lit(run_ts))
+        .withColumn("load", F.lit("staging"))
+        .withColumn("batch_id", F.lit(batch_id))
     )
     wh.append("dw.fact_tourism", facts)
     refresh_monthly(wh)

@@ -53,8 +53,8 @@ TABLES = {
     "dw.dim_date": TableSpec("date_id int, date_value date, year int, month int, day int"),
     "dw.dim_origin": TableSpec("origin_id bigint, origin string"),
     "dw.fact_tourism": TableSpec(
-        "fact_id bigint, date_id int, origin_id bigint, visitors int, created_at timestamp_ntz, batch_id string",
-        ("batch_id",),
+        "fact_id bigint, date_id int, origin_id bigint, visitors int, created_at timestamp_ntz, load string, batch_id string",
+        ("load", "batch_id"),
         ("date_id",),
     ),
     "dw.dim_calendar": TableSpec(
