@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 # Optional blanks, optional sign, ASCII digits, optional blanks.
 INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+# Optional sign and ASCII digits only.
+BARE_INTEGER_TEXT = r"^[+-]?[0-9]+$"
 INT_MIN = -2147483648
 INT_MAX = 2147483647
 
 
-def strict_long(c: Column) -> Column:
+def strict_long(c: Column, blanks: bool = True) -> Column:
     """Text to bigint when it is a plain integer literal, else NULL."""
-    return F.when(c.rlike(INTEGER_TEXT), F.btrim(c, F.lit(" ")).try_cast("bigint"))
+    pattern = INTEGER_TEXT if blanks else BARE_INTEGER_TEXT
+    return F.when(c.rlike(pattern), F.btrim(c, F.lit(" ")).try_cast("bigint"))
 
 
-def strict_int(c: Column) -> Column:
+def strict_int(c: Column, blanks: bool = True) -> Column:
     """Text to int when it is a plain integer literal within 32-bit range."""
-    v = strict_long(c)
+    v = strict_long(c, blanks)
     return F.when(v.between(INT_MIN, INT_MAX), v.cast("int"))
 
 

@@ -145,6 +145,12 @@ class Warehouse:
             writer = writer.partitionBy(*spec.partitions)
         writer.parquet(self.path(name))
 
+    def write_report(self, name: str, df: DataFrame) -> DataFrame:
+        """Store a side report of a job run under ``reports/`` and return it read back."""
+        path = f"{self.root}/reports/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def register_views(self, prefix: str = "") -> None:
         """Expose every table as a temporary view named ``layer_table``."""
         for name in TABLES:

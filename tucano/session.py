@@ -50,6 +50,6 @@ def run_timestamp() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
-def run_date() -> _dt.date:
+def new_run_date() -> _dt.date:
     """Today's UTC date, used to date catalog placeholders."""
     return _dt.datetime.now(_dt.timezone.utc).date()
