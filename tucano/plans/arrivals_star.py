@@ -19,6 +19,29 @@ from tucano.plans.warehouse import Warehouse
 from tucano.session import new_run_folder, run_timestamp
 from tucano.sources.tables import read_table
 
+# DuckDB statement stating what staging_distinct returns.
+STAGING_DISTINCT_SQL = """
+SELECT reference_date, visitors, origin, count(*) AS copies
+FROM staged_arrivals GROUP BY reference_date, visitors, origin
+"""
+
+# DuckDB statement stating what date_dimension returns.
+DATE_DIMENSION_SQL = """
+SELECT DISTINCT reference_date AS date_value,
+       CAST(year(reference_date) * 10000 + month(reference_date) * 100 + day(reference_date) AS INT) AS date_id,
+       CAST(year(reference_date) AS INT) AS year, CAST(month(reference_date) AS INT) AS month,
+       CAST(day(reference_date) AS INT) AS day
+FROM staged_arrivals
+"""
+
+# DuckDB statement stating what monthly_view_refresh stores.
+MONTHLY_VIEW_REFRESH_SQL = """
+WITH facts AS (SELECT DISTINCT reference_date, visitors, origin FROM staged_arrivals)
+SELECT CAST(year(reference_date) AS INT) AS year, CAST(month(reference_date) AS INT) AS month,
+       CAST(sum(coalesce(visitors, 0)) AS BIGINT) AS total_visitors
+FROM facts GROUP BY 1, 2
+"""
+
 TRIPLE = ["reference_date", "visitors", "origin"]
 
 

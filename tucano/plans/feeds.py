@@ -12,6 +12,24 @@ from tucano.sources.lake import land_documents
 from tucano.sources.responses import distinct_rows, latest_per_url, with_kind
 from tucano.sources.tables import read_table
 
+# DuckDB statement stating what feed_fetch_health returns.
+FEED_FETCH_HEALTH_SQL = """
+WITH f AS (
+  SELECT DISTINCT url, status, fetched_at, body FROM feed_responses),
+c AS (
+  SELECT url, lower(regexp_extract(url, '^[^:]*://([^/]*)', 1)) AS host,
+         CASE WHEN status IS NULL THEN 'no_connection'
+              WHEN status BETWEEN 200 AND 299 THEN 'ok'
+              WHEN status BETWEEN 300 AND 399 THEN 'redirect'
+              WHEN status BETWEEN 400 AND 499 THEN 'client_error'
+              WHEN status BETWEEN 500 AND 599 THEN 'server_error' ELSE 'other' END AS status_class
+  FROM f),
+ok AS (SELECT url, bool_or(coalesce(status < 400, false)) AS ok FROM f GROUP BY url)
+SELECT host, status_class, count(*) AS fetches, count(DISTINCT c.url) AS urls,
+       count(DISTINCT CASE WHEN NOT ok.ok THEN c.url END) AS failed_urls
+FROM c JOIN ok USING (url) GROUP BY 1, 2
+"""
+
 
 def raw_feed_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw feed: rows, distinct sources, landing time range and invalid JSON payloads."""

@@ -25,6 +25,43 @@ from tucano.plans.visitation import daily_by_region, visitation_facts
 from tucano.session import new_run_folder
 from tucano.sources.tables import read_table
 
+# DuckDB statement stating what forecast_trend_fit returns.
+FORECAST_TREND_FIT_SQL = """
+WITH o AS (
+  SELECT lower(country) AS series, CAST(date - DATE '2021-01-01' AS DOUBLE) AS x, visitors AS y
+  FROM country_history WHERE visitors IS NOT NULL)
+SELECT series, count(*) AS n,
+       CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS slope,
+       CASE WHEN min(x) < max(x) THEN regr_intercept(y, x) END AS intercept
+FROM o GROUP BY series
+"""
+
+# DuckDB statement stating what forecast_future_dates returns for periods = 90.
+FORECAST_FUTURE_DATES_SQL = """
+WITH h AS (
+  SELECT DISTINCT lower(country) AS series, date AS ds FROM country_history WHERE visitors IS NOT NULL),
+l AS (SELECT series, max(ds) AS last FROM h GROUP BY series)
+SELECT series, ds, false AS is_future FROM h
+UNION ALL
+SELECT series, CAST(last + INTERVAL (i) DAY AS DATE) AS ds, true AS is_future
+FROM l, range(1, 91) AS r(i)
+"""
+
+# DuckDB statement stating what country_history_profile returns.
+COUNTRY_HISTORY_PROFILE_SQL = """
+WITH h AS (SELECT lower(country) AS series, * FROM country_history),
+d AS (SELECT series, date, count(*) AS n, count(visitors) AS nn FROM h GROUP BY 1, 2),
+p AS (
+  SELECT series, sum(n)::BIGINT AS rows, sum(n - nn)::BIGINT AS null_values,
+         min(CASE WHEN nn > 0 THEN date END) AS first_date, max(CASE WHEN nn > 0 THEN date END) AS last_date,
+         count_if(nn > 0) AS days, count_if(nn > 1) AS repeated_dates, sum(nn) AS obs
+  FROM d GROUP BY series),
+s AS (SELECT series, count(DISTINCT country) AS spellings FROM h GROUP BY series)
+SELECT series, spellings, rows, null_values, first_date, last_date, days, repeated_dates,
+       coalesce(CAST(last_date - first_date + 1 - days AS BIGINT), 0) AS missing_days, obs >= 2 AS fit_ok
+FROM p JOIN s USING (series)
+"""
+
 METRICS = ("visitors", "revenue")
 TREND_ORIGIN = _dt.date(2021, 1, 1)
 
@@ -287,3 +324,39 @@ def forecast_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("_spread"), F.col("_slope")).alias("slope"),
         F.when(F.col("_spread"), F.col("_intercept")).alias("intercept"),
     )
+
+
+def country_history_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country series: spellings, rows, NULLs, span, gaps, repeats and fitness to fit.
+
+    Rows are first reduced to one row per (series, date), so every later
+    step works on calendar-bounded data whatever the repetition.
+    """
+    hist = read_table(spark, tables_dir, "country_history").withColumn("series", F.lower("country"))
+    per_day = hist.groupBy("series", "date").agg(
+        F.count(F.lit(1)).alias("n"), F.count("visitors").alias("nn")
+    )
+    observed = F.col("nn") > 0
+    profile = per_day.groupBy("series").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.sum(F.col("n") - F.col("nn")).cast("bigint").alias("null_values"),
+        F.min(F.when(observed, F.col("date"))).alias("first_date"),
+        F.max(F.when(observed, F.col("date"))).alias("last_date"),
+        F.count_if(observed).alias("days"),
+        F.count_if(F.col("nn") > 1).alias("repeated_dates"),
+        F.sum("nn").alias("_observations"),
+    )
+    spellings = hist.groupBy("series").agg(F.countDistinct("country").alias("spellings"))
+    span = F.datediff("last_date", "first_date") + 1
+    return profile.join(spellings, "series").select(
+        "series",
+        "spellings",
+        "rows",
+        "null_values",
+        "first_date",
+        "last_date",
+        "days",
+        "repeated_dates",
+        F.coalesce(span - F.col("days"), F.lit(0)).cast("bigint").alias("missing_days"),
+        (F.col("_observations") >= 2).alias("fit_ok"),
+    )

@@ -17,6 +17,13 @@ from tucano.plans.warehouse import Warehouse
 from tucano.session import new_run_folder, run_timestamp
 from tucano.sources.tables import read_table
 
+# DuckDB statement stating what kpi_anchor returns for months = 12.
+KPI_ANCHOR_SQL = """
+SELECT max(reference_date) AS max_date,
+       CAST(max(reference_date) - INTERVAL 12 MONTH AS DATE) AS start_date
+FROM staged_arrivals
+"""
+
 # DuckDB statement stating what kpi_timeseries returns for months = 12.
 KPI_TIMESERIES_SQL = """
 WITH facts AS (

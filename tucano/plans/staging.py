@@ -16,6 +16,26 @@ from tucano.plans.warehouse import Warehouse
 from tucano.session import new_run_folder, run_timestamp
 from tucano.sources.tables import read_table
 
+# DuckDB statement stating what staging_constraint_check returns.
+STAGING_CONSTRAINT_CHECK_SQL = """
+SELECT 'id_not_null' AS rule, count_if(id IS NULL) AS violations FROM staged_arrivals
+UNION ALL SELECT 'id_unique', coalesce(sum(n), 0)::BIGINT
+  FROM (SELECT id, count(*) AS n FROM staged_arrivals WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+UNION ALL SELECT 'reference_date_not_null', count_if(reference_date IS NULL) FROM staged_arrivals
+UNION ALL SELECT 'visitors_not_null', count_if(visitors IS NULL) FROM staged_arrivals
+UNION ALL SELECT 'origin_not_null', count_if(origin IS NULL) FROM staged_arrivals
+UNION ALL SELECT 'origin_max_50', count_if(length(origin) > 50) FROM staged_arrivals
+UNION ALL SELECT 'origin_not_blank', count_if(trim(origin, ' ') = '') FROM staged_arrivals
+UNION ALL SELECT 'created_at_not_null', count_if(created_at IS NULL) FROM staged_arrivals
+"""
+
+# DuckDB statement stating what origin_spelling_report returns.
+ORIGIN_SPELLING_REPORT_SQL = """
+SELECT lower(trim(origin, ' ')) AS normal, list_sort(list(DISTINCT origin)) AS spellings,
+       count(*) AS rows, CAST(sum(visitors) AS BIGINT) AS visitors
+FROM staged_arrivals GROUP BY 1 HAVING count(DISTINCT origin) > 1
+"""
+
 CATALOG_RUN_DATE = _dt.date(2025, 6, 30)
 STAGING = ["reference_date", "visitors", "origin"]
 

@@ -25,19 +25,28 @@ from tucano.plans.warehouse import Warehouse
 from tucano.session import new_run_folder, run_timestamp
 from tucano.sources.tables import read_table
 
+# DuckDB statement stating what raw_replay_report returns.
+RAW_REPLAY_REPORT_SQL = """
+SELECT source, payload, count(*) AS copies, min(id) AS first_id, max(id) AS last_id,
+       min(extracted_at) AS first_at, max(extracted_at) AS last_at
+FROM visit_raw GROUP BY source, payload HAVING count(*) > 1
+"""
+
 PAYLOAD_FIELDS = ["date", "country", "region", "city", "visitors"]
 LOCATION = ["country", "region", "city"]
 EVENT_COLUMNS = ["raw_id", "event_date", "country", "region", "city", "visitors", "source", "reject"]
 
 
 # -- typing -----------------------------------------------------------------
-def normalize_events(raw: DataFrame) -> DataFrame:
+def normalize_events(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Type raw visitation rows; one output row per input row, with ``reject``.
 
     reject is NULL for a valid row, else the first of 'payload' (not a JSON
     object), 'date' (no real YYYY-MM-DD date) and 'visitors' (present but not
-    a plain integer within int range).  Fields that fail are NULL.
+    a plain integer within int range).  Fields that fail are NULL.  Columns
+    named in ``carry`` are passed through unchanged.
     """
+    carry = list(carry or [])
     is_obj = is_object_text(F.col("payload"))
     f = text_fields(F.col("payload"), PAYLOAD_FIELDS)
 
@@ -47,6 +56,7 @@ def normalize_events(raw: DataFrame) -> DataFrame:
     typed = raw.select(
         F.col("id").alias("raw_id"),
         F.col("source"),
+        *carry,
         is_obj.alias("_obj"),
         iso_date(field("date")).alias("event_date"),
         field("visitors").alias("_visitors_text"),
@@ -69,6 +79,7 @@ def normalize_events(raw: DataFrame) -> DataFrame:
         visitors.alias("visitors"),
         "source",
         reject.alias("reject"),
+        *carry,
     )
 
 
