@@ -20,9 +20,13 @@ def strict_long(c: Column, blanks: bool = True) -> Column:
 
 
 def strict_int(c: Column, blanks: bool = True) -> Column:
-    """Text to int when it is a plain integer literal within 32-bit range."""
-    v = strict_long(c, blanks)
-    return F.when(v.between(INT_MIN, INT_MAX), v.cast("int"))
+    """Text to int when it is a plain integer literal within 32-bit range.
+
+    ``try_cast`` to int is NULL on overflow, so one regex test and one cast
+    decide both the shape and the range.
+    """
+    pattern = INTEGER_TEXT if blanks else BARE_INTEGER_TEXT
+    return F.when(c.rlike(pattern), F.btrim(c, F.lit(" ")).try_cast("int"))
 
 
 def is_strict_int(c: Column) -> Column:

@@ -107,7 +107,7 @@ def staging_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrivals date dimension loaded into a fresh warehouse from all staged dates."""
-    wh = Warehouse(spark, new_run_folder(spark, "date-dimension")).setup()
+    wh = Warehouse(spark, new_run_folder(spark, "date-dimension"))
     staged = read_table(spark, tables_dir, "staged_arrivals")
     insert_dates(wh, staged)
     return wh.read("dw.dim_date").select("date_value", "date_id", "year", "month", "day")
@@ -128,7 +128,7 @@ def origin_dimension_merge(
     The merge runs twice; the second run must add nothing, and ids of members
     present before the merge never change.
     """
-    wh = Warehouse(spark, new_run_folder(spark, "origin-merge")).setup()
+    wh = Warehouse(spark, new_run_folder(spark, "origin-merge"))
     staged = read_table(spark, tables_dir, "staged_arrivals")
     insert_origins(wh, staged.where(F.col("created_at") < F.lit(cutoff)))
     before = wh.read("dw.dim_origin").select("origin", F.col("origin_id").alias("old_id"))
@@ -230,7 +230,7 @@ def etl_staging_to_star(spark: SparkSession, tables_dir: str, origin: str = "Bra
 
     Returns the facts loaded by the first run; a second run must add none.
     """
-    wh = Warehouse(spark, new_run_folder(spark, "staging-to-star")).setup()
+    wh = Warehouse(spark, new_run_folder(spark, "staging-to-star"))
     staged = read_table(spark, tables_dir, "staged_arrivals")
     ts = run_timestamp()
     load_staging_into_star(wh, staged, origin, "b1", ts)
@@ -254,7 +254,7 @@ def monthly_view_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     Catalog placeholders stage NULL counts; the star stores them as 0.
     Readers see the stored table newest month first.
     """
-    wh = Warehouse(spark, new_run_folder(spark, "monthly-refresh")).setup()
+    wh = Warehouse(spark, new_run_folder(spark, "monthly-refresh"))
     staged = read_table(spark, tables_dir, "staged_arrivals").withColumn(
         "visitors", F.coalesce(F.col("visitors"), F.lit(0))
     )

@@ -21,7 +21,7 @@ from tucano.operators.forecast_model import (
     horizon_dates,
     predict,
 )
-from tucano.plans.visitation import daily_by_region, visitation_facts
+from tucano.plans.visitation import daily_by_region, flagged_events
 from tucano.session import new_run_folder
 from tucano.sources.tables import read_table
 
@@ -211,8 +211,8 @@ def forecast_all_countries(spark: SparkSession, tables_dir: str, periods: int =
 
 def forecast_region_daily(spark: SparkSession, tables_dir: str, periods: int = 30) -> DataFrame:
     """Forecast daily visitors of every region of the visitation star in one job."""
-    facts = visitation_facts(read_table(spark, tables_dir, "visit_raw"))
-    daily = daily_by_region(facts).select(
+    flagged = flagged_events(read_table(spark, tables_dir, "visit_raw", spread=True))
+    daily = daily_by_region(flagged).select(
         F.col("region").alias("series"), F.col("date").alias("ds"), F.col("visitors").cast("double").alias("y")
     )
     fc = forecast_many(spark, daily, periods, yearly=True, weekly=True, label="forecast-regions")

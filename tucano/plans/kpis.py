@@ -124,7 +124,7 @@ def kpi_timeseries_json(spark: SparkSession, tables_dir: str, months: int = 12)
 
 def monthly_daily_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare the stored monthly table with 60-month daily KPI totals per month."""
-    wh = Warehouse(spark, new_run_folder(spark, "monthly-consistency")).setup()
+    wh = Warehouse(spark, new_run_folder(spark, "monthly-consistency"))
     staged = read_table(spark, tables_dir, "staged_arrivals")
     from tucano.plans.arrivals_star import load_staging_into_star
 

@@ -73,7 +73,7 @@ def load_all(
     stage_latest(wh, wh.read("raw.tourism_data"), series_origin, batch_id, run_ts)
     load_staging_into_star(wh, wh.read("staging.cleaned_tourism"), None, batch_id, run_ts)
     refresh_monthly(wh)
-    load_visitation(wh, read_table(spark, tables_dir, "visit_raw"), run_ts)
+    load_visitation(wh, read_table(spark, tables_dir, "visit_raw", spread=True), run_ts)
     return wh.sizes()
 
 

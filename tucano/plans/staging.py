@@ -101,10 +101,10 @@ def fact_orphan_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tucano.plans.arrivals_star import load_staging_into_star
     from tucano.plans.visitation import load_visitation
 
-    wh = Warehouse(spark, new_run_folder(spark, "orphans")).setup()
+    wh = Warehouse(spark, new_run_folder(spark, "orphans"))
     ts = run_timestamp()
     load_staging_into_star(wh, read_table(spark, tables_dir, "staged_arrivals"), None, "b1", ts)
-    load_visitation(wh, read_table(spark, tables_dir, "visit_raw"), ts)
+    load_visitation(wh, read_table(spark, tables_dir, "visit_raw", spread=True), ts)
     checks = [
         ("dw.fact_tourism", "date_id", "dw.dim_date", "date_id"),
         ("dw.fact_tourism", "origin_id", "dw.dim_origin", "origin_id"),

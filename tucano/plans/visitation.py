@@ -47,28 +47,35 @@ def normalize_events(raw: DataFrame, carry: list[str] | None = None) -> DataFram
     named in ``carry`` are passed through unchanged.
     """
     carry = list(carry or [])
-    is_obj = is_object_text(F.col("payload"))
-    f = text_fields(F.col("payload"), PAYLOAD_FIELDS)
+    # Parse each payload once: the struct is its own column, so the field
+    # extractions below do not re-run the JSON parser inside CASE branches.
+    parsed = raw.select(
+        F.col("id").alias("raw_id"),
+        "source",
+        *carry,
+        is_object_text(F.col("payload")).alias("_obj"),
+        text_fields(F.col("payload"), PAYLOAD_FIELDS).alias("_f"),
+    )
 
     def field(name: str) -> Column:
-        return F.when(is_obj, f.getField(name))
+        return F.when(F.col("_obj"), F.col("_f").getField(name))
 
-    typed = raw.select(
-        F.col("id").alias("raw_id"),
-        F.col("source"),
+    typed = parsed.select(
+        "raw_id",
+        "source",
         *carry,
-        is_obj.alias("_obj"),
+        "_obj",
         iso_date(field("date")).alias("event_date"),
         field("visitors").alias("_visitors_text"),
+        strict_int(field("visitors")).alias("visitors"),
         upper_stripped(field("country")).alias("country"),
         upper_stripped(field("region")).alias("region"),
         title_words(field("city")).alias("city"),
     )
-    visitors = strict_int(F.col("_visitors_text"))
     reject = (
         F.when(~F.col("_obj"), F.lit("payload"))
         .when(F.col("event_date").isNull(), F.lit("date"))
-        .when(F.col("_visitors_text").isNotNull() & visitors.isNull(), F.lit("visitors"))
+        .when(F.col("_visitors_text").isNotNull() & F.col("visitors").isNull(), F.lit("visitors"))
     )
     return typed.select(
         "raw_id",
@@ -76,7 +83,7 @@ def normalize_events(raw: DataFrame, carry: list[str] | None = None) -> DataFram
         "country",
         "region",
         "city",
-        visitors.alias("visitors"),
+        "visitors",
         "source",
         reject.alias("reject"),
         *carry,
@@ -109,6 +116,39 @@ def visitation_facts(raw: DataFrame) -> DataFrame:
     )
 
 
+def flagged_events(raw: DataFrame) -> DataFrame:
+    """Typed events with ``_accepted`` (no reject) and ``_fact`` (gets a fact) flags.
+
+    Reports aggregate these rows with conditional aggregates and drop empty
+    groups afterwards instead of filtering rows first: a row filter on typed
+    columns would be rewritten by the optimizer into the scan with the JSON
+    parsing inlined into every branch, while a projection parses each payload
+    once.
+    """
+    ev = normalize_events(raw)
+    accepted = F.col("reject").isNull()
+    fact = (
+        accepted
+        & F.col("country").isNotNull()
+        & F.col("region").isNotNull()
+        & F.col("city").isNotNull()
+        & F.col("source").isNotNull()
+    )
+    return ev.select("*", accepted.alias("_accepted"), fact.alias("_fact"))
+
+
+def sum_facts(flagged: DataFrame, keys: list) -> DataFrame:
+    """Visitors (NULL when all NULL) and fact counts per key, groups with facts only."""
+    return (
+        flagged.groupBy(*keys)
+        .agg(
+            F.sum(F.when(F.col("_fact"), F.col("visitors"))).cast("bigint").alias("visitors"),
+            F.count_if(F.col("_fact")).alias("events"),
+        )
+        .where(F.col("events") > 0)
+    )
+
+
 def calendar_rows(dates: DataFrame, date_col: str = "event_date") -> DataFrame:
     """Calendar members: quarter, padded English month name and ISO week."""
     d = F.col("date_id")
@@ -219,7 +259,7 @@ def star_facts_with_keys(wh: Warehouse) -> DataFrame:
 
 # -- queries ------------------------------------------------------------------
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "visit_raw")
+    return read_table(spark, tables_dir, "visit_raw", spread=True)
 
 
 def normalize_visitation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,8 +269,14 @@ def normalize_visitation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calendar_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar dimension of a fresh warehouse built from all accepted events."""
-    wh = Warehouse(spark, new_run_folder(spark, "calendar")).setup()
-    cal = calendar_rows(accepted_events(_raw(spark, tables_dir)))
+    wh = Warehouse(spark, new_run_folder(spark, "calendar"))
+    dates = (
+        flagged_events(_raw(spark, tables_dir))
+        .groupBy("event_date")
+        .agg(F.count_if("_accepted").alias("_n"))
+        .where(F.col("_n") > 0)
+    )
+    cal = calendar_rows(dates)
     _insert(wh, "dw.dim_calendar", cal.join(wh.read("dw.dim_calendar").select("date_id"), "date_id", "left_anti"))
     return wh.read("dw.dim_calendar")
 
@@ -241,15 +287,19 @@ def location_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     Event counts are aggregated before the members are numbered, so the hot
     city contributes one row to the numbering however many events it has.
     """
-    events = accepted_events(_raw(spark, tables_dir))
-    counted = events.groupBy(*LOCATION).agg(F.count(F.lit(1)).alias("n_events"))
+    flagged = flagged_events(_raw(spark, tables_dir))
+    counted = flagged.groupBy(*LOCATION).agg(F.count_if("_accepted").alias("n_events")).where(F.col("n_events") > 0)
     return assign_dense_ids(counted, LOCATION, "location_id").select(*LOCATION, "location_id", "n_events")
 
 
 def source_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct source names (exact text) with dense ids and event counts."""
-    events = accepted_events(_raw(spark, tables_dir))
-    counted = events.groupBy(F.col("source").alias("source_name")).agg(F.count(F.lit(1)).alias("n_events"))
+    flagged = flagged_events(_raw(spark, tables_dir))
+    counted = (
+        flagged.groupBy(F.col("source").alias("source_name"))
+        .agg(F.count_if("_accepted").alias("n_events"))
+        .where(F.col("n_events") > 0)
+    )
     return assign_dense_ids(counted, ["source_name"], "source_id").select("source_name", "source_id", "n_events")
 
 
@@ -270,7 +320,7 @@ def city_title_case(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def etl_visitation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all raw visitation events into a fresh star B; return its facts."""
-    wh = Warehouse(spark, new_run_folder(spark, "visitation")).setup()
+    wh = Warehouse(spark, new_run_folder(spark, "visitation"))
     load_visitation(wh, _raw(spark, tables_dir), run_timestamp())
     return star_facts_with_keys(wh)
 
@@ -279,7 +329,7 @@ def visitation_unprocessed(
     spark: SparkSession, tables_dir: str, cutoff: _dt.datetime = _dt.datetime(2023, 1, 1)
 ) -> DataFrame:
     """Raw events a first load (of rows landed before ``cutoff``) left unhandled."""
-    wh = Warehouse(spark, new_run_folder(spark, "unprocessed")).setup()
+    wh = Warehouse(spark, new_run_folder(spark, "unprocessed"))
     raw = _raw(spark, tables_dir)
     load_visitation(wh, raw.where(F.col("extracted_at") < F.lit(cutoff)), run_timestamp())
     return unprocessed(raw, wh).select("id", "extracted_at", "payload")
@@ -314,10 +364,10 @@ def visitation_resume_after_stop(
 ) -> DataFrame:
     """Two loads split at ``cutoff`` versus one load: per-table counts and equality."""
     raw = _raw(spark, tables_dir)
-    two = Warehouse(spark, new_run_folder(spark, "resume-two-step")).setup()
+    two = Warehouse(spark, new_run_folder(spark, "resume-two-step"))
     load_visitation(two, raw.where(F.col("extracted_at") < F.lit(cutoff)), run_timestamp())
     load_visitation(two, raw, run_timestamp())
-    one = Warehouse(spark, new_run_folder(spark, "resume-one-step")).setup()
+    one = Warehouse(spark, new_run_folder(spark, "resume-one-step"))
     load_visitation(one, raw, run_timestamp())
     a, b = _natural(two), _natural(one)
     counts_two = {k: v.count() for k, v in a.items()}
@@ -346,25 +396,20 @@ def visitation_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def _sum_events(df: DataFrame, keys: list) -> DataFrame:
-    return df.groupBy(*keys).agg(
-        F.sum("visitors").cast("bigint").alias("visitors"), F.count(F.lit(1)).alias("events")
-    )
-
-
-def daily_by_region(facts: DataFrame) -> DataFrame:
-    return _sum_events(facts, [F.col("date_id").alias("date"), "region"])
+def daily_by_region(flagged: DataFrame) -> DataFrame:
+    """Visitors and fact counts per (event date, region) from flagged events."""
+    return sum_facts(flagged, [F.col("event_date").alias("date"), "region"])
 
 
 def visitation_daily_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visitors and fact counts per event date and region."""
-    return daily_by_region(visitation_facts(_raw(spark, tables_dir)))
+    return daily_by_region(flagged_events(_raw(spark, tables_dir)))
 
 
 def visitation_monthly_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visitors and fact counts per (year, month, source)."""
-    facts = visitation_facts(_raw(spark, tables_dir))
-    return _sum_events(facts, [F.year("date_id").alias("year"), F.month("date_id").alias("month"), "source"])
+    flagged = flagged_events(_raw(spark, tables_dir))
+    return sum_facts(flagged, [F.year("event_date").alias("year"), F.month("event_date").alias("month"), "source"])
 
 
 def visitation_monthly_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,19 +418,26 @@ def visitation_monthly_by_city(spark: SparkSession, tables_dir: str) -> DataFram
     The hot city is one group among many; partial aggregation combines its
     rows inside each task before the shuffle, so no task receives its events.
     """
-    facts = visitation_facts(_raw(spark, tables_dir))
-    return _sum_events(facts, [F.trunc("date_id", "month").alias("month"), *LOCATION])
+    flagged = flagged_events(_raw(spark, tables_dir))
+    return sum_facts(flagged, [F.trunc("event_date", "month").alias("month"), *LOCATION])
 
 
 def visitation_calendar_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Visitors, facts and distinct days per (year, quarter, ISO week)."""
-    facts = visitation_facts(_raw(spark, tables_dir))
-    cal = calendar_rows(facts, "date_id")
-    joined = facts.join(cal, "date_id")
-    return joined.groupBy("year", "quarter", "week").agg(
-        F.sum("visitors").cast("bigint").alias("visitors"),
-        F.count(F.lit(1)).alias("events"),
-        F.countDistinct("date_id").alias("days"),
+    """Visitors, facts and distinct days per (year, quarter, ISO week).
+
+    The calendar attributes are functions of the date, so they are derived
+    in the same pass as the calendar dimension defines them.
+    """
+    flagged = flagged_events(_raw(spark, tables_dir))
+    d = F.col("event_date")
+    return (
+        flagged.groupBy(F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.weekofyear(d).alias("week"))
+        .agg(
+            F.sum(F.when(F.col("_fact"), F.col("visitors"))).cast("bigint").alias("visitors"),
+            F.count_if(F.col("_fact")).alias("events"),
+            F.countDistinct(F.when(F.col("_fact"), d)).alias("days"),
+        )
+        .where(F.col("events") > 0)
     )
 
 
@@ -394,32 +446,45 @@ def kpi_visitation_timeseries(spark: SparkSession, tables_dir: str, months: int
     from tucano.functions.dates import check_months, minus_months
 
     check_months(months)
-    events = accepted_events(_raw(spark, tables_dir))
-    start = events.agg(minus_months(F.max("event_date"), months)).scalar()
-    facts = complete(events).where(F.col("event_date") >= start)
+    flagged = flagged_events(_raw(spark, tables_dir))
+    start = flagged.agg(minus_months(F.max(F.when(F.col("_accepted"), F.col("event_date"))), months)).scalar()
+    in_window = F.col("_fact") & (F.col("event_date") >= start)
     return (
-        _sum_events(facts, [F.col("event_date").alias("date")]).orderBy("date")
+        flagged.groupBy(F.col("event_date").alias("date"))
+        .agg(
+            F.sum(F.when(in_window, F.col("visitors"))).cast("bigint").alias("visitors"),
+            F.count_if(in_window).alias("events"),
+        )
+        .where(F.col("events") > 0)
+        .orderBy("date")
     )
 
 
 def approx_visitor_quantiles_by_region(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Median and 90th percentile of visitors per event, per region (rank error 1/accuracy)."""
-    facts = visitation_facts(_raw(spark, tables_dir)).where(F.col("visitors").isNotNull())
-    q = F.percentile_approx("visitors", [0.5, 0.9], accuracy)
+    flagged = flagged_events(_raw(spark, tables_dir))
+    counted = F.col("_fact") & F.col("visitors").isNotNull()
+    q = F.percentile_approx(F.when(counted, F.col("visitors")), [0.5, 0.9], accuracy)
     return (
-        facts.groupBy("region")
-        .agg(F.count(F.lit(1)).alias("events"), q.alias("q"))
+        flagged.groupBy("region")
+        .agg(F.count_if(counted).alias("events"), q.alias("q"))
+        .where(F.col("events") > 0)
         .select("region", "events", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"))
     )
 
 
 def approx_distinct_locations_monthly(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per month: exact fact count, HyperLogLog estimates of distinct locations and sources."""
-    facts = visitation_facts(_raw(spark, tables_dir))
-    return facts.groupBy(F.trunc("date_id", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct(F.xxhash64(*LOCATION), rsd).alias("locations"),
-        F.approx_count_distinct("source", rsd).alias("sources"),
+    flagged = flagged_events(_raw(spark, tables_dir))
+    fact = F.col("_fact")
+    return (
+        flagged.groupBy(F.trunc("event_date", "month").alias("month"))
+        .agg(
+            F.count_if(fact).alias("events"),
+            F.approx_count_distinct(F.when(fact, F.xxhash64(*LOCATION)), rsd).alias("locations"),
+            F.approx_count_distinct(F.when(fact, F.col("source")), rsd).alias("sources"),
+        )
+        .where(F.col("events") > 0)
     )
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,8 +103,14 @@ class Warehouse:
 
     # -- reads ----------------------------------------------------------
     def read(self, name: str) -> DataFrame:
+        """The table's rows; a table that was never written reads as empty."""
         spec = self.spec(name)
-        return self.spark.read.schema(_struct(spec.schema)).parquet(self.path(name))
+        try:
+            return self.spark.read.schema(_struct(spec.schema)).parquet(self.path(name))
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+                raise
+            return self.spark.createDataFrame([], _struct(spec.schema))
 
     def count(self, name: str) -> int:
         return self.read(name).count()
