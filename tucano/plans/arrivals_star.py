@@ -150,23 +150,14 @@ def insert_dates(wh: Warehouse, rows: DataFrame, date_col: str = "reference_date
     """Add dates not yet in dw.dim_date; returns how many were added."""
     existing = wh.read("dw.dim_date")
     fresh = date_members(rows, date_col).join(existing.select("date_value"), "date_value", "left_anti")
-    fresh = fresh.cache()
-    n = fresh.count()
-    if n:
-        wh.append("dw.dim_date", fresh)
-    fresh.unpersist()
-    return n
+    return wh.append("dw.dim_date", fresh)
 
 
 def insert_origins(wh: Warehouse, rows: DataFrame) -> int:
     """Add origins not yet in dw.dim_origin (exact text); returns how many."""
     existing = wh.read("dw.dim_origin")
-    fresh = merge_members(rows.where(F.col("origin").isNotNull()), existing, ["origin"], "origin_id").cache()
-    n = fresh.count()
-    if n:
-        wh.append("dw.dim_origin", fresh)
-    fresh.unpersist()
-    return n
+    fresh = merge_members(rows.where(F.col("origin").isNotNull()), existing, ["origin"], "origin_id")
+    return wh.append("dw.dim_origin", fresh)
 
 
 def keyed_facts(wh: Warehouse, rows: DataFrame) -> DataFrame:
@@ -212,7 +203,7 @@ def load_staging_into_star(
         & (keyed["origin_id"] == existing["origin_id"])
         & keyed["visitors"].eqNullSafe(existing["visitors"])
     )
-    new = keyed.join(existing, cond, "left_anti").cache()
+    new, work = wh.materialize(keyed.join(existing, cond, "left_anti"), "star-a-facts")
     start = current_max(wh.read("dw.fact_tourism"), "fact_id")
     facts = (
         unique_row_ids(new, "fact_id", start)

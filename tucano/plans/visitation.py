@@ -177,12 +177,7 @@ def unprocessed(raw: DataFrame, wh: Warehouse) -> DataFrame:
 
 
 def _insert(wh: Warehouse, table: str, rows: DataFrame) -> int:
-    rows = rows.cache()
-    n = rows.count()
-    if n:
-        wh.append(table, rows)
-    rows.unpersist()
-    return n
+    return wh.append(table, rows)
 
 
 def load_visitation(wh: Warehouse, raw: DataFrame, run_ts: _dt.datetime) -> dict:
@@ -195,10 +190,8 @@ def load_visitation(wh: Warehouse, raw: DataFrame, run_ts: _dt.datetime) -> dict
     todo = unprocessed(raw.select("id", "source", "payload"), wh)
     typed = normalize_events(todo)
     stamp = F.lit(run_ts)
-    # Type once, write twice: the typed batch is checkpointed as a table.
-    batch_path = f"{wh.root}/_work/visitation_batch_{run_ts.strftime('%Y%m%dT%H%M%S%f')}"
-    typed.write.mode("overwrite").parquet(batch_path)
-    typed = wh.spark.read.parquet(batch_path)
+    # Type once, write twice: the typed batch is written as a work table.
+    typed, batch_path = wh.materialize(typed, "visitation-batch")
     added = {}
     added["staging.visitation_events"] = _insert(
         wh, "staging.visitation_events", typed.where(F.col("reject").isNull()).withColumn("created_at", stamp)
@@ -239,6 +232,7 @@ def load_visitation(wh: Warehouse, raw: DataFrame, run_ts: _dt.datetime) -> dict
             "raw_id", F.col("event_date").alias("date_id"), "location_id", "source_id", "visitors", stamp.alias("created_at")
         ),
     )
+    wh.drop_work(batch_path)
     return added
 
 

@@ -10,10 +10,11 @@ rewrite replaces the whole ``batch_id`` partition.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,12 +125,39 @@ class Warehouse:
             out = out.sortWithinPartitions(*spec.sort_by)
         return out
 
-    def append(self, name: str, df: DataFrame) -> None:
+    def append(self, name: str, df: DataFrame) -> int:
+        """Append rows; returns how many were written (counted during the write)."""
         spec = self.spec(name)
-        writer = self._conform(name, df).write.mode("append")
+        seen = Observation(f"append_{name}")
+        counted = self._conform(name, df).observe(seen, F.count(F.lit(1)).alias("rows"))
+        writer = counted.write.mode("append")
         if spec.partitions:
             writer = writer.partitionBy(*spec.partitions)
         writer.parquet(self.path(name))
+        return int(seen.get.get("rows", 0))
+
+    # -- work tables ------------------------------------------------------
+    def work_path(self, label: str) -> str:
+        """A fresh folder for an intermediate result of this run."""
+        return f"{self.root}/_work/{label}-{uuid.uuid4().hex[:12]}"
+
+    def materialize(self, df: DataFrame, label: str) -> tuple[DataFrame, str]:
+        """Write ``df`` to a work table and read it back (cuts lineage)."""
+        path = self.work_path(label)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path), path
+
+    def drop_work(self, path: str) -> None:
+        """Delete a work table this run created (no-op where the file system is not reachable)."""
+        if "/_work/" not in path:
+            raise ValueError("only work tables can be dropped")
+        try:
+            jvm = self.spark.sparkContext._jvm
+            hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+            fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            fs.delete(hadoop_path, True)
+        except Exception:
+            pass
 
     def replace_partitions(self, name: str, df: DataFrame) -> None:
         """Overwrite only the partitions present in ``df`` (batch replay)."""
