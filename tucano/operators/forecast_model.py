@@ -189,10 +189,14 @@ def daily_statistics(observations: DataFrame) -> DataFrame:
     )
 
 
+def fit_statistics(stats: DataFrame, yearly: bool = True, weekly: bool = False) -> DataFrame:
+    """One model row per series of :func:`daily_statistics` rows; all fit in one job."""
+    return stats.groupBy("series").applyInPandas(_fit_group_fn(yearly, weekly), MODEL_SCHEMA)
+
+
 def fit_models(observations: DataFrame, yearly: bool = True, weekly: bool = False) -> DataFrame:
     """One model row per series of ``observations`` (series, ds, y); all fit in one job."""
-    stats = daily_statistics(observations)
-    return stats.groupBy("series").applyInPandas(_fit_group_fn(yearly, weekly), MODEL_SCHEMA)
+    return fit_statistics(daily_statistics(observations), yearly, weekly)
 
 
 # -- prediction in the JVM -----------------------------------------------------------
@@ -249,6 +253,16 @@ def future_dates(observations: DataFrame, periods: int) -> DataFrame:
     return out.unionByName(fut)
 
 
+def statistics_horizon(stats: DataFrame, periods: int) -> DataFrame:
+    """(series, ds): the ``periods`` days after each series' last day in ``stats``."""
+    if periods < 0:
+        raise ValueError("periods must not be negative")
+    last = stats.groupBy("series").agg(F.date_from_unix_date(F.max("day")).alias("_last"))
+    return last.select(
+        "series", F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", periods))).alias("ds")
+    ).where(F.lit(periods) > 0)
+
+
 def horizon_dates(observations: DataFrame, periods: int) -> DataFrame:
     """Only the ``periods`` future days after each series' last observed date."""
     return future_dates(observations, periods).where("is_future").select("series", "ds")

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from tucano.operators.forecast_model import (
     WEEKLY,
     YEARLY,
+    daily_statistics,
     fit_models,
+    fit_statistics,
     fourier_column,
     future_dates,
     horizon_dates,
     predict,
+    statistics_horizon,
 )
 from tucano.plans.visitation import daily_by_region, flagged_events
 from tucano.session import new_run_folder
@@ -184,22 +187,28 @@ def forecast_country(spark: SparkSession, tables_dir: str, country: str | None =
 
 
 # -- many-series queries ------------------------------------------------------------------
-def _report_short(spark: SparkSession, models: DataFrame, label: str) -> DataFrame:
+def _report_short(spark: SparkSession, models: DataFrame, folder: str) -> DataFrame:
     short = models.where(F.col("status") != "ok").select("series", "n_obs", "status")
-    path = f"{new_run_folder(spark, label)}/too_short_series"
+    path = f"{folder}/too_short_series"
     short.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def forecast_many(spark: SparkSession, obs: DataFrame, periods: int, yearly: bool, weekly: bool, label: str) -> DataFrame:
-    """Fit every series of ``obs`` in one job; short series are reported, not fitted."""
+    """Fit every series of ``obs`` in one job; short series are reported, not fitted.
+
+    ``obs`` is reduced once to per-day statistics, which are written and read
+    back: the fit and the horizon dates both read that small table, so an
+    expensive input (typed raw events) is computed a single time.
+    """
     _check_periods(periods)
-    models = fit_models(obs, yearly=yearly, weekly=weekly)
-    path = f"{new_run_folder(spark, label)}/models"
-    models.write.mode("overwrite").parquet(path)
-    models = spark.read.parquet(path)
-    _report_short(spark, models, label)
-    return predict(models, horizon_dates(obs, periods))
+    folder = new_run_folder(spark, label)
+    daily_statistics(obs).write.mode("overwrite").parquet(f"{folder}/daily_statistics")
+    stats = spark.read.parquet(f"{folder}/daily_statistics")
+    fit_statistics(stats, yearly=yearly, weekly=weekly).write.mode("overwrite").parquet(f"{folder}/models")
+    models = spark.read.parquet(f"{folder}/models")
+    _report_short(spark, models, folder)
+    return predict(models, statistics_horizon(stats, periods))
 
 
 def forecast_all_countries(spark: SparkSession, tables_dir: str, periods: int = 90) -> DataFrame:

@@ -103,9 +103,22 @@ class Warehouse:
         return self
 
     # -- reads ----------------------------------------------------------
+    def exists(self, path: str) -> bool:
+        """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
+
     def read(self, name: str) -> DataFrame:
-        """The table's rows; a table that was never written reads as empty."""
+        """The table's rows; a table that was never written reads as empty.
+
+        Existence is checked first so that an unwritten table never becomes a
+        failed query (which would also trip the session's query listeners).
+        """
         spec = self.spec(name)
+        if not self.exists(self.path(name)):
+            return self.spark.createDataFrame([], _struct(spec.schema))
         try:
             return self.spark.read.schema(_struct(spec.schema)).parquet(self.path(name))
         except AnalysisException as err:
