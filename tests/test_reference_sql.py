@@ -29,6 +29,7 @@ CASES = [
     ("forecast_trend_fit", forecasting.forecast_trend_fit, forecasting.FORECAST_TREND_FIT_SQL),
     ("forecast_future_dates", forecasting.forecast_future_dates, forecasting.FORECAST_FUTURE_DATES_SQL),
     ("country_history_profile", forecasting.country_history_profile, forecasting.COUNTRY_HISTORY_PROFILE_SQL),
+    ("arrivals_origin_share_yearly", arrivals.arrivals_origin_share_yearly, arrivals.ARRIVALS_ORIGIN_SHARE_YEARLY_SQL),
 ]
 
 TABLES = ["visit_raw", "raw_log", "feed_responses", "arrival_lines", "staged_arrivals", "country_history", "tourism_daily"]

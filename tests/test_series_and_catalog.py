@@ -98,3 +98,78 @@ def test_catalog_placeholders(spark, scratch_dir):
     assert len(facts) == 3 and all(f.visitors == 0 for f in facts)
     catalog.load_catalog(wh, responses, dt.date(2025, 6, 30), "b1", T0)
     assert wh.count("dw.fact_tourism") == 3 and wh.count("staging.cleaned_tourism") == 3
+
+
+def _plain_locality_latest(rows):
+    """Plain-Python statement of the newest accepted value per (locality, month)."""
+    import json
+    import re
+
+    def text(v):
+        return v if isinstance(v, str) or v is None else json.dumps(v)
+
+    found = {}
+    for rid, source, ts, payload in rows:
+        if source != "IBGE":
+            continue
+        try:
+            doc = json.loads(payload)
+        except ValueError:
+            continue
+        if not isinstance(doc, list) or not doc or not isinstance(doc[0], dict):
+            continue
+        results = doc[0].get("resultados")
+        if not isinstance(results, list) or not results or not isinstance(results[0], dict):
+            continue
+        elements = results[0].get("series")
+        if not isinstance(elements, list):
+            continue
+        for pos, element in enumerate(elements):
+            if not isinstance(element, dict) or not isinstance(element.get("serie"), dict):
+                continue
+            place = element.get("localidade")
+            loc = text(place.get("id")) if isinstance(place, dict) else None
+            for period, value in element["serie"].items():
+                value = text(value)
+                if not re.fullmatch(r"[0-9]{4}(0[1-9]|1[0-2])", period):
+                    continue
+                if value is None or not re.fullmatch(r"[+-]?[0-9]+", value) or not -2**31 <= int(value) < 2**31:
+                    continue
+                month = dt.date(int(period[:4]), int(period[4:]), 1)
+                found.setdefault((loc, month), []).append((ts, rid, -pos, int(value)))
+    out = {}
+    for key, seen in found.items():
+        newest, oldest = max(seen), min(seen)
+        out[key] = (newest[3], newest[1], oldest[3], len({s[1] for s in seen}), len({s[3] for s in seen}))
+    return out
+
+
+def test_locality_latest_picks_the_newest_snapshot(spark):
+    # Made-up snapshots: locality 1 is revised in the later one, locality 2 only appears once.
+    older = '[{"resultados": [{"series": [{"localidade": {"id": "1"}, "serie": {"202301": "10", "202302": "20"}}]}]}]'
+    newer = (
+        '[{"resultados": [{"series": [{"localidade": {"id": "1"}, "serie": {"202301": "11", "202302": "..."}},'
+        '{"localidade": {"id": "2"}, "serie": {"202301": "7"}}]}]}]'
+    )
+    raw = _raw(spark, [(1, "IBGE", T0, older), (2, "IBGE", T0 + dt.timedelta(days=1), newer), (3, "IBGE", T0, "{}")])
+    got = {
+        (r.locality_id, r.reference_date): (r.visitors, r.raw_id, r.first_visitors, r.snapshots, r.revised)
+        for r in series.locality_latest(raw).collect()
+    }
+    assert got == {
+        ("1", dt.date(2023, 1, 1)): (11, 2, 10, 2, True),
+        ("1", dt.date(2023, 2, 1)): (20, 1, 20, 1, False),
+        ("2", dt.date(2023, 1, 1)): (7, 2, 7, 1, False),
+    }
+
+
+def test_locality_latest_matches_plain_python(spark, mid_dir):
+    raw = spark.read.parquet(f"{mid_dir}/raw_log.parquet")
+    expected = _plain_locality_latest(
+        [(r.id, r.source, r.extracted_at, r.payload) for r in raw.where("source = 'IBGE'").collect()]
+    )
+    got = {
+        (r.locality_id, r.reference_date): (r.visitors, r.raw_id, r.first_visitors, r.snapshots, r.distinct_values)
+        for r in series.series_locality_latest(spark, mid_dir).collect()
+    }
+    assert got == expected

@@ -137,3 +137,34 @@ def test_city_title_case_reads_only_string_cities(spark, tmp_path):
     raw.write.parquet(f"{folder}/visit_raw.parquet")
     got = {r.raw_city: (r.city, r.n_rows) for r in visitation.city_title_case(spark, folder).collect()}
     assert got == {"x-y": ("X-Y", 2), "X-Y": ("X-Y", 1)}
+
+
+def test_region_year_over_year_uses_the_same_month(spark):
+    # Made-up events: region A has Jan 2021, Jan 2022 and Feb 2022; the NULL region has two Januaries.
+    rows = [
+        (1, "api", '{"date": "2021-01-05", "country": "B", "region": "a", "city": "x", "visitors": 10}'),
+        (2, "api", '{"date": "2022-01-09", "country": "B", "region": "A ", "city": "x", "visitors": 15}'),
+        (3, "api", '{"date": "2022-02-01", "country": "B", "region": "a", "city": "x", "visitors": 4}'),
+        (4, "api", '{"date": "2021-01-01", "country": "B", "region": null, "city": "x", "visitors": 2}'),
+        (5, "api", '{"date": "2022-01-01", "country": "B", "region": "", "city": "x", "visitors": 3}'),
+    ]
+    got = {
+        (r.month, r.region): (r.visitors, r.previous_visitors, r.growth)
+        for r in visitation.region_year_over_year(visitation.flagged_events(_raw(spark, rows))).collect()
+    }
+    assert got == {
+        (dt.date(2021, 1, 1), "A"): (10, None, None),
+        (dt.date(2022, 1, 1), "A"): (15, 10, 0.5),
+        (dt.date(2022, 2, 1), "A"): (4, None, None),
+        (dt.date(2022, 1, 1), ""): (3, None, None),
+    }
+
+
+def test_region_year_over_year_agrees_with_daily_report(spark, small_dir):
+    yoy = visitation.visitation_region_yoy(spark, small_dir)
+    daily = visitation.visitation_daily_by_region(spark, small_dir)
+    monthly = daily.groupBy(F.trunc("date", "month").alias("month"), "region").agg(
+        F.sum("visitors").alias("visitors"), F.sum("events").alias("events")
+    )
+    assert yoy.select("month", "region", "visitors", "events").exceptAll(monthly).count() == 0
+    assert monthly.exceptAll(yoy.select("month", "region", "visitors", "events")).count() == 0

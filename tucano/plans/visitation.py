@@ -503,3 +503,40 @@ def raw_replay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .where(F.col("copies") > 1)
     )
+
+
+def region_year_over_year(flagged: DataFrame) -> DataFrame:
+    """Monthly visitors per region beside the same month a year earlier.
+
+    Months are summed per region first; the previous year's month is then an
+    equi-join of that small monthly table with itself on the month shifted by
+    twelve, so a region with a missing month gets NULL rather than the value
+    of whatever month came before.  A NULL region is its own series.
+    """
+    monthly = sum_facts(flagged, [F.trunc("event_date", "month").alias("month"), "region"])
+    previous = monthly.select(
+        F.add_months("month", 12).alias("month"),
+        F.col("region").alias("_region"),
+        F.col("visitors").alias("previous_visitors"),
+        F.col("events").alias("previous_events"),
+    )
+    joined = monthly.join(
+        previous,
+        (monthly["month"] == previous["month"]) & monthly["region"].eqNullSafe(previous["_region"]),
+        "left",
+    )
+    prev = F.col("previous_visitors")
+    return joined.select(
+        monthly["month"],
+        monthly["region"],
+        monthly["visitors"],
+        monthly["events"],
+        prev,
+        F.col("previous_events"),
+        F.when(prev != 0, (F.col("visitors") - prev) / prev).alias("growth"),
+    )
+
+
+def visitation_region_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly visitors per region with the same month of the previous year and the growth."""
+    return region_year_over_year(flagged_events(_raw(spark, tables_dir)))
