@@ -30,6 +30,17 @@ CASES = [
     ("forecast_future_dates", forecasting.forecast_future_dates, forecasting.FORECAST_FUTURE_DATES_SQL),
     ("country_history_profile", forecasting.country_history_profile, forecasting.COUNTRY_HISTORY_PROFILE_SQL),
     ("arrivals_origin_share_yearly", arrivals.arrivals_origin_share_yearly, arrivals.ARRIVALS_ORIGIN_SHARE_YEARLY_SQL),
+    ("normalize_visitation", visitation.normalize_visitation, visitation.NORMALIZE_VISITATION_SQL),
+    ("calendar_dimension", visitation.calendar_dimension, visitation.CALENDAR_DIMENSION_SQL),
+    ("city_title_case", visitation.city_title_case, visitation.CITY_TITLE_CASE_SQL),
+    ("visitation_daily_by_region", visitation.visitation_daily_by_region, visitation.VISITATION_DAILY_BY_REGION_SQL),
+    ("visitation_monthly_by_source", visitation.visitation_monthly_by_source, visitation.VISITATION_MONTHLY_BY_SOURCE_SQL),
+    ("visitation_monthly_by_city", visitation.visitation_monthly_by_city, visitation.VISITATION_MONTHLY_BY_CITY_SQL),
+    ("visitation_calendar_rollup", visitation.visitation_calendar_rollup, visitation.VISITATION_CALENDAR_ROLLUP_SQL),
+    ("kpi_visitation_timeseries", visitation.kpi_visitation_timeseries, visitation.KPI_VISITATION_TIMESERIES_SQL),
+    ("visitation_reject_summary", visitation.visitation_reject_summary, visitation.VISITATION_REJECT_SUMMARY_SQL),
+    ("visitation_dropped_events", visitation.visitation_dropped_events, visitation.VISITATION_DROPPED_EVENTS_SQL),
+    ("visitation_region_yoy", visitation.visitation_region_yoy, visitation.VISITATION_REGION_YOY_SQL),
 ]
 
 TABLES = ["visit_raw", "raw_log", "feed_responses", "arrival_lines", "staged_arrivals", "country_history", "tourism_daily"]

@@ -32,6 +32,121 @@ SELECT source, payload, count(*) AS copies, min(id) AS first_id, max(id) AS last
 FROM visit_raw GROUP BY source, payload HAVING count(*) > 1
 """
 
+# DuckDB statements stating what the visitation queries return.  They share a
+# prefix that types visit_raw by the warehouse rules: each field is the last
+# occurrence of its key, strings unquoted, numbers and other values as JSON
+# text; `events` holds every typed row and `facts` the rows that get a fact.
+VISITATION_TYPED_SQL = r"""
+WITH objects AS (
+  SELECT id, payload FROM visit_raw WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+kv AS (
+  SELECT o.id, j.key, j.type,
+         CASE WHEN j.type = 'VARCHAR' THEN j.value ->> '$' WHEN j.type = 'NULL' THEN NULL ELSE CAST(j.value AS VARCHAR) END AS txt,
+         row_number() OVER (PARTITION BY o.id, j.key ORDER BY j.id DESC) AS nth_from_end
+  FROM objects o, json_each(o.payload) j),
+fields AS (
+  SELECT id,
+         max(txt) FILTER (WHERE key = 'date') AS f_date,
+         max(txt) FILTER (WHERE key = 'country') AS f_country,
+         max(txt) FILTER (WHERE key = 'region') AS f_region,
+         max(txt) FILTER (WHERE key = 'city') AS f_city,
+         max(txt) FILTER (WHERE key = 'visitors') AS f_visitors
+  FROM kv WHERE nth_from_end = 1 GROUP BY id),
+cells AS (
+  SELECT r.id AS raw_id, r.source,
+         coalesce(json_valid(r.payload) AND json_type(r.payload) = 'OBJECT', false) AS is_object,
+         CASE WHEN regexp_full_match(f.f_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?')
+              THEN CAST(try_strptime(substr(f.f_date, 1, 10), '%Y-%m-%d') AS DATE) END AS event_date,
+         upper(trim(f.f_country, ' ')) AS country,
+         upper(trim(f.f_region, ' ')) AS region,
+         array_to_string(list_transform(regexp_extract_all(f.f_city, '[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+'),
+                                        lambda w: upper(w[1]) || lower(w[2:])), '') AS city,
+         f.f_visitors,
+         CASE WHEN regexp_full_match(f.f_visitors, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(f.f_visitors, ' ') AS INTEGER) END
+           AS visitors
+  FROM visit_raw r LEFT JOIN fields f ON r.id = f.id),
+events AS (
+  SELECT raw_id, event_date, country, region, city, visitors, source,
+         CASE WHEN NOT is_object THEN 'payload' WHEN event_date IS NULL THEN 'date'
+              WHEN f_visitors IS NOT NULL AND visitors IS NULL THEN 'visitors' END AS reject
+  FROM cells),
+facts AS (
+  SELECT * FROM events
+  WHERE reject IS NULL AND country IS NOT NULL AND region IS NOT NULL AND city IS NOT NULL AND source IS NOT NULL)
+"""
+
+NORMALIZE_VISITATION_SQL = VISITATION_TYPED_SQL + """
+SELECT raw_id, event_date, country, region, city, visitors, source, reject FROM events
+"""
+
+CALENDAR_DIMENSION_SQL = VISITATION_TYPED_SQL + """
+SELECT DISTINCT event_date AS date_id, CAST(year(event_date) AS INT) AS year, CAST(quarter(event_date) AS INT) AS quarter,
+       CAST(month(event_date) AS INT) AS month, rpad(monthname(event_date), 9, ' ') AS month_name,
+       CAST(weekofyear(event_date) AS INT) AS week, CAST(day(event_date) AS INT) AS day
+FROM events WHERE reject IS NULL
+"""
+
+CITY_TITLE_CASE_SQL = VISITATION_TYPED_SQL + r"""
+SELECT txt AS raw_city,
+       array_to_string(list_transform(regexp_extract_all(txt, '[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]+'),
+                                      lambda w: upper(w[1]) || lower(w[2:])), '') AS city,
+       count(*) AS n_rows
+FROM kv WHERE key = 'city' AND nth_from_end = 1 AND type = 'VARCHAR' GROUP BY txt
+"""
+
+VISITATION_DAILY_BY_REGION_SQL = VISITATION_TYPED_SQL + """
+SELECT event_date AS date, region, CAST(sum(visitors) AS BIGINT) AS visitors, count(*) AS events
+FROM facts GROUP BY 1, 2
+"""
+
+VISITATION_MONTHLY_BY_SOURCE_SQL = VISITATION_TYPED_SQL + """
+SELECT CAST(year(event_date) AS INT) AS year, CAST(month(event_date) AS INT) AS month, source,
+       CAST(sum(visitors) AS BIGINT) AS visitors, count(*) AS events
+FROM facts GROUP BY 1, 2, 3
+"""
+
+VISITATION_MONTHLY_BY_CITY_SQL = VISITATION_TYPED_SQL + """
+SELECT CAST(date_trunc('month', event_date) AS DATE) AS month, country, region, city,
+       CAST(sum(visitors) AS BIGINT) AS visitors, count(*) AS events
+FROM facts GROUP BY 1, 2, 3, 4
+"""
+
+VISITATION_CALENDAR_ROLLUP_SQL = VISITATION_TYPED_SQL + """
+SELECT CAST(year(event_date) AS INT) AS year, CAST(quarter(event_date) AS INT) AS quarter,
+       CAST(weekofyear(event_date) AS INT) AS week, CAST(sum(visitors) AS BIGINT) AS visitors,
+       count(*) AS events, count(DISTINCT event_date) AS days
+FROM facts GROUP BY 1, 2, 3
+"""
+
+KPI_VISITATION_TIMESERIES_SQL = VISITATION_TYPED_SQL + """
+, anchor AS (SELECT CAST(max(event_date) - INTERVAL 12 MONTH AS DATE) AS start_date FROM events WHERE reject IS NULL)
+SELECT event_date AS date, CAST(sum(visitors) AS BIGINT) AS visitors, count(*) AS events
+FROM facts, anchor WHERE event_date >= anchor.start_date GROUP BY 1 ORDER BY 1
+"""
+
+VISITATION_REJECT_SUMMARY_SQL = VISITATION_TYPED_SQL + """
+SELECT source, coalesce(reject, 'accepted') AS outcome, count(*) AS rows FROM events GROUP BY 1, 2
+"""
+
+VISITATION_DROPPED_EVENTS_SQL = VISITATION_TYPED_SQL + """
+SELECT raw_id, event_date, country, region, city, source, visitors,
+       concat_ws(',', CASE WHEN country IS NULL THEN 'country' END, CASE WHEN region IS NULL THEN 'region' END,
+                 CASE WHEN city IS NULL THEN 'city' END, CASE WHEN source IS NULL THEN 'source' END) AS missing
+FROM events
+WHERE reject IS NULL AND (country IS NULL OR region IS NULL OR city IS NULL OR source IS NULL)
+"""
+
+VISITATION_REGION_YOY_SQL = VISITATION_TYPED_SQL + """
+, monthly AS (
+  SELECT CAST(date_trunc('month', event_date) AS DATE) AS month, region,
+         CAST(sum(visitors) AS BIGINT) AS visitors, count(*) AS events
+  FROM facts GROUP BY 1, 2)
+SELECT m.month, m.region, m.visitors, m.events, p.visitors AS previous_visitors, p.events AS previous_events,
+       CASE WHEN p.visitors <> 0 THEN (m.visitors - p.visitors) / p.visitors END AS growth
+FROM monthly m LEFT JOIN monthly p
+  ON p.month = CAST(m.month - INTERVAL 12 MONTH AS DATE) AND p.region IS NOT DISTINCT FROM m.region
+"""
+
 PAYLOAD_FIELDS = ["date", "country", "region", "city", "visitors"]
 LOCATION = ["country", "region", "city"]
 EVENT_COLUMNS = ["raw_id", "event_date", "country", "region", "city", "visitors", "source", "reject"]
