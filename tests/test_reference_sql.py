@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from tucano.plans import arrivals, arrivals_star, feeds, forecasting, kpis, series, staging, visitation
+from tucano.plans import arrivals, arrivals_star, catalog, feeds, forecasting, kpis, series, staging, visitation
 
 CASES = [
     ("staging_distinct", arrivals_star.staging_distinct, arrivals_star.STAGING_DISTINCT_SQL),
@@ -41,6 +41,11 @@ CASES = [
     ("visitation_reject_summary", visitation.visitation_reject_summary, visitation.VISITATION_REJECT_SUMMARY_SQL),
     ("visitation_dropped_events", visitation.visitation_dropped_events, visitation.VISITATION_DROPPED_EVENTS_SQL),
     ("visitation_region_yoy", visitation.visitation_region_yoy, visitation.VISITATION_REGION_YOY_SQL),
+    ("response_ok_filter", series.response_ok_filter, series.RESPONSE_OK_FILTER_SQL),
+    ("raw_feed_inventory", feeds.raw_feed_inventory, feeds.RAW_FEED_INVENTORY_SQL),
+    ("catalog_usable_resources", catalog.catalog_usable_resources, catalog.CATALOG_USABLE_RESOURCES_SQL),
+    ("forecast_features", forecasting.forecast_features, forecasting.FORECAST_FEATURES_SQL),
+    ("kpi_timeseries_json", kpis.kpi_timeseries_json, kpis.KPI_TIMESERIES_JSON_SQL),
 ]
 
 TABLES = ["visit_raw", "raw_log", "feed_responses", "arrival_lines", "staged_arrivals", "country_history", "tourism_daily"]

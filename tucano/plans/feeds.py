@@ -31,6 +31,15 @@ FROM c JOIN ok USING (url) GROUP BY 1, 2
 """
 
 
+# DuckDB statement stating what raw_feed_inventory returns.
+RAW_FEED_INVENTORY_SQL = """
+SELECT CASE WHEN strpos(source, ':') > 0 THEN substr(source, 1, strpos(source, ':') - 1) ELSE source END AS feed,
+       count(*) AS rows, count(DISTINCT source) AS sources, min(extracted_at) AS first_at, max(extracted_at) AS last_at,
+       count_if(NOT coalesce(json_valid(payload), false)) AS invalid_json
+FROM raw_log GROUP BY 1
+"""
+
+
 def raw_feed_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw feed: rows, distinct sources, landing time range and invalid JSON payloads."""
     raw = read_table(spark, tables_dir, "raw_log")

@@ -65,6 +65,21 @@ SELECT series, spellings, rows, null_values, first_date, last_date, days, repeat
 FROM p JOIN s USING (series)
 """
 
+# DuckDB statement stating what forecast_features returns for periods = 30.
+FORECAST_FEATURES_SQL = """
+WITH last AS (SELECT max(date) AS d FROM tourism_daily),
+dates AS (
+  SELECT date AS ds, false AS is_future FROM tourism_daily
+  UNION ALL
+  SELECT CAST(d + INTERVAL (i) DAY AS DATE), true FROM last, range(1, 31) AS r(i)),
+t AS (SELECT ds, is_future, CAST(ds - DATE '1970-01-01' AS DOUBLE) AS t FROM dates)
+SELECT ds,
+       flatten(list_transform(range(1, 11), lambda k: [sin(2 * pi() * k * t / 365.25), cos(2 * pi() * k * t / 365.25)])) AS yearly,
+       flatten(list_transform(range(1, 4), lambda k: [sin(2 * pi() * k * t / 7.0), cos(2 * pi() * k * t / 7.0)])) AS weekly,
+       is_future
+FROM t
+"""
+
 METRICS = ("visitors", "revenue")
 TREND_ORIGIN = _dt.date(2021, 1, 1)
 

@@ -57,6 +57,15 @@ GROUP BY 1, 2
 """
 
 
+# DuckDB statement stating what kpi_timeseries_json returns for months = 12.
+KPI_TIMESERIES_JSON_SQL = (
+    "SELECT coalesce(CAST(to_json(list({'date': strftime(date, '%Y-%m-%d'), 'visitors': visitors} ORDER BY date)) "
+    "AS VARCHAR), '[]') AS document, count(*) AS records FROM ("
+    + KPI_TIMESERIES_SQL
+    + ")"
+)
+
+
 def window_start(dates: DataFrame, months: int, date_col: str = "date_value"):
     """Scalar-subquery Column: latest date minus ``months`` months (clamped)."""
     return dates.agg(minus_months(F.max(date_col), months).alias("start_date")).scalar()
