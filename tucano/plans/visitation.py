@@ -153,15 +153,14 @@ EVENT_COLUMNS = ["raw_id", "event_date", "country", "region", "city", "visitors"
 
 
 # -- typing -----------------------------------------------------------------
-def normalize_events(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """Type raw visitation rows; one output row per input row, with ``reject``.
+def _typed_events(raw: DataFrame, carry: list[str]) -> DataFrame:
+    """Typed fields plus helper columns: ``_obj``, ``_visitors_text`` and ``_has_<part>``.
 
-    reject is NULL for a valid row, else the first of 'payload' (not a JSON
-    object), 'date' (no real YYYY-MM-DD date) and 'visitors' (present but not
-    a plain integer within int range).  Fields that fail are NULL.  Columns
-    named in ``carry`` are passed through unchanged.
+    ``_has_<part>`` says whether a location part is present; a typed part is
+    NULL exactly when its field is, so flags built on them let the optimizer
+    drop the typing of parts a query does not output (title-casing a city is
+    the costliest step of the projection).
     """
-    carry = list(carry or [])
     # Parse each payload once: the struct is its own column, so the field
     # extractions below do not re-run the JSON parser inside CASE branches.
     parsed = raw.select(
@@ -175,7 +174,7 @@ def normalize_events(raw: DataFrame, carry: list[str] | None = None) -> DataFram
     def field(name: str) -> Column:
         return F.when(F.col("_obj"), F.col("_f").getField(name))
 
-    typed = parsed.select(
+    return parsed.select(
         "raw_id",
         "source",
         *carry,
@@ -186,12 +185,28 @@ def normalize_events(raw: DataFrame, carry: list[str] | None = None) -> DataFram
         upper_stripped(field("country")).alias("country"),
         upper_stripped(field("region")).alias("region"),
         title_words(field("city")).alias("city"),
+        *[field(part).isNotNull().alias(f"_has_{part}") for part in LOCATION],
     )
-    reject = (
+
+
+def _reject() -> Column:
+    return (
         F.when(~F.col("_obj"), F.lit("payload"))
         .when(F.col("event_date").isNull(), F.lit("date"))
         .when(F.col("_visitors_text").isNotNull() & F.col("visitors").isNull(), F.lit("visitors"))
     )
+
+
+def normalize_events(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Type raw visitation rows; one output row per input row, with ``reject``.
+
+    reject is NULL for a valid row, else the first of 'payload' (not a JSON
+    object), 'date' (no real YYYY-MM-DD date) and 'visitors' (present but not
+    a plain integer within int range).  Fields that fail are NULL.  Columns
+    named in ``carry`` are passed through unchanged.
+    """
+    carry = list(carry or [])
+    typed = _typed_events(raw, carry)
     return typed.select(
         "raw_id",
         "event_date",
@@ -200,7 +215,7 @@ def normalize_events(raw: DataFrame, carry: list[str] | None = None) -> DataFram
         "city",
         "visitors",
         "source",
-        reject.alias("reject"),
+        _reject().alias("reject"),
         *carry,
     )
 
@@ -240,16 +255,19 @@ def flagged_events(raw: DataFrame) -> DataFrame:
     parsing inlined into every branch, while a projection parses each payload
     once.
     """
-    ev = normalize_events(raw)
-    accepted = F.col("reject").isNull()
+    typed = _typed_events(raw, [])
+    accepted = _reject().isNull()
     fact = (
         accepted
-        & F.col("country").isNotNull()
-        & F.col("region").isNotNull()
-        & F.col("city").isNotNull()
+        & F.col("_has_country")
+        & F.col("_has_region")
+        & F.col("_has_city")
         & F.col("source").isNotNull()
     )
-    return ev.select("*", accepted.alias("_accepted"), fact.alias("_fact"))
+    return typed.select(
+        "raw_id", "event_date", "country", "region", "city", "visitors", "source",
+        _reject().alias("reject"), accepted.alias("_accepted"), fact.alias("_fact"),
+    )
 
 
 def sum_facts(flagged: DataFrame, keys: list) -> DataFrame:
