@@ -79,3 +79,31 @@ def test_query_matches_reference_sql(spark, mid_dir, duck, name, query, sql):
     got = _rows(tuple(r) for r in query(spark, mid_dir).collect())
     assert len(got) == len(expected)
     assert got == expected
+
+
+@pytest.mark.parametrize(
+    "query,id_col,keys,sql",
+    [
+        (
+            visitation.location_dimension,
+            "location_id",
+            ["country", "region", "city"],
+            visitation.VISITATION_TYPED_SQL
+            + "SELECT country, region, city, count(*) AS n_events FROM events WHERE reject IS NULL GROUP BY ALL",
+        ),
+        (
+            visitation.source_dimension,
+            "source_id",
+            ["source_name"],
+            visitation.VISITATION_TYPED_SQL
+            + "SELECT source AS source_name, count(*) AS n_events FROM events WHERE reject IS NULL GROUP BY ALL",
+        ),
+    ],
+    ids=["location_dimension", "source_dimension"],
+)
+def test_dimension_members_match_reference_sql(spark, mid_dir, duck, query, id_col, keys, sql):
+    """Surrogate ids are free, so members and counts are compared and ids checked for uniqueness."""
+    rows = query(spark, mid_dir).collect()
+    assert len({r[id_col] for r in rows}) == len(rows)
+    got = _rows(tuple(r[k] for k in keys) + (r["n_events"],) for r in rows)
+    assert got == _rows(duck.execute(sql).fetchall())

@@ -20,7 +20,6 @@ from tucano.functions.json import is_object_text, text_fields
 from tucano.functions.numbers import strict_int
 from tucano.functions.text import title_words, upper_stripped
 from tucano.operators.dimensions import attach_keys, merge_members
-from tucano.operators.keys import assign_dense_ids
 from tucano.plans.warehouse import Warehouse
 from tucano.session import new_run_folder, run_timestamp
 from tucano.sources.tables import read_table
@@ -409,25 +408,39 @@ def calendar_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def location_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct typed (country, region, city) with dense ids and event counts.
+    """Location dimension of a fresh warehouse, with event counts per member.
 
-    Event counts are aggregated before the members are numbered, so the hot
-    city contributes one row to the numbering however many events it has.
+    Event counts are aggregated first and written once, so the hot city is a
+    single row by the time members are numbered.  Members are inserted only
+    when absent (NULL parts compare equal), then the dimension is read back
+    and its ids joined to the counts.
     """
+    wh = Warehouse(spark, new_run_folder(spark, "location-dimension"))
     flagged = flagged_events(_raw(spark, tables_dir))
     counted = flagged.groupBy(*LOCATION).agg(F.count_if("_accepted").alias("n_events")).where(F.col("n_events") > 0)
-    return assign_dense_ids(counted, LOCATION, "location_id").select(*LOCATION, "location_id", "n_events")
+    counted, _ = wh.materialize(counted, "location-members")
+    _insert(wh, "dw.dim_location", merge_members(counted, wh.read("dw.dim_location"), LOCATION, "location_id", null_safe=True))
+    dim = wh.read("dw.dim_location")
+    cond = None
+    for part in LOCATION:
+        term = dim[part].eqNullSafe(counted[part])
+        cond = term if cond is None else cond & term
+    return dim.join(counted, cond).select(*[dim[p] for p in LOCATION], dim["location_id"], counted["n_events"])
 
 
 def source_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct source names (exact text) with dense ids and event counts."""
+    """Source dimension of a fresh warehouse (exact source text), with event counts."""
+    wh = Warehouse(spark, new_run_folder(spark, "source-dimension"))
     flagged = flagged_events(_raw(spark, tables_dir))
     counted = (
-        flagged.groupBy(F.col("source").alias("source_name"))
+        flagged.where(F.col("source").isNotNull())
+        .groupBy(F.col("source").alias("source_name"))
         .agg(F.count_if("_accepted").alias("n_events"))
         .where(F.col("n_events") > 0)
     )
-    return assign_dense_ids(counted, ["source_name"], "source_id").select("source_name", "source_id", "n_events")
+    counted, _ = wh.materialize(counted, "source-members")
+    _insert(wh, "dw.dim_source", merge_members(counted, wh.read("dw.dim_source"), ["source_name"], "source_id"))
+    return wh.read("dw.dim_source").join(counted, "source_name").select("source_name", "source_id", "n_events")
 
 
 def city_title_case(spark: SparkSession, tables_dir: str) -> DataFrame:
