@@ -107,3 +107,31 @@ def test_dimension_members_match_reference_sql(spark, mid_dir, duck, query, id_c
     assert len({r[id_col] for r in rows}) == len(rows)
     got = _rows(tuple(r[k] for k in keys) + (r["n_events"],) for r in rows)
     assert got == _rows(duck.execute(sql).fetchall())
+
+
+@pytest.mark.parametrize(
+    "query,ids,sql",
+    [
+        (
+            visitation.etl_visitation,
+            {"location_id": ["country", "region", "city"], "source_id": ["source"]},
+            visitation.VISITATION_TYPED_SQL
+            + "SELECT raw_id, event_date AS date_id, visitors, country, region, city, source FROM facts",
+        ),
+        (
+            arrivals_star.origin_dimension,
+            {"origin_id": ["origin"]},
+            "SELECT DISTINCT origin FROM staged_arrivals",
+        ),
+    ],
+    ids=["etl_visitation", "origin_dimension"],
+)
+def test_keyed_outputs_match_reference_sql(spark, mid_dir, duck, query, ids, sql):
+    """Natural columns must equal the SQL result; each surrogate id must name exactly one member."""
+    df = query(spark, mid_dir)
+    natural = [c for c in df.columns if c not in ids]
+    rows = df.collect()
+    assert _rows(tuple(r[c] for c in natural) for r in rows) == _rows(duck.execute(sql).fetchall())
+    for id_col, members in ids.items():
+        pairs = {(r[id_col], tuple(r[m] for m in members)) for r in rows}
+        assert len({p[0] for p in pairs}) == len(pairs) == len({p[1] for p in pairs})
