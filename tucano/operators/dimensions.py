@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tucano.operators.keys import assign_dense_ids, current_max
 
-# Dimensions above this many rows are joined with a shuffle (AQE handles skew)
-# rather than broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+# Dimensions whose estimated size is above this many bytes are joined with a
+# shuffle (adaptive execution splits skewed partitions) rather than broadcast.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# Per-row cost beyond the text itself: fixed-width slots and hash-table entry.
+_ROW_OVERHEAD_BYTES = 64
 
 
 def new_members(candidates: DataFrame, existing: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
@@ -44,10 +47,22 @@ def merge_members(
     return assign_dense_ids(fresh, keys, id_col, start)
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a dimension only when its counted size is within the bound."""
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
+def estimated_bytes(dim: DataFrame) -> int:
+    """Size of a table once built into a broadcast hash relation, from one aggregate.
+
+    Counts rows and sums the UTF-8 length of every string column, adding a
+    fixed per-column and per-row cost; a measured bound, not a statistics guess.
+    """
+    strings = [f.name for f in dim.schema.fields if isinstance(f.dataType, T.StringType)]
+    text = sum((F.coalesce(F.octet_length(c), F.lit(0)).cast("bigint") for c in strings), F.lit(0).cast("bigint"))
+    row = dim.agg(F.count(F.lit(1)).alias("n"), F.sum(text).alias("text")).first()
+    n, text_bytes = int(row["n"]), int(row["text"] or 0)
+    return text_bytes + n * (8 * len(dim.columns) + _ROW_OVERHEAD_BYTES)
+
+
+def bounded_broadcast(dim: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast a dimension only when its measured size is within the bound."""
+    return F.broadcast(dim) if estimated_bytes(dim) <= max_bytes else dim
 
 
 def attach_keys(facts: DataFrame, dim: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
