@@ -1,4 +1,4 @@
-"""Plain-Python statements of the typing rules, used as brute-force oracles."""
+"""Plain-Python statements of the typing rules, used as brute-force checks."""
 
 from __future__ import annotations
 

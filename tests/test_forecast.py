@@ -67,7 +67,7 @@ def test_future_dates(spark):
         future_dates(obs, -1)
 
 
-def test_metric_forecast_contract(spark, small_dir):
+def test_metric_forecast_shape(spark, small_dir):
     rows = forecasting.forecast_metric(spark, small_dir, "revenue", 30).collect()
     history = [r for r in rows if r.kind == "history"]
     forecast = [r for r in rows if r.kind == "forecast"]

@@ -6,9 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from reference_typing import iso_date as py_iso_date
-from reference_typing import strict_int as py_strict_int
-from reference_typing import title_words as py_title_words
+from plain_typing import iso_date as py_iso_date
+from plain_typing import strict_int as py_strict_int
+from plain_typing import title_words as py_title_words
 from tucano.functions.dates import date_key, iso_date, month_name_padded, period_month_start
 from tucano.functions.json import json_kind
 from tucano.functions.numbers import strict_int

@@ -7,7 +7,7 @@ import datetime as dt
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-import reference_typing as R
+import plain_typing as R
 from tucano.plans import visitation
 from tucano.plans.warehouse import Warehouse
 

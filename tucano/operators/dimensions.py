@@ -1,6 +1,6 @@
 """Dimension maintenance: insert members that are not present yet.
 
-The reference behaviour is ``INSERT ... ON CONFLICT DO NOTHING``: existing
+Loads follow insert-if-absent rules (``INSERT ... ON CONFLICT DO NOTHING``): existing
 members keep their ids, unseen members are added once.  Here that is a
 distinct, a (null-safe) anti-join against the current members, and dense ids
 numbered after the current maximum.

@@ -1,7 +1,7 @@
 """Star A: arrivals per date and origin.
 
 Staging rows ``(reference_date, visitors, origin)`` are collapsed to distinct
-triples (the reference loader reads ``SELECT DISTINCT``), the date and origin
+triples (the star loader reads each distinct triple once), the date and origin
 dimensions gain unseen members, and one fact is kept per distinct triple.
 """
 
