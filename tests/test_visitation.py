@@ -168,3 +168,24 @@ def test_region_year_over_year_agrees_with_daily_report(spark, small_dir):
     )
     assert yoy.select("month", "region", "visitors", "events").exceptAll(monthly).count() == 0
     assert monthly.exceptAll(yoy.select("month", "region", "visitors", "events")).count() == 0
+
+
+def test_landing_delay_matches_plain_python(spark, small_dir):
+    import math
+
+    raw = spark.read.parquet(f"{small_dir}/visit_raw.parquet").collect()
+    delays = {}
+    for r in raw:
+        _, event_date, *_, reject = R.normalize(r.id, r.source, r.payload)
+        if event_date is None or reject not in (None, "visitors"):
+            continue
+        delays.setdefault(r.source, []).append((r.extracted_at.date() - event_date).days)
+    got = {r.source: r for r in visitation.visitation_landing_delay(spark, small_dir).collect()}
+    assert set(got) == set(delays)
+    for source, values in delays.items():
+        values.sort()
+        n, row = len(values), got[source]
+        assert (row.events, row.late, row.max_delay_days) == (n, sum(v > 30 for v in values), values[-1])
+        assert row.landed_early == sum(v < 0 for v in values)
+        assert row.p50_delay_days == values[math.ceil(0.5 * n) - 1]
+        assert row.p90_delay_days == values[math.ceil(0.9 * n) - 1]

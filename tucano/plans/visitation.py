@@ -686,3 +686,45 @@ def region_year_over_year(flagged: DataFrame) -> DataFrame:
 def visitation_region_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly visitors per region with the same month of the previous year and the growth."""
     return region_year_over_year(flagged_events(_raw(spark, tables_dir)))
+
+
+def landing_delay_profile(raw: DataFrame, lag_days: int = 30, accuracy: int = 10000) -> DataFrame:
+    """Per landed source: how long events take to land, to size stream watermarks.
+
+    Events with a real date count (a bad visitors value does not hide when
+    the event happened).  delay = landing date minus event date, in days.
+    Reports events, late events (delay above ``lag_days``), their share,
+    approximate median and 90th percentile delay (rank error 1/accuracy),
+    the largest delay and events landed before their own date.  One
+    aggregation with partial combining; percentiles are mergeable sketches.
+    """
+    events = normalize_events(raw, carry=["extracted_at"])
+    dated = F.col("event_date").isNotNull() & (F.col("reject").isNull() | (F.col("reject") == F.lit("visitors")))
+    delay = F.datediff(F.to_date("extracted_at"), F.col("event_date"))
+    typed = events.where(dated).select("source", delay.alias("delay_days"))
+    q = F.percentile_approx("delay_days", [0.5, 0.9], accuracy)
+    return (
+        typed.groupBy("source")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(F.col("delay_days") > F.lit(lag_days)).alias("late"),
+            q.alias("_q"),
+            F.max("delay_days").alias("max_delay_days"),
+            F.count_if(F.col("delay_days") < 0).alias("landed_early"),
+        )
+        .select(
+            "source",
+            "events",
+            "late",
+            (F.col("late") / F.col("events")).alias("late_share"),
+            F.col("_q")[0].alias("p50_delay_days"),
+            F.col("_q")[1].alias("p90_delay_days"),
+            "max_delay_days",
+            "landed_early",
+        )
+    )
+
+
+def visitation_landing_delay(spark: SparkSession, tables_dir: str, lag_days: int = 30) -> DataFrame:
+    """How late visitation events land, per source: counts, late share and delay percentiles."""
+    return landing_delay_profile(read_table(spark, tables_dir, "visit_raw", spread=True), lag_days)
