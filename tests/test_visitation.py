@@ -189,3 +189,17 @@ def test_landing_delay_matches_plain_python(spark, small_dir):
         assert row.landed_early == sum(v < 0 for v in values)
         assert row.p50_delay_days == values[math.ceil(0.5 * n) - 1]
         assert row.p90_delay_days == values[math.ceil(0.9 * n) - 1]
+
+
+def test_reports_from_a_loaded_star_equal_reports_from_raw(spark, small_dir, scratch_dir):
+    raw = spark.read.parquet(f"{small_dir}/visit_raw.parquet")
+    wh = Warehouse(spark, scratch_dir)
+    visitation.load_visitation(wh, raw, T0)
+    from_star = visitation.warehouse_events(wh)
+    from_raw = visitation.flagged_events(raw)
+    for report in (visitation.daily_by_region, visitation.region_year_over_year):
+        a, b = report(from_star), report(from_raw)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    keys = [F.trunc("event_date", "month").alias("month"), "country", "region", "city"]
+    a, b = visitation.sum_facts(from_star, keys), visitation.sum_facts(from_raw, keys)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

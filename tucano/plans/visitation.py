@@ -269,6 +269,28 @@ def flagged_events(raw: DataFrame) -> DataFrame:
     )
 
 
+def warehouse_events(wh: Warehouse) -> DataFrame:
+    """Flagged events read from a loaded star B instead of typing the raw log.
+
+    The staging table holds every accepted event already typed, so reports
+    built on flagged events (``daily_by_region``, ``sum_facts``,
+    ``region_year_over_year``) run on plain columns
+    with no JSON parsing: the path dashboards take once a load has run.
+    Rejected rows are absent, which changes no report (they never count).
+    """
+    staged = wh.read("staging.visitation_events")
+    fact = (
+        F.col("country").isNotNull()
+        & F.col("region").isNotNull()
+        & F.col("city").isNotNull()
+        & F.col("source").isNotNull()
+    )
+    return staged.select(
+        "raw_id", "event_date", "country", "region", "city", "visitors", "source",
+        F.lit(None).cast("string").alias("reject"), F.lit(True).alias("_accepted"), fact.alias("_fact"),
+    )
+
+
 def sum_facts(flagged: DataFrame, keys: list) -> DataFrame:
     """Visitors (NULL when all NULL) and fact counts per key, groups with facts only."""
     return (
