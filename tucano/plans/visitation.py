@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tucano.functions.dates import iso_date, month_name_padded
@@ -604,20 +604,25 @@ def visitation_calendar_rollup(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def kpi_visitation_timeseries(spark: SparkSession, tables_dir: str, months: int = 12) -> DataFrame:
-    """Trailing-months visitors per day of star B, anchored at its latest calendar date."""
+    """Trailing-months visitors per day of star B, anchored at its latest calendar date.
+
+    Events are summed per date in one pass over the raw log; the anchor (the
+    latest date with an accepted event) is then a window over that per-date
+    table, which the calendar bounds, so the log is typed only once.
+    """
     from tucano.functions.dates import check_months, minus_months
 
     check_months(months)
-    flagged = flagged_events(_raw(spark, tables_dir))
-    start = flagged.agg(minus_months(F.max(F.when(F.col("_accepted"), F.col("event_date"))), months)).scalar()
-    in_window = F.col("_fact") & (F.col("event_date") >= start)
+    daily = flagged_events(_raw(spark, tables_dir)).groupBy(F.col("event_date").alias("date")).agg(
+        F.sum(F.when(F.col("_fact"), F.col("visitors"))).cast("bigint").alias("visitors"),
+        F.count_if(F.col("_fact")).alias("events"),
+        F.count_if(F.col("_accepted")).alias("_accepted"),
+    )
+    latest = F.max(F.when(F.col("_accepted") > 0, F.col("date"))).over(Window.partitionBy())
     return (
-        flagged.groupBy(F.col("event_date").alias("date"))
-        .agg(
-            F.sum(F.when(in_window, F.col("visitors"))).cast("bigint").alias("visitors"),
-            F.count_if(in_window).alias("events"),
-        )
-        .where(F.col("events") > 0)
+        daily.withColumn("_start", minus_months(latest, months))
+        .where((F.col("events") > 0) & (F.col("date") >= F.col("_start")))
+        .select("date", "visitors", "events")
         .orderBy("date")
     )
 
