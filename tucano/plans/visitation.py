@@ -640,18 +640,32 @@ def approx_visitor_quantiles_by_region(spark: SparkSession, tables_dir: str, acc
     )
 
 
-def approx_distinct_locations_monthly(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per month: exact fact count, HyperLogLog estimates of distinct locations and sources."""
+def approx_distinct_locations_monthly(spark: SparkSession, tables_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Per month: exact fact count, HyperLogLog estimates of distinct locations and sources.
+
+    The sketches are DataSketches HLL (``hll_sketch_agg``) with 2^lg_config_k
+    buckets: relative standard error 1.04 / sqrt(2^k), 0.8% at k = 14, exact
+    while a month's distinct count is small.  They aggregate partially inside
+    every task and merge after the shuffle, so a hot city or month never
+    gathers its events in one place, and the same binary sketches can be
+    stored and unioned (``hll_union_agg``) to roll months up without a recount.
+    """
     flagged = flagged_events(_raw(spark, tables_dir))
     fact = F.col("_fact")
     return (
         flagged.groupBy(F.trunc("event_date", "month").alias("month"))
         .agg(
             F.count_if(fact).alias("events"),
-            F.approx_count_distinct(F.when(fact, F.xxhash64(*LOCATION)), rsd).alias("locations"),
-            F.approx_count_distinct(F.when(fact, F.col("source")), rsd).alias("sources"),
+            F.hll_sketch_agg(F.when(fact, F.xxhash64(*LOCATION)), lg_config_k).alias("_locations"),
+            F.hll_sketch_agg(F.when(fact, F.col("source")), lg_config_k).alias("_sources"),
         )
         .where(F.col("events") > 0)
+        .select(
+            "month",
+            "events",
+            F.hll_sketch_estimate("_locations").alias("locations"),
+            F.hll_sketch_estimate("_sources").alias("sources"),
+        )
     )
 
 
