@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tucano.operators.dimensions import bounded_broadcast
+
 
 def rule_counts(df: DataFrame, rules: dict) -> DataFrame:
     """One row per named rule with the number of rows breaking it.
@@ -23,10 +25,11 @@ def rule_counts(df: DataFrame, rules: dict) -> DataFrame:
 def orphan_counts(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, fact_table: str) -> DataFrame:
     """Fact rows whose non-NULL key has no dimension row, and rows with a NULL key.
 
-    One left join against the distinct dimension keys and one aggregate pass.
+    One left join against the distinct dimension keys (broadcast when their
+    measured size allows) and one aggregate pass.
     """
     members = dim.select(F.col(dim_key).alias("_k")).distinct().withColumn("_hit", F.lit(True))
-    joined = fact.select(F.col(fact_key).alias("_k")).join(members, "_k", "left")
+    joined = fact.select(F.col(fact_key).alias("_k")).join(bounded_broadcast(members), "_k", "left")
     return joined.agg(
         F.count_if(F.col("_k").isNotNull() & F.col("_hit").isNull()).cast("bigint").alias("orphans"),
         F.count_if(F.col("_k").isNull()).cast("bigint").alias("null_keys"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tucano.functions.dates import date_key
-from tucano.operators.dimensions import attach_keys, merge_members
+from tucano.operators.dimensions import attach_keys, bounded_broadcast, merge_members
 from tucano.operators.keys import assign_dense_ids, current_max, unique_row_ids
 from tucano.plans.warehouse import Warehouse
 from tucano.session import new_run_folder, run_timestamp
@@ -172,7 +172,7 @@ def refresh_monthly(wh: Warehouse) -> None:
     facts = wh.read("dw.fact_tourism").select("date_id", "visitors")
     dates = wh.read("dw.dim_date").select("date_id", "year", "month")
     monthly = (
-        facts.join(dates, "date_id")
+        facts.join(bounded_broadcast(dates), "date_id")
         .groupBy("year", "month")
         .agg(F.sum("visitors").cast("bigint").alias("total_visitors"))
     )
@@ -233,8 +233,8 @@ def etl_staging_to_star(spark: SparkSession, tables_dir: str, origin: str = "Bra
     origins = wh.read("dw.dim_origin")
     facts = wh.read("dw.fact_tourism").where(F.col("batch_id") == "b1")
     return (
-        facts.join(dates, "date_id")
-        .join(origins, "origin_id")
+        facts.join(bounded_broadcast(dates), "date_id")
+        .join(bounded_broadcast(origins), "origin_id")
         .select("reference_date", "origin", "visitors", "date_id")
     )
 

@@ -19,7 +19,7 @@ from tucano.functions.dates import iso_date, month_name_padded
 from tucano.functions.json import is_object_text, text_fields
 from tucano.functions.numbers import strict_int
 from tucano.functions.text import title_words, upper_stripped
-from tucano.operators.dimensions import attach_keys, merge_members
+from tucano.operators.dimensions import attach_keys, bounded_broadcast, merge_members
 from tucano.plans.warehouse import Warehouse
 from tucano.session import new_run_folder, run_timestamp
 from tucano.sources.tables import read_table
@@ -396,8 +396,8 @@ def star_facts_with_keys(wh: Warehouse) -> DataFrame:
     src = wh.read("dw.dim_source")
     return (
         wh.read("dw.fact_visitation")
-        .join(loc, "location_id")
-        .join(src, "source_id")
+        .join(bounded_broadcast(loc), "location_id")
+        .join(bounded_broadcast(src), "source_id")
         .select(
             "raw_id", "date_id", "location_id", "source_id", "visitors", *LOCATION,
             F.col("source_name").alias("source"),
@@ -503,8 +503,8 @@ def _natural(wh: Warehouse) -> dict:
     src = wh.read("dw.dim_source")
     fact = (
         wh.read("dw.fact_visitation")
-        .join(loc, "location_id", "left")
-        .join(src, "source_id", "left")
+        .join(bounded_broadcast(loc), "location_id", "left")
+        .join(bounded_broadcast(src), "source_id", "left")
         .select("raw_id", "date_id", "visitors", *LOCATION, "source_name")
     )
     return {
