@@ -15,7 +15,9 @@ def land_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     """Write each ``(url, fetched_at, body)`` row as its own document; read them back.
 
     Each object is a folder ``object_name=<name>`` holding the UTF-8 text.
-    Rows are spread by object name, so every task writes whole documents.
+    ``docs`` has one row per URL, so every object folder receives exactly one
+    file, written whole by the task that holds its row (the writer sorts
+    rows by partition value, so a task keeps one file open at a time).
     The returned ``payload`` is the text read back from the lake.
     """
     named = docs.select("url", "fetched_at", object_name(F.col("url")).alias("object_name"), "body")
