@@ -46,6 +46,8 @@ CASES = [
     ("catalog_usable_resources", catalog.catalog_usable_resources, catalog.CATALOG_USABLE_RESOURCES_SQL),
     ("forecast_features", forecasting.forecast_features, forecasting.FORECAST_FEATURES_SQL),
     ("kpi_timeseries_json", kpis.kpi_timeseries_json, kpis.KPI_TIMESERIES_JSON_SQL),
+    ("series_payload_validate", series.series_payload_validate, series.SERIES_PAYLOAD_VALIDATE_SQL),
+    ("series_flatten", series.series_flatten, series.SERIES_FLATTEN_SQL),
 ]
 
 TABLES = ["visit_raw", "raw_log", "feed_responses", "arrival_lines", "staged_arrivals", "country_history", "tourism_daily"]
