@@ -106,3 +106,35 @@ def test_response_document_shape(spark, small_dir):
     dates = [h.date for h in doc.history]
     assert dates == sorted(dates)
     assert all(f.lower <= f.value <= f.upper for f in doc.forecast)
+
+
+def test_held_out_days_beat_naive_forecasts(spark, small_dir):
+    """Fit on all but the last 60 days of each country series and score those days.
+
+    The model must beat both the training mean and the same day a year
+    earlier by a wide margin, and its 80% bounds must cover most held-out days.
+    """
+    obs = forecasting.country_observations(spark.read.parquet(f"{small_dir}/country_history.parquet")).where(
+        "y IS NOT NULL"
+    )
+    keyed = obs.join(obs.groupBy("series").agg(F.max("ds").alias("last")), "series")
+    train = keyed.where(F.col("ds") <= F.date_sub("last", 60)).select("series", "ds", "y")
+    held = keyed.where(F.col("ds") > F.date_sub("last", 60)).select("series", "ds", "y")
+    long_enough = train.groupBy("series").count().where("count >= 365").select("series")
+    train, held = train.join(long_enough, "series"), held.join(long_enough, "series")
+    pred = predict(fit_models(train, yearly=True, weekly=False), held.select("series", "ds").distinct())
+    mean = train.groupBy("series").agg(F.avg("y").alias("mean"))
+    year_ago = train.select("series", F.date_add("ds", 364).alias("ds"), F.col("y").alias("year_ago"))
+    scored = held.join(pred, ["series", "ds"]).join(mean, "series").join(year_ago, ["series", "ds"])
+    rows = scored.groupBy("series").agg(
+        F.avg(F.abs(F.col("y") - F.col("yhat"))).alias("model"),
+        F.avg(F.abs(F.col("y") - F.col("mean"))).alias("mean"),
+        F.avg(F.abs(F.col("y") - F.col("year_ago"))).alias("year_ago"),
+        F.sum(((F.col("y") >= F.col("yhat_lower")) & (F.col("y") <= F.col("yhat_upper"))).cast("int")).alias("inside"),
+        F.count(F.lit(1)).alias("n"),
+    ).collect()
+    assert rows
+    for r in rows:
+        assert r.model < 0.5 * min(r.mean, r.year_ago)
+    coverage = sum(r.inside for r in rows) / sum(r.n for r in rows)
+    assert 0.6 <= coverage <= 0.98
