@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 import pytest
@@ -67,18 +68,29 @@ def _rows(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data_dir(request):
+    """The mid-size tables, and the small copy with NULLs, repeated rows and repeated keys."""
+    from conftest import data_root
+
+    folder = os.path.join(data_root(), request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{request.param} tables are not present")
+    return folder
+
+
 @pytest.fixture(scope="module")
-def duck(mid_dir):
+def duck(data_dir):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{mid_dir}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, mid_dir, duck, name, query, sql):
+def test_query_matches_reference_sql(spark, data_dir, duck, name, query, sql):
     expected = _rows(duck.execute(sql).fetchall())
-    got = _rows(tuple(r) for r in query(spark, mid_dir).collect())
+    got = _rows(tuple(r) for r in query(spark, data_dir).collect())
     assert len(got) == len(expected)
     assert got == expected
 
@@ -103,9 +115,9 @@ def test_query_matches_reference_sql(spark, mid_dir, duck, name, query, sql):
     ],
     ids=["location_dimension", "source_dimension"],
 )
-def test_dimension_members_match_reference_sql(spark, mid_dir, duck, query, id_col, keys, sql):
+def test_dimension_members_match_reference_sql(spark, data_dir, duck, query, id_col, keys, sql):
     """Surrogate ids are free, so members and counts are compared and ids checked for uniqueness."""
-    rows = query(spark, mid_dir).collect()
+    rows = query(spark, data_dir).collect()
     assert len({r[id_col] for r in rows}) == len(rows)
     got = _rows(tuple(r[k] for k in keys) + (r["n_events"],) for r in rows)
     assert got == _rows(duck.execute(sql).fetchall())
@@ -128,9 +140,9 @@ def test_dimension_members_match_reference_sql(spark, mid_dir, duck, query, id_c
     ],
     ids=["etl_visitation", "origin_dimension"],
 )
-def test_keyed_outputs_match_reference_sql(spark, mid_dir, duck, query, ids, sql):
+def test_keyed_outputs_match_reference_sql(spark, data_dir, duck, query, ids, sql):
     """Natural columns must equal the SQL result; each surrogate id must name exactly one member."""
-    df = query(spark, mid_dir)
+    df = query(spark, data_dir)
     natural = [c for c in df.columns if c not in ids]
     rows = df.collect()
     assert _rows(tuple(r[c] for c in natural) for r in rows) == _rows(duck.execute(sql).fetchall())
