@@ -274,9 +274,9 @@ def warehouse_events(wh: Warehouse) -> DataFrame:
 
     The staging table holds every accepted event already typed, so reports
     built on flagged events (``daily_by_region``, ``sum_facts``,
-    ``region_year_over_year``) run on plain columns
-    with no JSON parsing: the path dashboards take once a load has run.
-    Rejected rows are absent, which changes no report (they never count).
+    ``region_year_over_year``) run on plain columns with no JSON parsing:
+    the path dashboards take once a load has run.  Rejected rows are absent,
+    which changes no report (they never count).
     """
     staged = wh.read("staging.visitation_events")
     fact = (
