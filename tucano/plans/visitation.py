@@ -323,11 +323,33 @@ def calendar_rows(dates: DataFrame, date_col: str = "event_date") -> DataFrame:
 
 
 # -- incremental load -----------------------------------------------------------
-def unprocessed(raw: DataFrame, wh: Warehouse) -> DataFrame:
-    """Raw rows whose id is neither staged nor rejected (NULL ids hide nothing)."""
+def unprocessed_ids(raw: DataFrame, wh: Warehouse) -> DataFrame:
+    """Ids of raw rows that are neither staged nor rejected (NULL ids hide nothing).
+
+    Only the id column takes part: the scan reads that one column and the
+    anti-joins shuffle eight bytes per row, never the payloads.
+    """
     staged = wh.read("staging.visitation_events").select(F.col("raw_id").alias("id"))
     rejected = wh.read("staging.visitation_rejects").select(F.col("raw_id").alias("id"))
-    return raw.join(staged, "id", "left_anti").join(rejected, "id", "left_anti")
+    return raw.select("id").join(staged, "id", "left_anti").join(rejected, "id", "left_anti")
+
+
+def unprocessed(raw: DataFrame, wh: Warehouse) -> tuple[DataFrame, str | None]:
+    """Raw rows whose id is neither staged nor rejected, and the work table of their ids.
+
+    The new ids are written once and joined back with a left semi-join.  In
+    an incremental run they are a small delta, broadcast after their size is
+    measured, so the raw log is filtered where it lies instead of being
+    shuffled with its payloads; a large delta falls back to a shuffle join.
+    Into a warehouse with no staging or reject table yet every row is new,
+    so ``raw`` is returned as it is and no work table is made (None).  The
+    caller drops the work table when it is done.
+    """
+    handled = ("staging.visitation_events", "staging.visitation_rejects")
+    if not any(wh.exists(wh.path(name)) for name in handled):
+        return raw, None
+    ids, path = wh.materialize(unprocessed_ids(raw, wh), "visitation-new-ids")
+    return raw.join(bounded_broadcast(ids), "id", "left_semi"), path
 
 
 def _insert(wh: Warehouse, table: str, rows: DataFrame) -> int:
@@ -341,7 +363,7 @@ def load_visitation(wh: Warehouse, raw: DataFrame, run_ts: _dt.datetime) -> dict
     back), then facts for staged events that have none yet.  Each step only
     adds what is missing, so a load interrupted at any point can be re-run.
     """
-    todo = unprocessed(raw.select("id", "source", "payload"), wh)
+    todo, ids_path = unprocessed(raw.select("id", "source", "payload"), wh)
     typed = normalize_events(todo)
     stamp = F.lit(run_ts)
     # Type once, write twice: the typed batch is written as a work table.
@@ -387,6 +409,8 @@ def load_visitation(wh: Warehouse, raw: DataFrame, run_ts: _dt.datetime) -> dict
         ),
     )
     wh.drop_work(batch_path)
+    if ids_path is not None:
+        wh.drop_work(ids_path)
     return added
 
 
@@ -494,7 +518,7 @@ def visitation_unprocessed(
     wh = Warehouse(spark, new_run_folder(spark, "unprocessed"))
     raw = _raw(spark, tables_dir)
     load_visitation(wh, raw.where(F.col("extracted_at") < F.lit(cutoff)), run_timestamp())
-    return unprocessed(raw, wh).select("id", "extracted_at", "payload")
+    return raw.join(unprocessed_ids(raw, wh), "id", "left_semi").select("id", "extracted_at", "payload")
 
 
 # Natural-key projections used to compare two warehouses, ignoring surrogate ids.
