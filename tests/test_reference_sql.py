@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from tucano.plans import arrivals, arrivals_star, catalog, feeds, forecasting, kpis, series, staging, visitation
+from tucano.streaming import jobs
 
 CASES = [
     ("staging_distinct", arrivals_star.staging_distinct, arrivals_star.STAGING_DISTINCT_SQL),
@@ -49,6 +50,9 @@ CASES = [
     ("kpi_timeseries_json", kpis.kpi_timeseries_json, kpis.KPI_TIMESERIES_JSON_SQL),
     ("series_payload_validate", series.series_payload_validate, series.SERIES_PAYLOAD_VALIDATE_SQL),
     ("series_flatten", series.series_flatten, series.SERIES_FLATTEN_SQL),
+    ("series_locality_latest", series.series_locality_latest, series.SERIES_LOCALITY_LATEST_SQL),
+    ("visitation_landing_delay", visitation.visitation_landing_delay, visitation.VISITATION_LANDING_DELAY_SQL),
+    ("stream_landing_volume", jobs.stream_landing_volume, jobs.STREAM_LANDING_VOLUME_SQL),
 ]
 
 TABLES = ["visit_raw", "raw_log", "feed_responses", "arrival_lines", "staged_arrivals", "country_history", "tourism_daily"]

@@ -146,6 +146,20 @@ FROM monthly m LEFT JOIN monthly p
   ON p.month = CAST(m.month - INTERVAL 12 MONTH AS DATE) AND p.region IS NOT DISTINCT FROM m.region
 """
 
+# DuckDB statement stating what visitation_landing_delay returns for lag 30 (the
+# percentiles are the values of rank ceil(q * n)).
+VISITATION_LANDING_DELAY_SQL = VISITATION_TYPED_SQL + """
+, d AS (
+  SELECT e.source, CAST(CAST(r.extracted_at AS DATE) - e.event_date AS INTEGER) AS delay
+  FROM events e JOIN visit_raw r ON r.id = e.raw_id
+  WHERE e.event_date IS NOT NULL AND (e.reject IS NULL OR e.reject = 'visitors'))
+SELECT source, count(*) AS events, count_if(delay > 30) AS late, count_if(delay > 30) / count(*) AS late_share,
+       list_sort(list(delay))[CAST(ceil(0.5 * count(*)) AS BIGINT)] AS p50_delay_days,
+       list_sort(list(delay))[CAST(ceil(0.9 * count(*)) AS BIGINT)] AS p90_delay_days,
+       max(delay) AS max_delay_days, count_if(delay < 0) AS landed_early
+FROM d GROUP BY source
+"""
+
 PAYLOAD_FIELDS = ["date", "country", "region", "city", "visitors"]
 LOCATION = ["country", "region", "city"]
 EVENT_COLUMNS = ["raw_id", "event_date", "country", "region", "city", "visitors", "source", "reject"]
@@ -753,37 +767,48 @@ def visitation_region_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return region_year_over_year(flagged_events(_raw(spark, tables_dir)))
 
 
-def landing_delay_profile(raw: DataFrame, lag_days: int = 30, accuracy: int = 10000) -> DataFrame:
+def landing_delay_profile(raw: DataFrame, lag_days: int = 30) -> DataFrame:
     """Per landed source: how long events take to land, to size stream watermarks.
 
     Events with a real date count (a bad visitors value does not hide when
     the event happened).  delay = landing date minus event date, in days.
-    Reports events, late events (delay above ``lag_days``), their share,
-    approximate median and 90th percentile delay (rank error 1/accuracy),
-    the largest delay and events landed before their own date.  One
-    aggregation with partial combining; percentiles are mergeable sketches.
+    Reports events, late events (delay above ``lag_days``), their share, the
+    exact median and 90th percentile delay (the values of rank ceil(q * n)),
+    the largest delay and events landed before their own date.
+
+    Delays are whole days in a bounded range, so events are first counted per
+    (source, delay), a partial aggregate however many events there are; the
+    percentiles are then read from running totals over that histogram, whose
+    size per source is the number of distinct delays, not of events.
     """
     events = normalize_events(raw, carry=["extracted_at"])
     dated = F.col("event_date").isNotNull() & (F.col("reject").isNull() | (F.col("reject") == F.lit("visitors")))
     delay = F.datediff(F.to_date("extracted_at"), F.col("event_date"))
-    typed = events.where(dated).select("source", delay.alias("delay_days"))
-    q = F.percentile_approx("delay_days", [0.5, 0.9], accuracy)
+    histogram = events.where(dated).groupBy("source", delay.alias("delay_days")).agg(F.count(F.lit(1)).alias("n"))
+    by_source = Window.partitionBy("source")
+    running = F.sum("n").over(by_source.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = histogram.select("source", "delay_days", "n", running.alias("_upto"), F.sum("n").over(by_source).alias("_all"))
+
+    def percentile(q: float) -> Column:
+        return F.min(F.when(F.col("_upto") >= F.ceil(F.lit(q) * F.col("_all")), F.col("delay_days")))
+
     return (
-        typed.groupBy("source")
+        ranked.groupBy("source")
         .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count_if(F.col("delay_days") > F.lit(lag_days)).alias("late"),
-            q.alias("_q"),
+            F.sum("n").cast("bigint").alias("events"),
+            F.coalesce(F.sum(F.when(F.col("delay_days") > F.lit(lag_days), F.col("n"))), F.lit(0)).cast("bigint").alias("late"),
+            percentile(0.5).alias("p50_delay_days"),
+            percentile(0.9).alias("p90_delay_days"),
             F.max("delay_days").alias("max_delay_days"),
-            F.count_if(F.col("delay_days") < 0).alias("landed_early"),
+            F.coalesce(F.sum(F.when(F.col("delay_days") < 0, F.col("n"))), F.lit(0)).cast("bigint").alias("landed_early"),
         )
         .select(
             "source",
             "events",
             "late",
             (F.col("late") / F.col("events")).alias("late_share"),
-            F.col("_q")[0].alias("p50_delay_days"),
-            F.col("_q")[1].alias("p90_delay_days"),
+            "p50_delay_days",
+            "p90_delay_days",
             "max_delay_days",
             "landed_early",
         )
@@ -791,5 +816,5 @@ def landing_delay_profile(raw: DataFrame, lag_days: int = 30, accuracy: int = 10
 
 
 def visitation_landing_delay(spark: SparkSession, tables_dir: str, lag_days: int = 30) -> DataFrame:
-    """How late visitation events land, per source: counts, late share and delay percentiles."""
+    """How late visitation events land, per source: counts, late share and exact delay percentiles."""
     return landing_delay_profile(read_table(spark, tables_dir, "visit_raw", spread=True), lag_days)
