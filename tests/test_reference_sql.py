@@ -53,6 +53,11 @@ CASES = [
     ("series_locality_latest", series.series_locality_latest, series.SERIES_LOCALITY_LATEST_SQL),
     ("visitation_landing_delay", visitation.visitation_landing_delay, visitation.VISITATION_LANDING_DELAY_SQL),
     ("stream_landing_volume", jobs.stream_landing_volume, jobs.STREAM_LANDING_VOLUME_SQL),
+    ("stream_daily_visitors", jobs.stream_daily_visitors, jobs.STREAM_DAILY_VISITORS_SQL),
+    ("stream_arrival_lines", jobs.stream_arrival_lines, jobs.STREAM_ARRIVAL_LINES_SQL),
+    ("stream_late_visits", jobs.stream_late_visits, jobs.STREAM_LATE_VISITS_SQL),
+    ("stream_feed_landing", jobs.stream_feed_landing, jobs.STREAM_FEED_LANDING_SQL),
+    ("staging_union_feeds", staging.staging_union_feeds, staging.STAGING_UNION_FEEDS_SQL),
 ]
 
 TABLES = ["visit_raw", "raw_log", "feed_responses", "arrival_lines", "staged_arrivals", "country_history", "tourism_daily"]

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tucano.functions.text import strip_blanks
 from tucano.operators.quality import orphan_counts, rule_counts
-from tucano.plans.arrivals import type_arrivals
-from tucano.plans.catalog import placeholders, usable_resources
-from tucano.plans.series import entries, latest_snapshot, validate
+from tucano.plans.arrivals import PARSE_ARRIVAL_LINES_SQL, type_arrivals
+from tucano.plans.catalog import CATALOG_USABLE_RESOURCES_SQL, placeholders, usable_resources
+from tucano.plans.series import LATEST_SERIES_SNAPSHOT_SQL, SERIES_FLATTEN_SQL, entries, latest_snapshot, validate
 from tucano.plans.warehouse import Warehouse
 from tucano.session import new_run_folder, run_timestamp
 from tucano.sources.tables import read_table
@@ -36,6 +36,23 @@ SELECT lower(trim(origin, ' ')) AS normal, list_sort(list(DISTINCT origin)) AS s
 FROM staged_arrivals GROUP BY 1 HAVING count(DISTINCT origin) > 1
 """
 
+# DuckDB statement stating what staging_union_feeds returns: accepted arrival rows,
+# accepted entries of the newest series snapshot (none when it is malformed) and
+# one catalog placeholder per usable resource, dated 2025-06-30.
+STAGING_UNION_FEEDS_SQL = (
+    "SELECT 'EMBRATUR' AS feed, reference_date, visitors, origin FROM ("
+    + PARSE_ARRIVAL_LINES_SQL
+    + ") WHERE reason IS NULL UNION ALL "
+    + "SELECT 'IBGE', reference_date, visitors, 'Brasil' FROM ("
+    + SERIES_FLATTEN_SQL
+    + ") WHERE reject IS NULL AND raw_id = (SELECT id FROM ("
+    + LATEST_SERIES_SNAPSHOT_SQL
+    + ")) UNION ALL "
+    + "SELECT 'DADOS_GOV', DATE '2025-06-30', CAST(NULL AS INTEGER), substring(organization, 1, 50) FROM ("
+    + CATALOG_USABLE_RESOURCES_SQL
+    + ")"
+)
+
 CATALOG_RUN_DATE = _dt.date(2025, 6, 30)
 STAGING = ["reference_date", "visitors", "origin"]
 
