@@ -58,6 +58,7 @@ CASES = [
     ("stream_late_visits", jobs.stream_late_visits, jobs.STREAM_LATE_VISITS_SQL),
     ("stream_feed_landing", jobs.stream_feed_landing, jobs.STREAM_FEED_LANDING_SQL),
     ("staging_union_feeds", staging.staging_union_feeds, staging.STAGING_UNION_FEEDS_SQL),
+    ("monthly_daily_consistency", kpis.monthly_daily_consistency, kpis.MONTHLY_DAILY_CONSISTENCY_SQL),
 ]
 
 TABLES = ["visit_raw", "raw_log", "feed_responses", "arrival_lines", "staged_arrivals", "country_history", "tourism_daily"]

@@ -66,6 +66,24 @@ KPI_TIMESERIES_JSON_SQL = (
 )
 
 
+# DuckDB statement stating what monthly_daily_consistency returns.
+MONTHLY_DAILY_CONSISTENCY_SQL = """
+WITH facts AS (SELECT DISTINCT reference_date, visitors, origin FROM staged_arrivals),
+monthly AS (
+  SELECT CAST(year(reference_date) AS INT) AS year, CAST(month(reference_date) AS INT) AS month,
+         CAST(sum(coalesce(visitors, 0)) AS BIGINT) AS monthly
+  FROM facts GROUP BY 1, 2),
+anchor AS (SELECT CAST(max(reference_date) - INTERVAL 60 MONTH AS DATE) AS start_date FROM staged_arrivals),
+daily AS (
+  SELECT CAST(year(reference_date) AS INT) AS year, CAST(month(reference_date) AS INT) AS month,
+         CAST(sum(coalesce(visitors, 0)) AS BIGINT) AS daily
+  FROM facts, anchor WHERE reference_date >= anchor.start_date GROUP BY 1, 2)
+SELECT year, month, monthly.monthly, daily.daily, monthly.monthly IS NOT DISTINCT FROM daily.daily AS equal
+FROM daily LEFT JOIN monthly USING (year, month)
+ORDER BY year, month
+"""
+
+
 def window_start(dates: DataFrame, months: int, date_col: str = "date_value"):
     """Scalar-subquery Column: latest date minus ``months`` months (clamped)."""
     return dates.agg(minus_months(F.max(date_col), months).alias("start_date")).scalar()
