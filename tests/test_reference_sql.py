@@ -59,6 +59,8 @@ CASES = [
     ("stream_feed_landing", jobs.stream_feed_landing, jobs.STREAM_FEED_LANDING_SQL),
     ("staging_union_feeds", staging.staging_union_feeds, staging.STAGING_UNION_FEEDS_SQL),
     ("monthly_daily_consistency", kpis.monthly_daily_consistency, kpis.MONTHLY_DAILY_CONSISTENCY_SQL),
+    ("csv_raw_sample", arrivals.csv_raw_sample, arrivals.CSV_RAW_SAMPLE_SQL),
+    ("catalog_datasets_raw", catalog.catalog_datasets_raw, catalog.CATALOG_DATASETS_RAW_SQL),
 ]
 
 TABLES = ["visit_raw", "raw_log", "feed_responses", "arrival_lines", "staged_arrivals", "country_history", "tourism_daily"]
