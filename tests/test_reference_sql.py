@@ -61,6 +61,10 @@ CASES = [
     ("monthly_daily_consistency", kpis.monthly_daily_consistency, kpis.MONTHLY_DAILY_CONSISTENCY_SQL),
     ("csv_raw_sample", arrivals.csv_raw_sample, arrivals.CSV_RAW_SAMPLE_SQL),
     ("catalog_datasets_raw", catalog.catalog_datasets_raw, catalog.CATALOG_DATASETS_RAW_SQL),
+    ("etl_series_staging", series.etl_series_staging, series.ETL_SERIES_STAGING_SQL),
+    ("etl_staging_to_star", arrivals_star.etl_staging_to_star, arrivals_star.ETL_STAGING_TO_STAR_SQL),
+    ("visitation_unprocessed", visitation.visitation_unprocessed, visitation.VISITATION_UNPROCESSED_SQL),
+    ("visitation_resume_after_stop", visitation.visitation_resume_after_stop, visitation.VISITATION_RESUME_AFTER_STOP_SQL),
 ]
 
 TABLES = ["visit_raw", "raw_log", "feed_responses", "arrival_lines", "staged_arrivals", "country_history", "tourism_daily"]

@@ -42,6 +42,13 @@ SELECT CAST(year(reference_date) AS INT) AS year, CAST(month(reference_date) AS
 FROM facts GROUP BY 1, 2
 """
 
+# DuckDB statement stating what etl_staging_to_star returns for origin 'Brasil'.
+ETL_STAGING_TO_STAR_SQL = """
+SELECT DISTINCT reference_date, origin, visitors,
+       CAST(year(reference_date) * 10000 + month(reference_date) * 100 + day(reference_date) AS INTEGER) AS date_id
+FROM staged_arrivals WHERE origin = 'Brasil'
+"""
+
 TRIPLE = ["reference_date", "visitors", "origin"]
 
 

@@ -160,6 +160,25 @@ SELECT source, count(*) AS events, count_if(delay > 30) AS late, count_if(delay
 FROM d GROUP BY source
 """
 
+# DuckDB statement stating what visitation_unprocessed returns for the default
+# cut: a first load handles every row landed before it, so the rest remain.
+VISITATION_UNPROCESSED_SQL = """
+SELECT id, extracted_at, payload FROM visit_raw WHERE extracted_at >= TIMESTAMP '2023-01-01 00:00:00'
+"""
+
+# DuckDB statement stating what visitation_resume_after_stop returns: both
+# procedures end with the rows a single load defines.
+VISITATION_RESUME_AFTER_STOP_SQL = VISITATION_TYPED_SQL + """
+, counts AS (
+  SELECT 'staging' AS target, count_if(reject IS NULL) AS n FROM events
+  UNION ALL SELECT 'rejects', count_if(reject IS NOT NULL) FROM events
+  UNION ALL SELECT 'dim_calendar', count(DISTINCT event_date) FROM events WHERE reject IS NULL
+  UNION ALL SELECT 'dim_location', count(*) FROM (SELECT DISTINCT country, region, city FROM events WHERE reject IS NULL)
+  UNION ALL SELECT 'dim_source', count(DISTINCT source) FROM events WHERE reject IS NULL
+  UNION ALL SELECT 'fact', count(*) FROM facts)
+SELECT target, n AS rows_two_step, n AS rows_one_step, true AS same FROM counts
+"""
+
 PAYLOAD_FIELDS = ["date", "country", "region", "city", "visitors"]
 LOCATION = ["country", "region", "city"]
 EVENT_COLUMNS = ["raw_id", "event_date", "country", "region", "city", "visitors", "source", "reject"]
