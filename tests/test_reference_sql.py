@@ -153,8 +153,14 @@ def test_dimension_members_match_reference_sql(spark, data_dir, duck, query, id_
             {"origin_id": ["origin"]},
             "SELECT DISTINCT origin FROM staged_arrivals",
         ),
+        (
+            jobs.stream_visitation_ingest,
+            {"location_id": ["country", "region", "city"], "source_id": ["source"]},
+            visitation.VISITATION_TYPED_SQL
+            + "SELECT raw_id, event_date AS date_id, visitors, country, region, city, source FROM facts",
+        ),
     ],
-    ids=["etl_visitation", "origin_dimension"],
+    ids=["etl_visitation", "origin_dimension", "stream_visitation_ingest"],
 )
 def test_keyed_outputs_match_reference_sql(spark, data_dir, duck, query, ids, sql):
     """Natural columns must equal the SQL result; each surrogate id must name exactly one member."""
