@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tucano.functions.json import is_json_value, json_kind
 from tucano.functions.text import source_feed, url_host
+from tucano.plans.warehouse import Warehouse
 from tucano.session import new_run_folder
 from tucano.sources.lake import land_documents
 from tucano.sources.responses import distinct_rows, latest_per_url, with_kind
@@ -95,14 +96,23 @@ def etl_lake_landing(spark: SparkSession, tables_dir: str, lake_root: str | None
 
     Candidates are status-200 responses whose body is one complete JSON value
     (empty arrays and null included).  Bodies that are not JSON are counted in
-    a side report written beside the documents.
+    a side report written beside the documents.  ``_manifest`` beside the
+    documents lists each written URL with its fetch time and body.
     """
     root = lake_root or new_run_folder(spark, "lake")
-    responses = with_kind(distinct_rows(read_table(spark, tables_dir, "feed_responses"))).where(
+    checked = with_kind(distinct_rows(read_table(spark, tables_dir, "feed_responses"))).where(
         F.col("status") == 200
     )
-    responses.where(~is_json_value(F.col("kind"))).groupBy(url_host(F.col("url")).alias("host")).agg(
+    # The JSON check and de-duplication run once: the checked responses and
+    # then the latest body per URL are written and read back, so the report,
+    # the documents and the returned rows all read stored results.
+    checked.select("url", "fetched_at", "body", "kind").write.mode("overwrite").parquet(f"{root}/_work/checked")
+    checked = spark.read.parquet(f"{root}/_work/checked")
+    checked.where(~is_json_value(F.col("kind"))).groupBy(url_host(F.col("url")).alias("host")).agg(
         F.count(F.lit(1)).alias("non_json_bodies")
     ).write.mode("overwrite").parquet(f"{root}/_reports/non_json_bodies")
-    latest = latest_per_url(responses.where(is_json_value(F.col("kind"))), ["body"])
-    return land_documents(spark, latest, f"{root}/documents")
+    latest_per_url(checked.where(is_json_value(F.col("kind"))), ["body"]).write.mode("overwrite").parquet(
+        f"{root}/_manifest"
+    )
+    Warehouse(spark, root).drop_work(f"{root}/_work/checked")
+    return land_documents(spark, spark.read.parquet(f"{root}/_manifest"), f"{root}/documents")
