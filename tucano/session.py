@@ -1,48 +1,50 @@
 """Session-level helpers: where a job may write, and the run clock.
 
-Jobs that write (warehouse loads, lake copies, streaming checkpoints) need a
-folder every executor can reach.  On a cluster that folder is the one named by
-``spark.checkpoint.dir``; we only create a local one when the session has none,
-which is the case in unit tests and single-machine runs.
+Jobs that write (warehouse loads, lake copies, stored intermediate tables,
+streaming checkpoints) need a folder every executor can reach: the one named by
+``spark.checkpoint.dir``.  A session on one machine that names none gets a
+temporary folder; a cluster session without the setting stops with an error,
+because its executors could not see each other's files.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only if unset."""
+    """The shared folder for what jobs write."""
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="tucano-checkpoints-")
-        try:
-            spark.sparkContext.setCheckpointDir(root)
-        except Exception:
-            pass
         spark.conf.set(_CHECKPOINT_KEY, root)
     return root.rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one job run."""
+    """The path of a fresh, unique folder for one job run; Spark's writers create it."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    path = f"{checkpoint_root(spark)}/tucano/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
-    if "://" not in path or path.startswith("file://"):
-        os.makedirs(path.replace("file://", ""), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/tucano/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate table once and read it back, so later steps restart from files.
+
+    A lost executor then costs the tasks it was running, not the whole lineage.
+    """
+    spark = df.sparkSession
+    path = f"{new_run_folder(spark, label)}/table"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def run_timestamp() -> _dt.datetime:
