@@ -1,0 +1,3 @@
+"""Operators that prepare a text corpus for training language models."""
+
+from tucano.llm import jaccard_join, toxicity
