@@ -76,26 +76,36 @@ def fit(texts: list[str], toxic: np.ndarray, share: float, penalty: float = COUN
     toxic = np.asarray(toxic, float)
     if not len(toxic) or toxic.min() == toxic.max():
         return {"": float(np.log((share + 1e-3) / (1 - share + 1e-3)))}
-    found = [words_of(t) for t in texts]
-    values = [densities(Counter(f for w in words for f in features_of(w)), len(words)) for words in found]
-    sums = (Counter(), Counter())
-    for row, label in zip(values, toxic, strict=True):
-        sums[int(label)].update(row.keys())
+
+    def values(words: set[str], wanted=None, swap=None) -> dict[str, float]:
+        found = Counter(f for w in words for f in features_of(swap.get(w, w) if swap else w) if wanted is None or f in wanted)
+        return densities(found, len(words))
+
+    # Only features seen in several toxic texts are counted in the others.
     n0, n1 = (toxic == 0).sum(), (toxic == 1).sum()
-    strength = {f: n * np.log((n / n1) / ((sums[0][f] + 0.5) / n0)) for f, n in sums[1].items() if n >= 3}
+    among_toxic: Counter[str] = Counter()
+    for text in (t for t, label in zip(texts, toxic, strict=True) if label):
+        among_toxic.update(values(words_of(text)).keys())
+    among_toxic = Counter({f: n for f, n in among_toxic.items() if n >= 3})
+    among_others: Counter[str] = Counter()
+    plain = {f.removesuffix("2") for f in among_toxic}
+    for text in (t for t, label in zip(texts, toxic, strict=True) if not label):
+        among_others.update(values(words_of(text), plain).keys())
+    strength = {f: n * np.log((n / n1) / ((among_others[f] + 0.5) / n0)) for f, n in among_toxic.items()}
     chosen = sorted((f for f, s in strength.items() if s > 3), key=lambda f: (-strength[f], f))[:FIT_FEATURES]
-    terms = {f for words in found for w in words & _SWAP.keys() for f in (*features_of(w), *features_of(_SWAP[w]))}
+
+    naming = [(i, words) for i, text in enumerate(texts) if (words := words_of(text)) & _SWAP.keys()]
+    terms = {f for _, words in naming for w in words & _SWAP.keys() for f in (*features_of(w), *features_of(_SWAP[w]))}
     index = {f: i for i, f in enumerate(dict.fromkeys([*chosen, *sorted(terms)]))}
+    plain = {f.removesuffix("2") for f in index}
 
     def matrix(rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         cells = [(i, index[f], x) for i, row in enumerate(rows) for f, x in row.items() if f in index]
         row, col, value = np.array(cells, float).reshape(-1, 3).T
         return row.astype(int), col.astype(int), value
 
-    row, col, value = matrix(values)
-    naming = [i for i, words in enumerate(found) if words & _SWAP.keys()]
-    swapped = (densities(Counter(f for w in found[i] for f in features_of(_SWAP.get(w, w))), len(found[i])) for i in naming)
-    pairs = [(*matrix(values[i] for i in naming), 1), (*matrix(swapped), -1)]
+    row, col, value = matrix(values(words_of(t), plain) for t in texts)
+    pairs = [(*matrix(values(words, plain, swap) for _, words in naming), sign) for swap, sign in ((None, 1), (_SWAP, -1))]
     weights, bias = np.zeros(len(index)), 0.0
     moment, scale = np.zeros(len(index) + 1), np.zeros(len(index) + 1)
     balance = np.where(toxic == 1, 0.5 / n1, 0.5 / n0)
