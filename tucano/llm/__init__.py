@@ -1,3 +1,3 @@
 """Operators that prepare a text corpus for training language models."""
 
-from tucano.llm import balanced_shards, jaccard_join, toxicity
+from tucano.llm import balanced_shards, decontamination, jaccard_join, soft_mixing, toxicity

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tucano.llm.byte_text import Slices, codes, mix, word_hashes
@@ -33,7 +33,12 @@ SIMILARITY_PERCENT = 80
 #: Rounds in which each index list is compared with one hub before the rest is compared in full.
 HUB_ROUNDS = 2
 
-_SETS = "doc_id long, n_shingles long, node long, shingles binary, prefix array<long>"
+_SETS = "doc_id long, row_key long, n_shingles long, node long, shingles binary, prefix array<long>"
+
+
+def row_key() -> Column:
+    """A hash that tells rows apart by id and text; repeated rows share it."""
+    return F.xxhash64("doc_id", "text")
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -49,7 +54,7 @@ def _needed(size: int, percent: int) -> int:
 
 def similar_sets(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Size of each document's shingle set; for sets that may link also its hash, shingles and rare end."""
-    blocks, bits = in_blocks(docs)
+    blocks, bits = in_blocks(docs.select("doc_id", "text", row_key().alias("row_key")), "row_key")
 
     def counted(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         sets = [np.unique(leading(shingle_set(x, words), bits)) for x in texts(rows)]
@@ -59,15 +64,15 @@ def similar_sets(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIM
         sets = [shingle_set(x, words) for x in texts(rows)]
         keys, found = np.unique(leading(np.concatenate(sets), bits)) if sets else np.zeros(0, np.uint64), in_order(totals)
         out = []
-        for doc_id, own in zip(rows["doc_id"], sets, strict=True):
+        for doc_id, row, own in zip(rows["doc_id"], rows["row_key"], sets, strict=True):
             n = len(own)
             holders = found[np.searchsorted(keys, leading(own, bits))]
-            row = [None if pd.isna(doc_id) else int(doc_id), n, None, None, None]
+            row = [None if pd.isna(doc_id) else int(doc_id), row, n, None, None, None]
             if n and np.count_nonzero(holders > 1) >= _needed(n, percent):
                 order = np.lexsort((own, holders))[: n - _needed(n, percent) + 1]
-                row[2:] = int(mix(own).sum().astype(np.int64)), own.tobytes(), own[order].astype(np.int64)
+                row[3:] = int(mix(own).sum().astype(np.int64)), own.tobytes(), own[order].astype(np.int64)
             out.append(row)
-        return pd.DataFrame(out, columns=["doc_id", "n_shingles", "node", "shingles", "prefix"]).astype({"doc_id": "Int64", "node": "Int64"})
+        return pd.DataFrame(out, columns=["doc_id", "row_key", "n_shingles", "node", "shingles", "prefix"]).astype({"doc_id": "Int64", "node": "Int64"})
 
     totals = key_totals(blocks, bits, counted, np.uint32)
     return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(kept, _SETS)
@@ -138,6 +143,25 @@ def jaccard_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     return linked.union(sets.where("node is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
+def one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """``docs`` with one row of each component of similar texts, the one with the smallest ``doc_id``.
+
+    Rows without words stay.  All columns are kept.
+    """
+    sets = stored(similar_sets(docs, words, percent), "shingle-sets")
+    members = sets.select("doc_id", "row_key", "node").where("node is not null").join(linked_components(sets, percent), "node")
+    members = members.groupBy("component", "row_key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))["row_key"]
+    stays = members.groupBy("component").agg(first.alias("row_key"))
+    # A row that stays and occurs once is left alone; the others leave, and one of each repeated row returns.
+    once = members.where("n = 1").join(stays.select("row_key"), "row_key", "left_semi")
+    leave = stored(members.select("row_key").join(once, "row_key", "left_anti"), "repeated-rows")
+    back = stored(members.where("n > 1").join(stays.select("row_key"), "row_key", "left_semi").select("row_key"), "returning-rows")
+    marked = docs.select(F.struct(*docs.columns).alias("row"), row_key().alias("row_key"))
+    returning = marked.join(back, "row_key", "left_semi").groupBy("row_key").agg(F.first("row").alias("row"))
+    return marked.join(leave, "row_key", "left_anti").select("row.*").union(returning.select("row.*"))
+
+
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return jaccard_components(spark.read.parquet(table_path(tables_dir, "documents")))
