@@ -62,7 +62,7 @@ def similar_sets(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIM
 
     def kept(rows: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
         sets = [shingle_set(x, words) for x in texts(rows)]
-        keys, found = np.unique(leading(np.concatenate(sets), bits)) if sets else np.zeros(0, np.uint64), in_order(totals)
+        keys, found = np.unique(leading(np.concatenate(sets), bits)) if sets else np.zeros(0, np.uint64), in_order(totals)[0]
         out = []
         for doc_id, row, own in zip(rows["doc_id"], rows["row_key"], sets, strict=True):
             n = len(own)

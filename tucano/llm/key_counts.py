@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 #: Text per block.  A block is held by one task at a time.
 BLOCK_BYTES = 16 << 20
 LEAST_BLOCKS = 128
+#: The bit of a total that marks one block among those that hold the key.
+FIRST = np.uint32(1 << 31)
 
 
 def in_blocks(docs: DataFrame, *more: str) -> tuple[DataFrame, int]:
@@ -30,7 +32,7 @@ def in_blocks(docs: DataFrame, *more: str) -> tuple[DataFrame, int]:
 
 
 def key_totals(
-    blocks: DataFrame, bits: int, counted: Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray]], width: type = np.uint64
+    blocks: DataFrame, bits: int, counted: Callable[..., tuple[np.ndarray, np.ndarray]], width: type = np.uint64, known: DataFrame | None = None
 ) -> DataFrame:
     """Totals over all blocks of what ``counted`` finds in each, as ``block, part, totals``.
 
@@ -38,30 +40,36 @@ def key_totals(
     in the order of ``part``, a block's ``totals`` (uint32) line up with its
     keys.  With ``width`` uint32 only the leading ``bits + 32`` bits of a key
     are compared (see :func:`leading`), for uses where a rare merged key is harmless.
+    ``known`` holds earlier totals; ``counted`` then gets the block's as well.
     """
 
-    def send(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = counted(rows)
+    def send(*rows: pd.DataFrame) -> pd.DataFrame:
+        keys, counts = counted(*rows)
         cuts = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
         if width is np.uint32:
             keys = (keys << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
         spans = [s for s in zip(np.r_[0, cuts], np.r_[cuts, len(keys)], range(1 << bits), strict=True) if s[1] > s[0]]
         return pd.DataFrame({
             "part": np.array([p for _, _, p in spans], np.int32),
-            "block": np.int32(rows["block"].iloc[0]),
+            "block": np.int32(rows[0]["block"].iloc[0]) if len(rows[0]) else np.int32(0),
             "keys": [keys[a:b].tobytes() for a, b, _ in spans],
             "counts": [counts[a:b].astype(np.uint32).tobytes() for a, b, _ in spans],
         })
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         sizes = [len(x) // 4 for x in rows["counts"]]
-        _, same = np.unique(np.frombuffer(b"".join(rows["keys"]), width), return_inverse=True)
+        _, first, same = np.unique(np.frombuffer(b"".join(rows["keys"]), width), return_index=True, return_inverse=True)
         sums = np.bincount(same, np.frombuffer(b"".join(rows["counts"]), np.uint32))
-        totals = np.minimum(sums, 0xFFFFFFFF).astype(np.uint32)[same]
+        totals = np.minimum(sums, FIRST - 1).astype(np.uint32)[same]
+        totals[first] |= FIRST
         cuts = np.cumsum(sizes)[:-1]
         return pd.DataFrame({"block": rows["block"], "part": rows["part"], "totals": [x.tobytes() for x in np.split(totals, cuts)]})
 
-    sent = blocks.groupBy("block").applyInPandas(send, "part int, block int, keys binary, counts binary")
+    kind, grouped = "part int, block int, keys binary, counts binary", blocks.groupBy("block")
+    if known is None:
+        sent = grouped.applyInPandas(lambda rows: send(rows), kind)
+    else:
+        sent = grouped.cogroup(known.groupBy("block")).applyInPandas(lambda rows, more: send(rows, more), kind)
     return sent.groupBy("part").applyInPandas(add, "block int, part int, totals binary")
 
 
@@ -70,9 +78,10 @@ def leading(keys: np.ndarray, bits: int) -> np.ndarray:
     return keys >> np.uint64(32 - bits) << np.uint64(32 - bits)
 
 
-def in_order(totals: pd.DataFrame) -> np.ndarray:
-    """A block's totals, aligned with its sorted keys."""
-    return np.frombuffer(b"".join(totals.sort_values("part")["totals"]), np.uint32)
+def in_order(totals: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """A block's totals, aligned with its sorted keys, and whether the block is the first of a key's holders."""
+    both = np.frombuffer(b"".join(totals.sort_values("part")["totals"]), np.uint32)
+    return both & (FIRST - 1), both >= FIRST
 
 
 def texts(rows: pd.DataFrame) -> Iterator[str | None]:
