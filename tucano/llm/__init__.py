@@ -1,3 +1,14 @@
 """Operators that prepare a text corpus for training language models."""
 
-from tucano.llm import balanced_shards, decontamination, jaccard_join, soft_mixing, toxicity
+from tucano.llm import (
+    balanced_shards,
+    context_tree,
+    decontamination,
+    jaccard_join,
+    line_winnowing,
+    pseudonyms,
+    repeated_windows,
+    robust_outliers,
+    soft_mixing,
+    toxicity,
+)
