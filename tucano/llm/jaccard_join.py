@@ -33,7 +33,7 @@ SIMILARITY_PERCENT = 80
 #: Rounds in which each index list is compared with one hub before the rest is compared in full.
 HUB_ROUNDS = 2
 
-_SETS = "doc_id long, row_key long, n_shingles long, node long, shingles binary, prefix array<long>"
+_SETS = "doc_id long, row_key long, n_shingles long, node long, shingles binary, prefix array<long>, spread double"
 
 
 def row_key() -> Column:
@@ -67,12 +67,12 @@ def similar_sets(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIM
         for doc_id, row, own in zip(rows["doc_id"], rows["row_key"], sets, strict=True):
             n = len(own)
             holders = found[np.searchsorted(keys, leading(own, bits))]
-            row = [None if pd.isna(doc_id) else int(doc_id), row, n, None, None, None]
+            row = [None if pd.isna(doc_id) else int(doc_id), row, n, None, None, None, None]
             if n and np.count_nonzero(holders > 1) >= _needed(n, percent):
                 order = np.lexsort((own, holders))[: n - _needed(n, percent) + 1]
-                row[3:] = int(mix(own).sum().astype(np.int64)), own.tobytes(), own[order].astype(np.int64)
+                row[3:] = int(mix(own).sum().astype(np.int64)), own.tobytes(), own[order].astype(np.int64), np.log(holders).mean()
             out.append(row)
-        return pd.DataFrame(out, columns=["doc_id", "row_key", "n_shingles", "node", "shingles", "prefix"]).astype({"doc_id": "Int64", "node": "Int64"})
+        return pd.DataFrame(out, columns=["doc_id", "row_key", "n_shingles", "node", "shingles", "prefix", "spread"]).astype({"doc_id": "Int64", "node": "Int64"})
 
     totals = key_totals(blocks, bits, counted, np.uint32)
     return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(kept, _SETS)
@@ -102,19 +102,21 @@ def _room(a: str, b: str, percent: int):
 
 def linked_components(sets: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``node, component`` of distinct sets: connected components of the similarity links."""
-    unique = stored(sets.where("node is not null").groupBy("node").agg(F.first("shingles").alias("shingles"), F.first("prefix").alias("prefix")), "distinct-sets")
-    entries = unique.select("node", (F.octet_length("shingles") / 8).cast("int").alias("size"), F.posexplode("prefix").alias("position", "shingle"))
+    unique = stored(sets.where("node is not null").groupBy("node").agg(F.first("shingles").alias("shingles"), F.first("prefix").alias("prefix"), F.first("spread").alias("spread")), "distinct-sets")
+    entries = unique.select("node", "spread", (F.octet_length("shingles") / 8).cast("int").alias("size"), F.posexplode("prefix").alias("position", "shingle"))
     entries = stored(entries, "index")
     labels = unique.select("node", F.col("node").alias("component"))
     links: DataFrame | None = None
     for turn in range(HUB_ROUNDS + 1):
         entry = F.struct("component", "node", "size", "position")
-        lists = entries.join(labels, "node").select("shingle", entry.alias("x"))
-        hub = F.min(F.struct(F.xxhash64("x.node", F.lit(turn)).alias("rank"), F.col("x").alias("x")))["x"]
+        # The text that others were copied from has the most widely held shingles; later hubs are drawn.
+        rank = F.col("spread") if turn == 0 else F.xxhash64("node", F.lit(turn)).cast("double")
+        lists = entries.join(labels, "node").select("shingle", rank.alias("rank"), entry.alias("x"))
+        hub = F.max(F.struct("rank", "x"))["x"]
         hubs = lists.groupBy("shingle").agg(hub.alias("y"), F.min("x.component").alias("low"), F.max("x.component").alias("high"))
         hubs = hubs.where("low < high").select("shingle", "y")
         if turn == HUB_ROUNDS:
-            hubs = lists.join(hubs.select("shingle"), "shingle", "left_semi").withColumnRenamed("x", "y")
+            hubs = lists.join(hubs.select("shingle"), "shingle", "left_semi").select("shingle", F.col("x").alias("y"))
         pairs = lists.join(hubs, "shingle").where("x.component <> y.component").where(_room("x", "y", percent))
         pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
         found = stored(_similar(pairs, unique, percent), "links")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tucano.sources.tables import table_path
 
 #: Labelled rows per class that the fit reads at most, in order of a hash.
-FIT_ROWS = 4000
+FIT_ROWS = 2500
 #: Words and beginnings with a weight, at most.
 FIT_FEATURES = 20_000
 THRESHOLD = 0.7
