@@ -79,3 +79,22 @@ def test_url_host(spark):
     got = [r[0] for r in _one_col(spark, ["https://Stats.Example.invalid/api?x", "http://a.b", "nourl"]).select(
         url_host(F.col("v"))).collect()]
     assert got == ["stats.example.invalid", "a.b", ""]
+
+
+def test_text_after_a_value_is_not_ignored(spark):
+    from tucano.functions.dates import iso_date, period_month_start
+    from tucano.functions.json import is_object_text
+    from tucano.functions.numbers import strict_int
+    from tucano.functions.text import title_words
+
+    rows = spark.createDataFrame([("12\n", "2021-03-03\n", "202302\n", '{"a":1} x', "ßa"), ("12", "2021-03-03T99:99", "202302", '{"a":1}', "ana")], "n string, d string, p string, j string, t string")
+    found = rows.select(strict_int(rows.n), iso_date(rows.d), period_month_start(rows.p).isNotNull(), is_object_text(rows.j), title_words(rows.t)).collect()
+    assert [tuple(r) for r in found] == [(None, None, False, False, "ßa"), (12, None, True, True, "Ana")]
+
+
+def test_quote_inside_an_unquoted_cell_is_text(spark):
+    from tucano.sources.csv_text import split_fields, split_records
+
+    row = spark.createDataFrame([('a,b\n2023,1,O"Neil,5\n"x,""y",2\n',)], "t string")
+    records = row.select(split_records(row.t).alias("r")).selectExpr("explode(r) AS r")
+    assert [r[0] for r in records.select(split_fields(records.r)).collect()] == [["a", "b"], ["2023", "1", 'O"Neil', "5"], ['x,"y', "2"]]

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 # YYYY-MM-DD, optionally followed by 'T' or a blank and a clock time.
 ISO_DATE_TEXT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
+    r"([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"
 )
 # Six digits YYYYMM with month 01-12.
-PERIOD_TEXT = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+PERIOD_TEXT = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
 
 
 def iso_date(c: Column) -> Column:

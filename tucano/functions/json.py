@@ -77,8 +77,13 @@ def is_truthy_json(kind: Column) -> Column:
 
 
 def is_object_text(c: Column) -> Column:
-    """JVM-side test that a text is a JSON object (repeated keys allowed)."""
-    return F.json_object_keys(c).isNotNull()
+    """JVM-side test that a text is one JSON object and nothing else (repeated keys allowed).
+
+    The reader of keys stops at the object's end; as the first of two array
+    elements the text is valid only when nothing follows it.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
+    return F.json_object_keys(c).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def text_fields(payload: Column, names: list[str]) -> Column:

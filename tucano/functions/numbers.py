@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional blanks, optional sign, ASCII digits, optional blanks.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 # Optional sign and ASCII digits only.
-BARE_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+BARE_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 INT_MIN = -2147483648
 INT_MAX = 2147483647
 

@@ -28,10 +28,13 @@ def title_words(c: Column) -> Column:
     ``D'Oeste``.  Nothing is trimmed and every character keeps its position.
     """
     runs = F.regexp_extract_all(c, F.lit(_WORD_OR_GAP), 0)
-    cap = F.transform(
-        runs,
-        lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(w.substr(F.lit(2), F.length(w)))),
-    )
+
+    def first(w: Column) -> Column:
+        """The capital of the first letter; one without a single capital (``ß``) stays."""
+        letter = F.substring(w, 1, 1)
+        return F.when(F.length(F.upper(letter)) == 1, F.upper(letter)).otherwise(letter)
+
+    cap = F.transform(runs, lambda w: F.concat(first(w), F.lower(w.substr(F.lit(2), F.length(w)))))
     return F.when(c.isNotNull(), F.array_join(cap, ""))
 
 
@@ -40,10 +43,6 @@ def truncate_chars(c: Column, n: int) -> Column:
     return F.substring(c, 1, n)
 
 
-def lower_unicode(c: Column) -> Column:
-    return F.lower(c)
-
-
 def source_feed(source: Column) -> Column:
     """The feed of a raw source tag: the text before the first ':'."""
     return F.substring_index(source, ":", 1)

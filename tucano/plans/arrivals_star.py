@@ -16,7 +16,7 @@ from tucano.functions.dates import date_key
 from tucano.operators.dimensions import attach_keys, bounded_broadcast, merge_members
 from tucano.operators.keys import assign_dense_ids, current_max, unique_row_ids
 from tucano.plans.warehouse import Warehouse
-from tucano.session import new_run_folder, run_timestamp
+from tucano.session import new_run_folder, run_timestamp, time_literal
 from tucano.sources.tables import read_table
 
 # DuckDB statement stating what staging_distinct returns.
@@ -137,7 +137,7 @@ def origin_dimension_merge(
     """
     wh = Warehouse(spark, new_run_folder(spark, "origin-merge"))
     staged = read_table(spark, tables_dir, "staged_arrivals")
-    insert_origins(wh, staged.where(F.col("created_at") < F.lit(cutoff)))
+    insert_origins(wh, staged.where(F.col("created_at") < time_literal(cutoff)))
     before = wh.read("dw.dim_origin").select("origin", F.col("origin_id").alias("old_id"))
     before_max = current_max(wh.read("dw.dim_origin"), "origin_id")
     insert_origins(wh, staged)
@@ -214,7 +214,7 @@ def load_staging_into_star(
     start = current_max(wh.read("dw.fact_tourism"), "fact_id")
     facts = (
         unique_row_ids(new, "fact_id", start)
-        .withColumn("created_at", F.lit(run_ts))
+        .withColumn("created_at", time_literal(run_ts))
         .withColumn("load", F.lit("staging"))
         .withColumn("batch_id", F.lit(batch_id))
     )

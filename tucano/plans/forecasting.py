@@ -235,7 +235,7 @@ def forecast_all_countries(spark: SparkSession, tables_dir: str, periods: int =
 
 def forecast_region_daily(spark: SparkSession, tables_dir: str, periods: int = 30) -> DataFrame:
     """Forecast daily visitors of every region of the visitation star in one job."""
-    flagged = flagged_events(read_table(spark, tables_dir, "visit_raw", spread=True))
+    flagged = flagged_events(read_table(spark, tables_dir, "visit_raw"))
     daily = daily_by_region(flagged).select(
         F.col("region").alias("series"), F.col("date").alias("ds"), F.col("visitors").cast("double").alias("y")
     )

@@ -22,7 +22,7 @@ from tucano.plans.catalog import load_catalog
 from tucano.plans.series import land_series, stage_latest
 from tucano.plans.visitation import load_visitation
 from tucano.plans.warehouse import Warehouse
-from tucano.session import new_run_folder, run_timestamp
+from tucano.session import new_run_folder, run_timestamp, time_literal
 from tucano.sources.tables import TABLE_SCHEMAS, read_table
 
 INPUTS = ["visit_raw", "raw_log", "feed_responses", "arrival_lines", "staged_arrivals"]
@@ -41,10 +41,11 @@ def validate_inputs(spark: SparkSession, tables_dir: str, names: list[str] = INP
 
 def _stage(wh: Warehouse, rows: DataFrame, feed: str, batch_id: str, run_ts: _dt.datetime) -> None:
     start = current_max(wh.read("staging.cleaned_tourism"), "id")
-    wh.replace_partitions(
+    wh.replace_batch(
         "staging.cleaned_tourism",
+        {"feed": feed, "batch_id": batch_id},
         unique_row_ids(rows, "id", start).select(
-            "id", "reference_date", "visitors", "origin", F.lit(run_ts).alias("created_at"),
+            "id", "reference_date", "visitors", "origin", time_literal(run_ts).alias("created_at"),
             F.lit(feed).alias("feed"), F.lit(batch_id).alias("batch_id"),
         ),
     )
@@ -62,6 +63,8 @@ def load_all(
     """Run every load into ``wh``; returns the row count of each table."""
     validate_inputs(spark, tables_dir)
     wh.setup()
+    log = read_table(spark, tables_dir, "raw_log").withColumns({"url": F.lit(None).cast("string"), "feed": F.lit("LOG"), "batch_id": F.lit(batch_id)})
+    wh.replace_batch("raw.tourism_data", {"feed": "LOG", "batch_id": batch_id}, log)
     responses = read_table(spark, tables_dir, "feed_responses")
     land_series(wh, responses, batch_id, run_ts)
     load_catalog(wh, responses, catalog_run_date, batch_id, run_ts)
@@ -73,7 +76,7 @@ def load_all(
     stage_latest(wh, wh.read("raw.tourism_data"), series_origin, batch_id, run_ts)
     load_staging_into_star(wh, wh.read("staging.cleaned_tourism"), None, batch_id, run_ts)
     refresh_monthly(wh)
-    load_visitation(wh, read_table(spark, tables_dir, "visit_raw", spread=True), run_ts)
+    load_visitation(wh, read_table(spark, tables_dir, "visit_raw"), run_ts)
     return wh.sizes()
 
 

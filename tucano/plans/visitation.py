@@ -21,7 +21,7 @@ from tucano.functions.numbers import strict_int
 from tucano.functions.text import title_words, upper_stripped
 from tucano.operators.dimensions import attach_keys, bounded_broadcast, merge_members
 from tucano.plans.warehouse import Warehouse
-from tucano.session import new_run_folder, run_timestamp
+from tucano.session import new_run_folder, run_timestamp, time_literal
 from tucano.sources.tables import read_table
 
 # DuckDB statement stating what raw_replay_report returns.
@@ -398,7 +398,7 @@ def load_visitation(wh: Warehouse, raw: DataFrame, run_ts: _dt.datetime) -> dict
     """
     todo, ids_path = unprocessed(raw.select("id", "source", "payload"), wh)
     typed = normalize_events(todo)
-    stamp = F.lit(run_ts)
+    stamp = time_literal(run_ts)
     # Type once, write twice: the typed batch is written as a work table.
     typed, batch_path = wh.materialize(typed, "visitation-batch")
     added = {}
@@ -464,7 +464,7 @@ def star_facts_with_keys(wh: Warehouse) -> DataFrame:
 
 # -- queries ------------------------------------------------------------------
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "visit_raw", spread=True)
+    return read_table(spark, tables_dir, "visit_raw")
 
 
 def normalize_visitation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -550,7 +550,7 @@ def visitation_unprocessed(
     """Raw events a first load (of rows landed before ``cutoff``) left unhandled."""
     wh = Warehouse(spark, new_run_folder(spark, "unprocessed"))
     raw = _raw(spark, tables_dir)
-    load_visitation(wh, raw.where(F.col("extracted_at") < F.lit(cutoff)), run_timestamp())
+    load_visitation(wh, raw.where(F.col("extracted_at") < time_literal(cutoff)), run_timestamp())
     return raw.join(unprocessed_ids(raw, wh), "id", "left_semi").select("id", "extracted_at", "payload")
 
 
@@ -584,7 +584,7 @@ def visitation_resume_after_stop(
     """Two loads split at ``cutoff`` versus one load: per-table counts and equality."""
     raw = _raw(spark, tables_dir)
     two = Warehouse(spark, new_run_folder(spark, "resume-two-step"))
-    load_visitation(two, raw.where(F.col("extracted_at") < F.lit(cutoff)), run_timestamp())
+    load_visitation(two, raw.where(F.col("extracted_at") < time_literal(cutoff)), run_timestamp())
     load_visitation(two, raw, run_timestamp())
     one = Warehouse(spark, new_run_folder(spark, "resume-one-step"))
     load_visitation(one, raw, run_timestamp())
@@ -836,4 +836,4 @@ def landing_delay_profile(raw: DataFrame, lag_days: int = 30) -> DataFrame:
 
 def visitation_landing_delay(spark: SparkSession, tables_dir: str, lag_days: int = 30) -> DataFrame:
     """How late visitation events land, per source: counts, late share and exact delay percentiles."""
-    return landing_delay_profile(read_table(spark, tables_dir, "visit_raw", spread=True), lag_days)
+    return landing_delay_profile(read_table(spark, tables_dir, "visit_raw"), lag_days)

@@ -10,6 +10,7 @@ rewrite replaces the whole ``batch_id`` partition.
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -77,6 +78,11 @@ def _struct(schema: str) -> T.StructType:
     return T.StructType.fromDDL(schema)
 
 
+def _escaped(value: str) -> str:
+    """A partition value as Spark writes it in a folder name."""
+    return re.sub(r"[\x00-\x1f\"#%'*/:=?\\\x7f{\[\]^]", lambda c: f"%{ord(c[0]):02X}", value)
+
+
 class Warehouse:
     """Layered Parquet tables under ``root``; ``setup`` is safe to repeat."""
 
@@ -172,18 +178,23 @@ class Warehouse:
         except Exception:
             pass
 
-    def replace_partitions(self, name: str, df: DataFrame) -> None:
-        """Overwrite only the partitions present in ``df`` (batch replay)."""
+    def replace_batch(self, name: str, batch: dict[str, str], df: DataFrame) -> None:
+        """Make ``df`` all that the table holds of a batch, also when it has no rows.
+
+        ``batch`` names the value of each partition column, which every row of ``df`` has.
+        """
         spec = self.spec(name)
-        if not spec.partitions:
-            raise ValueError(f"{name} is not partitioned")
-        (
-            self._conform(name, df)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*spec.partitions)
-            .parquet(self.path(name))
-        )
+        if set(batch) != set(spec.partitions):
+            raise ValueError(f"{name} is partitioned by {spec.partitions}, not by {tuple(batch)}")
+        seen = Observation(f"replace_{name}")
+        counted = self._conform(name, df).observe(seen, F.count(F.lit(1)).alias("rows"))
+        dynamic = {"partitionOverwriteMode": "dynamic"}
+        counted.write.mode("overwrite").options(**dynamic).partitionBy(*spec.partitions).parquet(self.path(name))
+        if not seen.get.get("rows", 0):
+            # Overwriting by partition leaves a partition without new rows as it was.
+            at = "/".join(f"{c}={_escaped(batch[c])}" for c in spec.partitions)
+            if self.exists(f"{self.path(name)}/{at}"):
+                self._conform(name, df).limit(0).drop(*spec.partitions).write.mode("overwrite").parquet(f"{self.path(name)}/{at}")
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a whole table; ``df`` must not read the same table."""
@@ -199,11 +210,6 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def register_views(self, prefix: str = "") -> None:
-        """Expose every table as a temporary view named ``layer_table``."""
-        for name in TABLES:
-            self.read(name).createOrReplaceTempView(prefix + name.replace(".", "_"))
-
     def sizes(self) -> DataFrame:
         """Row count of every table, one row per table."""
         rows = [(name, self.count(name)) for name in TABLES]

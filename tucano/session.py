@@ -13,7 +13,8 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -52,6 +53,11 @@ def run_timestamp() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
+def time_literal(when: _dt.datetime | str) -> Column:
+    """A zone-less timestamp column that no session or process zone shifts."""
+    return F.lit(str(when)).cast("timestamp_ntz")
+
+
 def new_run_date() -> _dt.date:
     """Today's UTC date, used to date catalog placeholders."""
     return _dt.datetime.now(_dt.timezone.utc).date()

@@ -20,56 +20,27 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Columns that identify a row, used to spread under-split scans by hash.
-ROW_KEYS = {
-    "visit_raw": ["id"],
-    "raw_log": ["id"],
-    "staged_arrivals": ["id"],
-    "feed_responses": ["url", "fetched_at"],
-    "arrival_lines": ["file_name", "line_no"],
-}
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one landed table with its declared column types.
-
-    ``spread`` is for tables whose rows are expensive to type (JSON, regex):
-    see :func:`spread_partitions`.
-    """
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one landed table with its declared column types."""
     df = spark.read.parquet(table_path(folder, name))
     schema = TABLE_SCHEMAS.get(name)
-    if schema is not None:
-        cols = [part.strip().split(" ", 1) for part in schema.split(",")]
-        df = df.select(*[df[c].cast(t).alias(c) for c, t in cols])
-    return spread_partitions(df, ROW_KEYS.get(name)) if spread else df
-
-
-def spread_partitions(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Round-robin an under-split scan over the cluster's task slots.
-
-    A table stored as one large row group is read by one task, so per-row
-    parsing would run on one core.  Only when the scan has fewer partitions
-    than the default parallelism is it spread; a large table read from many
-    files is left alone (no extra shuffle).  Filters and column pruning still
-    reach the scan through the repartition.  Rows are hash-partitioned on
-    their identifying ``keys`` (all columns when none are given), which is
-    deterministic on retry and, unlike round-robin, needs no per-task sort.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
+    if schema is None:
         return df
-    if current >= slots:
-        return df
-    cols = keys or df.columns
-    return df.repartition(slots, *[df[c] for c in cols])
+    cols = [part.strip().split(" ", 1) for part in schema.split(",")]
+    return df.select(*[df[c].cast(t).alias(c) for c, t in cols])
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a landed table as a file stream (new files in the folder are picked up)."""
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Read a landed table as a file stream.
+
+    A table stored as a folder is streamed from that folder, so part files that
+    land later are picked up; a table stored as one file is picked by its name.
+    """
+    path = table_path(folder, name)
+    landed = spark.read.parquet(path)
+    reader = spark.readStream.schema(landed.schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if any(f.endswith(f"/{name}.parquet") for f in landed.inputFiles()):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
