@@ -26,13 +26,12 @@ _BUCKET_ROWS = 50_000
 _MOST_BUCKETS = 4096
 
 
-def _propagate(groups: DataFrame, loners: dict[int, int], shards: int, target: int, rounds: int) -> DataFrame:
+def _propagate(groups: DataFrame, target: int, rounds: int) -> DataFrame:
     """Where each linked row's group sends it: ``link, shard, home`` by label propagation.
 
-    ``groups`` has the rows of each link group per starting ``shard`` in ``n``;
-    ``loners`` the rows without neighbours per shard.  Rows without neighbours
-    can be moved later at no cost, so a shard has room for linked rows up to
-    ``target``.
+    ``groups`` has the rows of each link group per starting ``shard`` in ``n``.
+    Rows without neighbours can be moved later at no cost, so a shard has room
+    for linked rows up to ``target``.
     """
     state = groups.withColumn("home", F.col("shard"))
     for turn in range(rounds):
@@ -77,7 +76,7 @@ def balanced_shards(rows: DataFrame, link: list[str], shards: int = SHARDS, roun
     groups = stored(per_shard.join(linked, "link", "left_semi"), "shard-groups")
     total = placed.count()
     target = -(-total // shards)
-    homes = _propagate(groups, {}, shards, target, rounds)
+    homes = _propagate(groups, target, rounds)
 
     buckets = min(_MOST_BUCKETS, 1 + total // (shards * _BUCKET_ROWS))
     # Rows without neighbours stand last, so that levelling takes them first.
