@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from tucano.plans import arrivals, arrivals_star, catalog, feeds, forecasting, kpis, series, staging, visitation
+from tucano.plans import arrivals, arrivals_star, catalog, feeds, forecasting, kpis, overview, series, staging, stored_star, visitation
 from tucano.streaming import jobs
 
 CASES = [
@@ -65,9 +65,13 @@ CASES = [
     ("etl_staging_to_star", arrivals_star.etl_staging_to_star, arrivals_star.ETL_STAGING_TO_STAR_SQL),
     ("visitation_unprocessed", visitation.visitation_unprocessed, visitation.VISITATION_UNPROCESSED_SQL),
     ("visitation_resume_after_stop", visitation.visitation_resume_after_stop, visitation.VISITATION_RESUME_AFTER_STOP_SQL),
+    ("stored_star_kpi", stored_star.stored_star_kpi, stored_star.STORED_STAR_KPI_SQL),
+    ("stored_monthly_history", stored_star.stored_monthly_history, stored_star.STORED_MONTHLY_HISTORY_SQL),
+    ("stored_origin_merge", stored_star.stored_origin_merge, stored_star.STORED_ORIGIN_MERGE_SQL),
+    ("monthly_feed_overview", overview.monthly_feed_overview, overview.MONTHLY_FEED_OVERVIEW_SQL),
 ]
 
-TABLES = ["visit_raw", "raw_log", "feed_responses", "arrival_lines", "staged_arrivals", "country_history", "tourism_daily"]
+TABLES = ["visit_raw", "raw_log", "feed_responses", "arrival_lines", "staged_arrivals", "country_history", "tourism_daily", "stored_arrivals", "stored_dates", "stored_origins"]
 
 
 def _norm(v):

@@ -24,8 +24,10 @@ from tucano.operators.forecast_model import (
     predict,
     statistics_horizon,
 )
-from tucano.plans.visitation import daily_by_region, flagged_events
-from tucano.session import new_run_folder
+from tucano.plans.visitation import daily_by_region, flagged_events, load_visitation
+from tucano.plans.warehouse import Warehouse
+from tucano.session import new_run_folder, run_timestamp, stored
+from tucano.sources.history_csv import read_history_csv
 from tucano.sources.tables import read_table
 
 # DuckDB statement stating what forecast_trend_fit returns.
@@ -201,6 +203,29 @@ def forecast_country(spark: SparkSession, tables_dir: str, country: str | None =
     ).orderBy("ds")
 
 
+def warehouse_daily_forecast(spark: SparkSession, tables_dir: str, periods: int = 30) -> DataFrame:
+    """Total daily visitors of the loaded visitation star, and a forecast beside them.
+
+    The daily totals are stored first and both parts read that small table;
+    dates without a count are left out.
+    """
+    _check_periods(periods)
+    wh = Warehouse(spark, new_run_folder(spark, "warehouse-forecast"))
+    load_visitation(wh, read_table(spark, tables_dir, "visit_raw"), run_timestamp())
+    totals = wh.read("dw.fact_visitation").groupBy(F.col("date_id").alias("date")).agg(F.sum("visitors").alias("visitors"))
+    daily = wh.write_report("fact_tourism_daily", totals.where("visitors is not null"))
+    obs = metric_observations(daily, "visitors")
+    _require_history(obs, "the visitation warehouse")
+    fc = _forecast(obs, periods, yearly=True, weekly=True)
+    future = fc.select(F.col("ds").alias("date"), "yhat", "yhat_lower", "yhat_upper")
+    return daily.unionByName(future, allowMissingColumns=True).orderBy("date")
+
+
+def import_country_history(spark: SparkSession, path: str) -> DataFrame:
+    """Store the CSV history at ``path`` as the table that country forecasts read; returns it."""
+    return stored(read_history_csv(spark, path), "country-history")
+
+
 # -- many-series queries ------------------------------------------------------------------
 def _report_short(spark: SparkSession, models: DataFrame, folder: str) -> DataFrame:
     short = models.where(F.col("status") != "ok").select("series", "n_obs", "status")

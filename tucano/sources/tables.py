@@ -11,6 +11,9 @@ TABLE_SCHEMAS = {
     "feed_responses": "url string, status int, fetched_at timestamp_ntz, body string",
     "arrival_lines": "file_name string, line_no bigint, ano string, mes string, pais_origem string, chegadas string",
     "staged_arrivals": "id bigint, reference_date date, visitors int, origin string, created_at timestamp_ntz",
+    "stored_arrivals": "fact_id bigint, date_id bigint, origin_id bigint, visitors int, created_at timestamp_ntz",
+    "stored_dates": "date_id bigint, date_value date, year int, month int, day int",
+    "stored_origins": "origin_id bigint, origin string",
     "country_history": "date date, country string, visitors double",
     "tourism_daily": "date date, visitors bigint, revenue double",
 }
