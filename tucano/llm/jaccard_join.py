@@ -90,6 +90,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield rows.loc[keep, ["a", "b"]]
 
+    # Only the sets that are compared move; few pairs are sent to them, many meet them by hash.
+    sets = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
     a, b = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"of_{k}")) for k in "ab")
     return pairs.join(a, "a").join(b, "b").select("a", "b", "of_a", "of_b").mapInPandas(check, "a long, b long")
 
@@ -119,6 +121,7 @@ def linked_components(sets: DataFrame, percent: int = SIMILARITY_PERCENT) -> Dat
             hubs = lists.join(hubs.select("shingle"), "shingle", "left_semi").select("shingle", F.col("x").alias("y"))
         pairs = lists.join(hubs, "shingle").where("x.component <> y.component").where(_room("x", "y", percent))
         pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+        pairs = stored(pairs, "candidates")
         found = stored(_similar(pairs, unique, percent), "links")
         if found.isEmpty():
             continue
