@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tucano.plans import forecasting, stored_star
 from tucano.plans.arrivals import correct_arrivals
+from tucano.plans.arrivals_star import load_staging_into_star
+from tucano.plans.series import land_series
 from tucano.plans.visitation import visitation_facts
-from tucano.plans.warehouse import Warehouse
+from tucano.plans.warehouse import TABLES, Warehouse
 from tucano.sources.tables import TABLE_SCHEMAS, read_table
 
 NOW = dt.datetime(2025, 1, 1)
@@ -99,3 +101,19 @@ def test_warehouse_forecast_stands_beside_the_history(spark, small_dir):
     assert all(r.visitors is None and r.yhat_lower <= r.yhat <= r.yhat_upper for r in future)
     facts = visitation_facts(read_table(spark, small_dir, "visit_raw"))
     assert sum(r.visitors for r in history) == facts.agg(F.sum("visitors")).first()[0]
+
+
+def test_a_second_staging_load_adds_no_facts(spark, small_dir, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    staged = read_table(spark, small_dir, "staged_arrivals")
+    assert load_staging_into_star(wh, staged, "Brasil", "b1", NOW).count() == wh.count("dw.fact_tourism") > 0
+    assert load_staging_into_star(wh, staged, "Brasil", "b2", NOW).count() == 0
+
+
+def test_landing_series_leaves_earlier_raw_rows_alone(spark, small_dir, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    row = (41, "IBGE", NOW, "[]", None, "IBGE", "landed")
+    wh.append("raw.tourism_data", spark.createDataFrame([row], TABLES["raw.tourism_data"].schema))
+    land_series(wh, read_table(spark, small_dir, "feed_responses"), "b1", NOW)
+    rows = [tuple(r) for r in wh.read("raw.tourism_data").orderBy("id").collect()]
+    assert rows[0] == row and len(rows) > 1 and rows[1][0] > 41

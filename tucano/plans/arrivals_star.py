@@ -204,7 +204,7 @@ def load_staging_into_star(
     insert_dates(wh, triples)
     insert_origins(wh, triples)
     keyed = keyed_facts(wh, triples)
-    existing = wh.read("dw.fact_tourism").select("date_id", "origin_id", "visitors")
+    existing = wh.read("dw.fact_tourism").select("date_id", "origin_id", "visitors").distinct()
     cond = (
         (keyed["date_id"] == existing["date_id"])
         & (keyed["origin_id"] == existing["origin_id"])
@@ -224,23 +224,14 @@ def load_staging_into_star(
 
 
 def etl_staging_to_star(spark: SparkSession, tables_dir: str, origin: str = "Brasil") -> DataFrame:
-    """Load one origin's distinct staging rows into a fresh arrivals star.
-
-    Returns the facts loaded by the first run; a second run must add none.
-    """
+    """Load one origin's distinct staging rows into a fresh arrivals star; return its facts."""
     wh = Warehouse(spark, new_run_folder(spark, "staging-to-star"))
     staged = read_table(spark, tables_dir, "staged_arrivals")
-    ts = run_timestamp()
-    load_staging_into_star(wh, staged, origin, "b1", ts)
-    n_first = wh.count("dw.fact_tourism")
-    load_staging_into_star(wh, staged, origin, "b2", ts)
-    if wh.count("dw.fact_tourism") != n_first:
-        raise AssertionError("a second load added facts")
+    load_staging_into_star(wh, staged, origin, "b1", run_timestamp())
     dates = wh.read("dw.dim_date").select(F.col("date_id"), F.col("date_value").alias("reference_date"))
     origins = wh.read("dw.dim_origin")
-    facts = wh.read("dw.fact_tourism").where(F.col("batch_id") == "b1")
     return (
-        facts.join(bounded_broadcast(dates), "date_id")
+        wh.read("dw.fact_tourism").join(bounded_broadcast(dates), "date_id")
         .join(bounded_broadcast(origins), "origin_id")
         .select("reference_date", "origin", "visitors", "date_id")
     )

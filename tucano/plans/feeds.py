@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tucano.functions.json import is_json_value, json_kind
@@ -74,20 +74,19 @@ def status_class(status):
 
 
 def feed_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per host and status class: fetches, urls, and urls that never succeeded."""
-    fetches = distinct_rows(read_table(spark, tables_dir, "feed_responses")).select(
-        "url", url_host(F.col("url")).alias("host"), status_class(F.col("status")).alias("status_class"),
-        "status",
-    )
-    succeeded = (
-        fetches.groupBy("url")
-        .agg(F.max(F.coalesce(F.col("status") < 400, F.lit(False))).alias("_ok"))
+    """Per host and status class: fetches, urls, and urls that never succeeded.
+
+    Repeated fetches are told by a hash of the body, so no body is moved; a URL
+    is a few rows, one per status class, before its classes meet.
+    """
+    body = F.when(F.col("body").isNotNull(), F.xxhash64("body")).alias("body")
+    fetches = read_table(spark, tables_dir, "feed_responses").select("url", "status", "fetched_at", body).distinct()
+    per_class = fetches.groupBy("url", status_class(F.col("status")).alias("status_class")).agg(
+        F.count(F.lit(1)).alias("fetches"), F.max(F.coalesce(F.col("status") < 400, F.lit(False))).alias("_ok")
     )
-    per_url = fetches.join(succeeded, "url")
-    return per_url.groupBy("host", "status_class").agg(
-        F.count(F.lit(1)).alias("fetches"),
-        F.countDistinct("url").alias("urls"),
-        F.countDistinct(F.when(~F.col("_ok"), F.col("url"))).alias("failed_urls"),
+    per_url = per_class.withColumn("_ok", F.max("_ok").over(Window.partitionBy("url")))
+    return per_url.groupBy(url_host(F.col("url")).alias("host"), "status_class").agg(
+        F.sum("fetches").alias("fetches"), F.count(F.lit(1)).alias("urls"), F.count_if(~F.col("_ok")).alias("failed_urls")
     )
 
 
