@@ -55,3 +55,24 @@ def test_incremental_load_semi_joins_new_ids_by_broadcast(spark, small_dir, scra
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     assert "SortMergeJoin" not in plan
     wh.drop_work(ids_path)
+
+
+def test_a_small_delta_reads_neither_all_staged_rows_nor_the_fact(spark, scratch_dir):
+    event = '{"date": "2023-05-01", "country": "Brasil", "region": "SP", "city": "Santos", "visitors": 3}'
+    old = spark.createDataFrame([(i, "api", event) for i in range(5)], "id bigint, source string, payload string")
+    new = spark.createDataFrame([(1 << 30, "api", event)], old.schema)
+    read = []
+
+    class Recording(Warehouse):
+        def read(self, name):
+            read.append(name)
+            return super().read(name)
+
+    wh = Recording(spark, scratch_dir)
+    visitation.load_visitation(wh, old, dt.datetime(2024, 1, 1))
+    plan = _plan(visitation.unprocessed_ids(old.union(new), wh))
+    assert f"GreaterThanOrEqual(raw_id,{1 << 30})" in plan
+    read.clear()
+    assert visitation.load_visitation(wh, old.union(new), dt.datetime(2024, 1, 2))["dw.fact_visitation"] == 1
+    assert "dw.fact_visitation" not in read
+    assert "PartitionFilters: [isnotnull(year" in _plan(wh.read("dw.fact_visitation").where("year = 2023"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import plain_typing as R
@@ -78,6 +79,31 @@ def test_load_builds_the_star_and_is_idempotent(spark, scratch_dir):
     assert sum(again.values()) == 0
 
 
+def test_a_load_stopped_before_any_write_is_completed_by_the_next(spark, tmp_path):
+    whole = Warehouse(spark, str(tmp_path / "whole"))
+    visitation.load_visitation(whole, _raw(spark, EVENTS), T0)
+    expected = {k: sorted(map(str, v.collect())) for k, v in visitation._natural(whole).items()}
+
+    class Stopping(Warehouse):
+        left = 0
+
+        def append(self, name, df):
+            if not self.left:
+                raise InterruptedError(name)
+            self.left -= 1
+            return super().append(name, df)
+
+    for writes in range(8):
+        wh = Stopping(spark, str(tmp_path / f"stopped-{writes}"))
+        wh.left = writes
+        with pytest.raises(InterruptedError):
+            visitation.load_visitation(wh, _raw(spark, EVENTS), T0)
+        wh = Warehouse(spark, wh.root)
+        visitation.load_visitation(wh, _raw(spark, EVENTS), T0)
+        assert {k: sorted(map(str, v.collect())) for k, v in visitation._natural(wh).items()} == expected, writes
+        assert sum(visitation.load_visitation(wh, _raw(spark, EVENTS), T0).values()) == 0
+
+
 def test_location_ids_survive_new_members(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir).setup()
     visitation.load_visitation(wh, _raw(spark, EVENTS[:2]), T0)

@@ -11,6 +11,7 @@ dimensions gain only unseen members, so re-running a load adds nothing.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,10 @@ from tucano.plans.warehouse import Warehouse
 from tucano.session import new_run_folder, run_timestamp, time_literal
 from tucano.sources.tables import read_table
 
+LOAD_LOG = "log.visitation_loads"
+#: The log of loads summarises handled raw ids in blocks of about a million neighbours.
+ID_BLOCK_BITS = 20
+
 # DuckDB statement stating what raw_replay_report returns.
 RAW_REPLAY_REPORT_SQL = """
 SELECT source, payload, count(*) AS copies, min(id) AS first_id, max(id) AS last_id,
@@ -356,15 +361,37 @@ def calendar_rows(dates: DataFrame, date_col: str = "event_date") -> DataFrame:
 
 
 # -- incremental load -----------------------------------------------------------
+def _id_blocks(ids: DataFrame) -> DataFrame:
+    """Number and combined hash of the ``id`` values in each block of neighbouring ids."""
+    return (
+        ids.where(F.col("id").isNotNull())
+        .groupBy(F.shiftright("id", ID_BLOCK_BITS).alias("id_block"))
+        .agg(F.count(F.lit(1)).alias("n_ids"), F.bit_xor(F.xxhash64("id")).alias("ids_hash"))
+    )
+
+
 def unprocessed_ids(raw: DataFrame, wh: Warehouse) -> DataFrame:
-    """Ids of raw rows that are neither staged nor rejected (NULL ids hide nothing).
+    """Ids of raw rows that are neither staged nor rejected.
 
-    Only the id column takes part: the scan reads that one column and the
-    anti-joins shuffle eight bytes per row, never the payloads.
+    Finished loads leave a count and a hash per block of ids they handled.
+    Blocks of ``raw`` that agree with them are done; ids are compared one by
+    one only in the range of the others, which in an append-only log is its
+    end.  The filter on that range reaches the scans of the handled ids.
     """
-    staged = wh.read("staging.visitation_events").select(F.col("raw_id").alias("id"))
-    rejected = wh.read("staging.visitation_rejects").select(F.col("raw_id").alias("id"))
-    return raw.select("id").join(staged, "id", "left_anti").join(rejected, "id", "left_anti")
+    done = wh.read(LOAD_LOG).where(F.col("id_block").isNotNull())
+    done = done.groupBy("id_block").agg(F.sum("n_ids").alias("n_done"), F.bit_xor("ids_hash").alias("hash_done"))
+    agrees = F.col("n_ids").eqNullSafe(F.col("n_done")) & F.col("ids_hash").eqNullSafe(F.col("hash_done"))
+    open_blocks = _id_blocks(raw.select("id")).join(done, "id_block", "left").where(~agrees)
+    span = open_blocks.agg(F.min("id_block").alias("low"), F.max("id_block").alias("high")).first()
+    ids = raw.select("id")
+    if span["low"] is None:
+        return ids.where(F.lit(False))
+    low, high = span["low"] << ID_BLOCK_BITS, ((span["high"] + 1) << ID_BLOCK_BITS) - 1
+    ids = ids.where(F.col("id").between(low, high))
+    for table in ("staging.visitation_events", "staging.visitation_rejects"):
+        handled = wh.read(table).where(F.col("raw_id").between(low, high)).select(F.col("raw_id").alias("id"))
+        ids = ids.join(handled, "id", "left_anti")
+    return ids
 
 
 def unprocessed(raw: DataFrame, wh: Warehouse) -> tuple[DataFrame, str | None]:
@@ -374,12 +401,11 @@ def unprocessed(raw: DataFrame, wh: Warehouse) -> tuple[DataFrame, str | None]:
     an incremental run they are a small delta, broadcast after their size is
     measured, so the raw log is filtered where it lies instead of being
     shuffled with its payloads; a large delta falls back to a shuffle join.
-    Into a warehouse with no staging or reject table yet every row is new,
-    so ``raw`` is returned as it is and no work table is made (None).  The
-    caller drops the work table when it is done.
+    Before the first load every row is new, so ``raw`` is returned as it is
+    and no work table is made (None).  The caller drops the work table when
+    it is done.
     """
-    handled = ("staging.visitation_events", "staging.visitation_rejects")
-    if not any(wh.exists(wh.path(name)) for name in handled):
+    if wh.read(LOAD_LOG).isEmpty():
         return raw, None
     ids, path = wh.materialize(unprocessed_ids(raw, wh), "visitation-new-ids")
     return raw.join(bounded_broadcast(ids), "id", "left_semi"), path
@@ -389,62 +415,75 @@ def _insert(wh: Warehouse, table: str, rows: DataFrame) -> int:
     return wh.append(table, rows)
 
 
+def _log_load(wh: Warehouse, load_ids: list[str], finished: bool, blocks: DataFrame | None = None) -> None:
+    """Note that loads began or finished, in one file so that the note is whole or absent."""
+    rows = wh.spark.createDataFrame([(x, finished, None, 0, 0) for x in load_ids], wh.spec(LOAD_LOG).schema)
+    if blocks is not None:
+        rows = rows.unionByName(blocks.withColumns({"load_id": F.lit(load_ids[-1]), "finished": F.lit(finished)}))
+    wh.append(LOAD_LOG, rows.coalesce(1))
+
+
 def load_visitation(wh: Warehouse, raw: DataFrame, run_ts: _dt.datetime) -> dict:
     """One incremental load of star B from ``raw``; returns rows added per table.
 
     Order: staging and rejects, then the three dimensions (written and read
-    back), then facts for staged events that have none yet.  Each step only
-    adds what is missing, so a load interrupted at any point can be re-run.
+    back), then facts.  Every row is tagged with its load, and a load is marked
+    finished at its end, so dimensions and facts are built from this load's
+    rows alone.  A load stopped at any point is completed by the next one,
+    which takes up the rows of unfinished loads as well and leaves out the facts
+    that those already have.  Loads into one warehouse run one at a time.
     """
+    added = dict.fromkeys(
+        ["staging.visitation_events", "staging.visitation_rejects", "dw.dim_calendar", "dw.dim_location", "dw.dim_source", "dw.fact_visitation"], 0
+    )
+    ended = wh.read(LOAD_LOG).groupBy("load_id").agg(F.bool_or("finished").alias("finished"))
+    stopped = [r["load_id"] for r in ended.where(~F.col("finished")).collect()]
     todo, ids_path = unprocessed(raw.select("id", "source", "payload"), wh)
-    typed = normalize_events(todo)
-    stamp = time_literal(run_ts)
     # Type once, write twice: the typed batch is written as a work table.
-    typed, batch_path = wh.materialize(typed, "visitation-batch")
-    added = {}
-    added["staging.visitation_events"] = _insert(
-        wh, "staging.visitation_events", typed.where(F.col("reject").isNull()).withColumn("created_at", stamp)
-    )
-    added["staging.visitation_rejects"] = _insert(
-        wh,
-        "staging.visitation_rejects",
-        typed.where(F.col("reject").isNotNull()).select(
-            "raw_id", F.col("reject").alias("reason"), "source", stamp.alias("created_at")
-        ),
-    )
-    staged = wh.read("staging.visitation_events")
+    typed, batch_path = wh.materialize(normalize_events(todo), "visitation-batch")
+    if stopped or not typed.isEmpty():
+        load_id = f"{run_ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        _log_load(wh, [load_id], finished=False)
+        _load_typed(wh, typed, load_id, stopped, time_literal(run_ts), added)
+    wh.drop_work(batch_path)
+    if ids_path is not None:
+        wh.drop_work(ids_path)
+    return added
+
+
+def _load_typed(wh: Warehouse, typed: DataFrame, load_id: str, stopped: list[str], stamp: Column, added: dict) -> None:
+    """Stage typed events, then bring dimensions and facts up to date for this and all stopped loads."""
+    tags = {"created_at": stamp, "load_id": F.lit(load_id)}
+    accepted = typed.where(F.col("reject").isNull())
+    added["staging.visitation_events"] = _insert(wh, "staging.visitation_events", accepted.withColumns(tags))
+    rejected = typed.where(F.col("reject").isNotNull()).select("raw_id", F.col("reject").alias("reason"), "source")
+    added["staging.visitation_rejects"] = _insert(wh, "staging.visitation_rejects", rejected.withColumns(tags))
+
+    ours = F.col("load_id").isin([*stopped, load_id])
+    staged = wh.read("staging.visitation_events").where(ours)
     calendar = calendar_rows(staged).join(wh.read("dw.dim_calendar").select("date_id"), "date_id", "left_anti")
     added["dw.dim_calendar"] = _insert(wh, "dw.dim_calendar", calendar)
     added["dw.dim_location"] = _insert(
         wh, "dw.dim_location", merge_members(staged, wh.read("dw.dim_location"), LOCATION, "location_id", null_safe=True)
     )
+    sources = staged.where(F.col("source").isNotNull()).select(F.col("source").alias("source_name"))
     added["dw.dim_source"] = _insert(
-        wh,
-        "dw.dim_source",
-        merge_members(
-            staged.where(F.col("source").isNotNull()).select(F.col("source").alias("source_name")),
-            wh.read("dw.dim_source"),
-            ["source_name"],
-            "source_id",
-        ),
-    )
-    loaded = wh.read("dw.fact_visitation").select("raw_id")
-    pending = complete(staged).join(loaded, "raw_id", "left_anti")
-    facts = attach_keys(pending, wh.read("dw.dim_location"), LOCATION)
-    facts = attach_keys(
-        facts, wh.read("dw.dim_source").withColumnRenamed("source_name", "source"), ["source"]
+        wh, "dw.dim_source", merge_members(sources, wh.read("dw.dim_source"), ["source_name"], "source_id")
     )
-    added["dw.fact_visitation"] = _insert(
-        wh,
-        "dw.fact_visitation",
-        facts.select(
-            "raw_id", F.col("event_date").alias("date_id"), "location_id", "source_id", "visitors", stamp.alias("created_at")
-        ),
+    pending = complete(staged)
+    if stopped:
+        loaded = wh.read("dw.fact_visitation").where(F.col("load_id").isin(stopped)).select("raw_id")
+        pending = pending.join(loaded, "raw_id", "left_anti")
+    facts = attach_keys(pending, wh.read("dw.dim_location"), LOCATION)
+    facts = attach_keys(facts, wh.read("dw.dim_source").withColumnRenamed("source_name", "source"), ["source"])
+    facts = facts.select(
+        "raw_id", F.col("event_date").alias("date_id"), "location_id", "source_id", "visitors",
+        stamp.alias("created_at"), "load_id", F.year("event_date").alias("year"),
     )
-    wh.drop_work(batch_path)
-    if ids_path is not None:
-        wh.drop_work(ids_path)
-    return added
+    added["dw.fact_visitation"] = _insert(wh, "dw.fact_visitation", facts)
+    handled = staged.select(F.col("raw_id").alias("id"))
+    handled = handled.union(wh.read("staging.visitation_rejects").where(ours).select("raw_id"))
+    _log_load(wh, [*stopped, load_id], finished=True, blocks=_id_blocks(handled))
 
 
 def star_facts_with_keys(wh: Warehouse) -> DataFrame:
@@ -565,8 +604,8 @@ def _natural(wh: Warehouse) -> dict:
         .select("raw_id", "date_id", "visitors", *LOCATION, "source_name")
     )
     return {
-        "staging": wh.read("staging.visitation_events").drop("created_at"),
-        "rejects": wh.read("staging.visitation_rejects").drop("created_at"),
+        "staging": wh.read("staging.visitation_events").drop("created_at", "load_id"),
+        "rejects": wh.read("staging.visitation_rejects").drop("created_at", "load_id"),
         "dim_calendar": wh.read("dw.dim_calendar"),
         "dim_location": loc.select(*LOCATION),
         "dim_source": src.select("source_name"),

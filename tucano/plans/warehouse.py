@@ -46,12 +46,13 @@ TABLES = {
         ("batch_id",),
     ),
     "staging.visitation_events": TableSpec(
-        "raw_id bigint, event_date date, country string, region string, city string, visitors int, source string, created_at timestamp_ntz",
-        (),
-        ("event_date",),
+        "raw_id bigint, event_date date, country string, region string, city string, visitors int, source string, created_at timestamp_ntz, load_id string",
+        ("load_id",),
+        ("load_id", "event_date"),
     ),
     "staging.visitation_rejects": TableSpec(
-        "raw_id bigint, reason string, source string, created_at timestamp_ntz",
+        "raw_id bigint, reason string, source string, created_at timestamp_ntz, load_id string",
+        ("load_id",),
     ),
     "dw.dim_date": TableSpec("date_id int, date_value date, year int, month int, day int"),
     "dw.dim_origin": TableSpec("origin_id bigint, origin string"),
@@ -66,12 +67,16 @@ TABLES = {
     "dw.dim_location": TableSpec("location_id bigint, country string, region string, city string"),
     "dw.dim_source": TableSpec("source_id bigint, source_name string"),
     "dw.fact_visitation": TableSpec(
-        "raw_id bigint, date_id date, location_id bigint, source_id bigint, visitors int, created_at timestamp_ntz",
-        (),
-        ("date_id",),
+        "raw_id bigint, date_id date, location_id bigint, source_id bigint, visitors int, created_at timestamp_ntz, load_id string, year int",
+        ("year",),
+        ("year", "date_id"),
     ),
     "analytics.monthly_visitors": TableSpec("year int, month int, total_visitors bigint"),
 }
+#: Bookkeeping beside the layers: which loads began and ended, and the raw ids they handled.
+LOGS = {
+    "log.visitation_loads": TableSpec("load_id string, finished boolean, id_block bigint, n_ids bigint, ids_hash bigint"),
+}
 
 
 def _struct(schema: str) -> T.StructType:
@@ -96,7 +101,7 @@ class Warehouse:
         return f"{self.root}/{layer}/{table}"
 
     def spec(self, name: str) -> TableSpec:
-        return TABLES[name]
+        return TABLES.get(name) or LOGS[name]
 
     def setup(self) -> "Warehouse":
         """Create every layer and empty table that does not exist yet."""
