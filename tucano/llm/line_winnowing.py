@@ -4,8 +4,9 @@ Each text becomes a sequence of line hashes (lines without a word are passed
 over).  Winnowing picks fingerprints: of every ``WINDOW`` neighbouring pairs of
 lines the one with the least hash.  Two texts that share a run of
 ``WINDOW + 1`` lines therefore share a fingerprint.  Each further place of a
-fingerprint is joined with its first place only, the match is extended both ways
-over the two sequences, and the later run is deleted.
+fingerprint is joined with its first place only.  The two sequences, laid over
+each other at that place, show how far the match extends both ways, and the later
+run is deleted.
 
 A deleted run is at least two lines long and stands in full at an earlier place
 (by ``doc_id``, then line), so the first place of every line stays.
@@ -35,10 +36,18 @@ def _fingerprints(hashes: Column) -> Column:
     return F.array_distinct(F.transform(F.array(pairs), windows)[0])
 
 
-def _agree(a: Column, b: Column) -> Column:
-    """Number of leading elements that two arrays share."""
-    same = F.zip_with(F.slice(a, 1, F.least(F.size(a), F.size(b))), F.slice(b, 1, F.least(F.size(a), F.size(b))), lambda x, y: x == y)
-    return F.transform(F.array(same), lambda s: F.coalesce(F.nullif(F.array_position(s, False), F.lit(0)) - 1, F.size(s).cast("long")))[0].cast("int")
+def _equal_runs(shift: Column) -> Column:
+    """``(first, last)`` of each run of two lines or more in ``hashes`` that ``first_hashes`` holds ``shift`` places before."""
+    same = F.transform("hashes", lambda x, i: F.coalesce(x == F.get("first_hashes", i - shift), F.lit(False)))
+
+    def runs(s: Column) -> Column:
+        at = lambda i: F.coalesce(F.get(s, i), F.lit(False))
+        places = F.sequence(F.lit(0), F.size(s) - 1)
+        first = F.filter(places, lambda i: at(i) & ~at(i - 1) & at(i + 1))
+        last = F.filter(places, lambda i: at(i) & at(i - 1) & ~at(i + 1))
+        return F.zip_with(first, last, lambda x, y: F.struct(x.alias("first"), y.alias("last")))
+
+    return F.transform(F.array(same), runs)[0]
 
 
 def repeated_runs(lines: DataFrame) -> DataFrame:
@@ -50,17 +59,11 @@ def repeated_runs(lines: DataFrame) -> DataFrame:
     places = stored(places, "fingerprints")
     first = places.groupBy("print").agg(F.min(F.struct("key", "place")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     later = places.join(first, "print").where(F.struct("key", "place") > F.col("first"))
-    later = later.select("key", "place", F.col("first.key").alias("first_key"), F.col("first.place").alias("first_place"))
-    later = later.join(lines.select(F.col("key").alias("first_key"), F.col("hashes").alias("first_hashes")), "first_key").join(lines, "key")
-    before = lambda hashes, place: F.reverse(F.slice(hashes, 1, F.col(place)))
-    after = lambda hashes, place: F.slice(hashes, F.col(place) + 1, F.size(hashes))
-    runs = later.select(
-        "key",
-        (F.col("place") - _agree(before("hashes", "place"), before("first_hashes", "first_place"))).alias("first"),
-        (F.col("place") + _agree(after("hashes", "place"), after("first_hashes", "first_place")) - 1).alias("last"),
-    )
-    # Hashes of two pairs may agree by chance; a run shorter than a pair is none.
-    return runs.where("last > first").groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    # Fingerprints of one match agree on the shift between the texts, so line hashes are attached once per pair of texts.
+    shifts = later.groupBy("key", F.col("first.key").alias("first_key")).agg(F.collect_set(F.col("place") - F.col("first.place")).alias("shifts"))
+    pairs = shifts.join(lines.select(F.col("key").alias("first_key"), F.col("hashes").alias("first_hashes")), "first_key").join(lines, "key")
+    runs = pairs.select("key", F.explode(F.flatten(F.transform("shifts", _equal_runs))).alias("run"))
+    return runs.groupBy("key").agg(F.collect_set("run").alias("runs"))
 
 
 def without_repeated_runs(docs: DataFrame) -> DataFrame:
