@@ -80,7 +80,8 @@ def without_repeated_runs(docs: DataFrame) -> DataFrame:
     lines = rows.where("text is not null").select("key", F.transform(worded, lambda x: x["hash"]).alias("hashes")).where(F.size("hashes") > 1)
     runs = repeated_runs(stored(lines.dropDuplicates(["key"]), "line-hashes"))
 
-    marked = rows.join(stored(runs, "line-runs"), "key", "left")
+    # Runs grow with the corpus, so they meet the texts by hash at every size and are never sent to all tasks.
+    marked = rows.join(stored(runs, "line-runs").hint("merge"), "key", "left")
     # The place of a line among the lines with words, from running over the text once.
     gone = lambda n: F.exists("runs", lambda r: (r["first"] <= n) & (n <= r["last"]))
     empty = F.struct(F.lit(0).alias("n"), F.array().cast("array<string>").alias("kept"))
