@@ -12,9 +12,11 @@ of probabilities, and only one sum per domain comes back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tucano.llm.byte_text import codes, word_bounds
@@ -144,10 +146,20 @@ def mixed(docs: DataFrame, weights: np.ndarray, targets: dict[str, float]) -> Da
     return out.select("row.*", "n_tokens", "rated.*", F.floor(F.col("rated.rate") + chance).cast("int").alias("copies"))
 
 
-def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, domain`` of labelled documents: the language, or ``poor`` where quality is 0."""
+def labelled_domains(docs: DataFrame, labels: DataFrame, domains: Sequence[str] = tuple(TARGETS), fit_rows: int = FIT_ROWS) -> DataFrame:
+    """``text, domain`` of labelled documents: the language, or ``poor`` where quality is 0.
+
+    The ids are chosen first, ``fit_rows`` of each domain at most in order of a
+    hash.  They are few enough to be sent to all tasks, so no text is shuffled.
+    """
     labels = labels.select("doc_id", "quality").where("quality in (0, 1)").distinct()
-    return docs.select("doc_id", "text", "lang").join(labels, "doc_id").select("text", F.when(F.col("quality") == 0, "poor").otherwise(F.col("lang")).alias("domain"))
+    known = docs.where("text is not null").select("doc_id", "lang").join(labels, "doc_id")
+    known = known.select("doc_id", F.when(F.col("quality") == 0, "poor").otherwise(F.col("lang")).alias("domain"))
+    known = known.where(F.col("domain").isin(*domains)).distinct()
+    turn = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = known.withColumn("turn", turn).where(F.col("turn") <= fit_rows).drop("turn")
+    texts = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").where("domain = 'poor' or domain = lang")
+    return stored(texts.select("text", "domain"), "labelled-texts")
 
 
 def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
