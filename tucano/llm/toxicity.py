@@ -7,8 +7,12 @@ kind words in the same text takes it back.  Every labelled text that names a gro
 penalises any change of score between the two, so that a neutral mention of a
 group that is often insulted is not itself taken for an insult.
 
+Insults come from a small vocabulary, so their density falls as a text grows.  A
+long text is therefore scored in overlapping stretches that together cover it,
+and has the score of its worst one.
+
 The model is small (a weight per selected word or beginning) and is sent to
-the tasks that score; every text is scored whole.
+the tasks that score.
 """
 
 from __future__ import annotations
@@ -45,6 +49,8 @@ _BEGINNINGS = range(3, 11)
 _MEMO_WORDS = 500_000
 #: One word with a feature in this many distinct words counts in full.
 _FULL_DENSITY = 70
+#: Words in a row that are scored together; each stretch shares half of them with the next.
+STRETCH_WORDS = 400
 
 
 def words_of(text: str | None) -> set[str]:
@@ -52,6 +58,15 @@ def words_of(text: str | None) -> set[str]:
     return set(_WORD.findall(text.lower())) if text else set()
 
 
+def stretches(text: str | None) -> Iterator[set[str]]:
+    """Distinct words of each stretch; a text no longer than one is a single stretch."""
+    words = _WORD.findall(text.lower()) if text else []
+    step, last = STRETCH_WORDS // 2, max(0, len(words) - STRETCH_WORDS)
+    for start in range(0, last + step, step):
+        start = min(start, last)
+        yield set(words[start : start + STRETCH_WORDS])
+
+
 def features_of(word: str) -> list[str]:
     """The word itself and its proper beginnings."""
     return [word, *(word[:n] + "-" for n in _BEGINNINGS if n < len(word))]
@@ -133,8 +148,7 @@ def scorer(model: dict[str, float]):
     def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         memo: dict[str, tuple[str, ...]] = {}
 
-        def score(text: str | None) -> float:
-            words = words_of(text)
+        def score(words: set[str]) -> float:
             present: Counter[str] = Counter()
             for word in words:
                 known = memo.get(word)
@@ -148,7 +162,7 @@ def scorer(model: dict[str, float]):
             return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
         for batch in batches:
-            yield pd.Series([score(x) for x in batch], dtype=float)
+            yield pd.Series([max(map(score, stretches(x))) for x in batch], dtype=float)
 
     return toxicity
 
@@ -173,7 +187,7 @@ def learn(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> dict[
 
 
 def scored(docs: DataFrame, model: dict[str, float], column: str = "score") -> DataFrame:
-    """``docs`` with each whole text's probability of being toxic in ``column``.
+    """``docs`` with each text's probability of being toxic in ``column``.
 
     An empty or missing text gets the score of a text without known words.  A
     column of that name in ``docs`` is replaced.
