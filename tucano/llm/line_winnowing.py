@@ -1,15 +1,13 @@
 """Delete runs of lines that already stand earlier in the corpus.
 
 Each text becomes a sequence of line hashes (lines without a word are passed
-over).  Winnowing picks fingerprints: of every ``WINDOW`` neighbouring pairs of
-lines the one with the least hash.  Two texts that share a run of
-``WINDOW + 1`` lines therefore share a fingerprint.  Each further place of a
-fingerprint is joined with its first place only.  The two sequences, laid over
-each other at that place, show how far the match extends both ways, and the later
-run is deleted.
+over).  Every pair of neighbouring lines is a fingerprint, and so is every line of
+``LONG_LINE`` words or more.  Where a fingerprint stands earlier, by ``doc_id`` and
+then line, its lines are deleted.
 
-A deleted run is at least two lines long and stands in full at an earlier place
-(by ``doc_id``, then line), so the first place of every line stays.
+All pairs of a run that stands earlier stand earlier too.  So every such run of two
+lines or more goes whole, whichever text holds it, and the first place of every
+line stays.
 
 Everything runs in the JVM; a fingerprint shared by many texts costs one row
 per place, never one per pair of places.
@@ -23,47 +21,39 @@ from pyspark.sql import functions as F
 from tucano.session import stored
 from tucano.sources.tables import table_path
 
-#: Neighbouring pairs of lines of which one becomes a fingerprint.
-WINDOW = 3
+#: Words from which a repeated line is deleted by itself; shorter ones, such as headings, only in a run.
+LONG_LINE = 10
 
 _WORD = r"[^\x20\x09-\x0D]"
+_LONG = rf"^[\x20\x09-\x0D]*+(?:{_WORD}++[\x20\x09-\x0D]++){{{LONG_LINE - 1}}}{_WORD}"
 
 
-def _fingerprints(hashes: Column) -> Column:
-    """Distinct ``(print, place)`` of the least pair in every window; one window where the text is shorter."""
-    pairs = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))), lambda x, i: F.struct(F.xxhash64(x, F.get(hashes, i + 1)).alias("print"), i.alias("place")))
-    windows = lambda p: F.transform(F.sequence(F.lit(1), F.greatest(F.size(p) - (WINDOW - 1), F.lit(1))), lambda k: F.array_min(F.slice(p, k, WINDOW)))
-    return F.array_distinct(F.transform(F.array(pairs), windows)[0])
+def _fingerprints(lines: Column) -> Column:
+    """``(print, first, last)`` of every pair of neighbouring lines and every long line."""
+    entry = lambda key, i, last: F.struct(key.alias("print"), i.alias("first"), last.alias("last"))
+    pairs = F.transform(lines, lambda x, i: F.when(i + 1 < F.size(lines), entry(F.xxhash64(x["hash"], F.get(lines, i + 1)["hash"]), i, i + 1)))
+    single = F.transform(lines, lambda x, i: F.when(x["long"], entry(F.xxhash64(x["hash"]), i, i)))
+    return F.filter(F.concat(pairs, single), lambda x: x.isNotNull())
 
 
-def _equal_runs(shift: Column) -> Column:
-    """``(first, last)`` of each run of two lines or more in ``hashes`` that ``first_hashes`` holds ``shift`` places before."""
-    same = F.transform("hashes", lambda x, i: F.coalesce(x == F.get("first_hashes", i - shift), F.lit(False)))
-
-    def runs(s: Column) -> Column:
-        at = lambda i: F.coalesce(F.get(s, i), F.lit(False))
-        places = F.sequence(F.lit(0), F.size(s) - 1)
-        first = F.filter(places, lambda i: at(i) & ~at(i - 1) & at(i + 1))
-        last = F.filter(places, lambda i: at(i) & at(i - 1) & ~at(i + 1))
-        return F.zip_with(first, last, lambda x, y: F.struct(x.alias("first"), y.alias("last")))
-
-    return F.transform(F.array(same), runs)[0]
+def _runs(places: Column) -> Column:
+    """``(first, last)`` of each gapless run in sorted distinct ``places``."""
+    first = F.filter(places, lambda x, i: F.coalesce(F.get(places, i - 1) < x - 1, F.lit(True)))
+    last = F.filter(places, lambda x, i: F.coalesce(F.get(places, i + 1) > x + 1, F.lit(True)))
+    return F.zip_with(first, last, lambda x, y: F.struct(x.alias("first"), y.alias("last")))
 
 
 def repeated_runs(lines: DataFrame) -> DataFrame:
     """``key`` and ``runs``, the ``(first, last)`` places to delete, of each text with repeated lines.
 
-    ``lines`` has a sortable ``key`` per text and the ``hashes`` of its lines.
+    ``lines`` has a sortable ``key`` per text and its ``lines``, each with its
+    ``hash`` and whether it is ``long``.
     """
-    places = lines.select("key", F.explode(_fingerprints(F.col("hashes"))).alias("x")).where("x is not null").select("x.print", "key", "x.place")
-    places = stored(places, "fingerprints")
-    first = places.groupBy("print").agg(F.min(F.struct("key", "place")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    later = places.join(first, "print").where(F.struct("key", "place") > F.col("first"))
-    # Fingerprints of one match agree on the shift between the texts, so line hashes are attached once per pair of texts.
-    shifts = later.groupBy("key", F.col("first.key").alias("first_key")).agg(F.collect_set(F.col("place") - F.col("first.place")).alias("shifts"))
-    pairs = shifts.join(lines.select(F.col("key").alias("first_key"), F.col("hashes").alias("first_hashes")), "first_key").join(lines, "key")
-    runs = pairs.select("key", F.explode(F.flatten(F.transform("shifts", _equal_runs))).alias("run"))
-    return runs.groupBy("key").agg(F.collect_set("run").alias("runs"))
+    places = stored(lines.select("key", F.explode(_fingerprints(F.col("lines"))).alias("x")).select("x.*", "key"), "fingerprints")
+    first = places.groupBy("print").agg(F.min(F.struct("key", "first")).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    later = places.join(first, "print").where(F.struct("key", "first") > F.col("earliest"))
+    gone = later.groupBy("key").agg(F.flatten(F.collect_list(F.sequence("first", "last"))).alias("places"))
+    return gone.select("key", F.transform(F.array(F.sort_array(F.array_distinct("places"))), _runs)[0].alias("runs"))
 
 
 def without_repeated_runs(docs: DataFrame) -> DataFrame:
@@ -76,8 +66,8 @@ def without_repeated_runs(docs: DataFrame) -> DataFrame:
     key = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), F.xxhash64("doc_id", "text").alias("hash"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", key.alias("key"))
     split = F.split("text", "\n")
-    worded = F.filter(F.transform(split, lambda x, i: F.struct(F.when(x.rlike(_WORD), F.xxhash64(x)).alias("hash"), i.alias("line"))), lambda x: x["hash"].isNotNull())
-    lines = rows.where("text is not null").select("key", F.transform(worded, lambda x: x["hash"]).alias("hashes")).where(F.size("hashes") > 1)
+    worded = F.filter(F.transform(split, lambda x: F.struct(F.when(x.rlike(_WORD), F.xxhash64(x)).alias("hash"), x.rlike(_LONG).alias("long"))), lambda x: x["hash"].isNotNull())
+    lines = rows.where("text is not null").select("key", worded.alias("lines")).where(F.size("lines") > 0)
     runs = repeated_runs(stored(lines.dropDuplicates(["key"]), "line-hashes"))
 
     # Runs grow with the corpus, so they meet the texts by hash at every size and are never sent to all tasks.
