@@ -28,6 +28,7 @@ KEY_SETTING = "spark.tucano.pseudonym.key"
 FEISTEL_ROUNDS = 8
 #: Days from 1900 on that are permuted among each other, as a product; nobody alive was born outside.
 _ERA = (365, 200)
+_MONTH_FIRST = "%m/%d/%Y"
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
 _NUMBER = re.compile(
@@ -89,13 +90,27 @@ def luhn_digit(payload: str) -> str:
     return str(-total % 10)
 
 
+def _valid_card(digits: str) -> bool:
+    return luhn_digit(digits[:-1]) == digits[-1] and bool(digits.strip("0"))
+
+
 def _card(text: str, key: str, back: bool) -> str | None:
+    """The first groups of ``text`` that make a valid number, permuted; other digits may follow them."""
     digits = re.sub(r"\D", "", text)
-    if luhn_digit(digits[:-1]) != digits[-1] or not digits.strip("0"):
-        return None
-    new = permute_characters(digits[:-1], "card", key, back)
-    new = iter(new + luhn_digit(new))
-    return "".join(next(new) if c.isdigit() else c for c in text)
+    ends = [m.start() for m in re.finditer(r"[ -]|$", text)]
+    sizes = [n for n in (sum(c.isdigit() for c in text[:end]) for end in ends) if n >= 13]
+    for k, size in enumerate(sizes):
+        if _valid_card(digits[:size]):
+            new = digits[: size - 1]
+            while True:
+                new = permute_characters(new, "card", key, back)
+                whole = new + luhn_digit(new)
+                # Fewer groups must not become valid, or the number could not be turned back.
+                if not any(_valid_card(whole[:n]) for n in sizes[:k]):
+                    break
+            new = iter(whole)
+            return "".join(next(new) if c.isdigit() else c for c in text[: ends[len(ends) - len(sizes) + k]])
+    return None
 
 
 def _iban(text: str, key: str, back: bool) -> str | None:
@@ -116,8 +131,19 @@ def _date(text: str, form: str, key: str, back: bool) -> str | None:
     within = day - dt.date(1900, 1, 1).toordinal()
     if not 0 <= within < _ERA[0] * _ERA[1]:
         return None
-    left, right = permute(within % _ERA[0], within // _ERA[0], _ERA, _kind_key(key, "date"), back)
-    return (dt.date(1900, 1, 1) + dt.timedelta(left + right * _ERA[0])).strftime(form)
+    left, right = within % _ERA[0], within // _ERA[0]
+    while True:
+        left, right = permute(left, right, _ERA, _kind_key(key, "date"), back)
+        new = dt.date(1900, 1, 1) + dt.timedelta(left + right * _ERA[0])
+        # A date read month first must not become one that is read day first.
+        if form != _MONTH_FIRST or new.day > 12:
+            return new.strftime(form)
+
+
+def _day(text: str, key: str, back: bool) -> str | None:
+    """Day first; with slashes month first where that is the only date."""
+    new = _date(text, f"%d{text[2]}%m{text[2]}%Y", key, back)
+    return _date(text, _MONTH_FIRST, key, back) if new is None and text[2] == "/" and int(text[3:5]) > 12 else new
 
 
 def _address(text: str, key: str, back: bool) -> str | None:
@@ -140,7 +166,7 @@ _KINDS: dict[str, Callable[[str, str, bool], str | None]] = {
     "iban": _iban,
     "ip": _address,
     "iso": lambda x, key, back: _date(x, "%Y-%m-%d", key, back),
-    "day": lambda x, key, back: _date(x, f"%d{x[2]}%m{x[2]}%Y", key, back),
+    "day": _day,
     "phone": _phone,
     "ssn": lambda x, key, back: permute_characters(x, "ssn", key, back),
     "card": _card,
@@ -153,11 +179,16 @@ def pseudonymised(text: str | None, key: str, back: bool = False) -> tuple[str |
         return text, 0
     count = 0
 
-    def number(found: re.Match) -> str:
+    def numbers(part: str) -> str:
         nonlocal count
-        new = _KINDS[found.lastgroup](found[0], key, back)
-        count += new is not None
-        return found[0] if new is None else new
+        done, end = [], 0
+        while found := _NUMBER.search(part, end):
+            new = _KINDS[found.lastgroup](found[0], key, back)
+            count += new is not None
+            done += [part[end : found.start()], found[0] if new is None else new]
+            # What follows a card number may be a value of its own.
+            end = found.start() + len(new) if new and found.lastgroup == "card" else found.end()
+        return "".join([*done, part[end:]])
 
     def email(found: re.Match) -> str:
         nonlocal count
@@ -176,9 +207,9 @@ def pseudonymised(text: str | None, key: str, back: bool = False) -> tuple[str |
     spans += [(m, secret) for m in _SECRET.finditer(text)] if "=" in text or ":" in text else []
     for found, rewrite in sorted(spans, key=lambda x: x[0].start()):
         if found.start() >= end:
-            out += [_NUMBER.sub(number, text[end : found.start()]), rewrite(found)]
+            out += [numbers(text[end : found.start()]), rewrite(found)]
             end = found.end()
-    return "".join([*out, _NUMBER.sub(number, text[end:])]), count
+    return "".join([*out, numbers(text[end:])]), count
 
 
 def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
