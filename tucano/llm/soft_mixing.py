@@ -1,17 +1,19 @@
 """Mix a corpus to target weights when documents belong to domains only by degree.
 
 A classifier fitted on a labelled table gives every document a probability for
-each domain.  Projected-gradient least squares then fits one nonnegative rate
-per document (how often it should be read) so that the expected tokens of each
+each domain.  Constrained least squares then fits one nonnegative rate per
+document (how often it should be read) so that the expected tokens of each
 domain match the targets.  The rates start at 1 and move no further than needed.
 
-A rate follows from the document's own probabilities and the errors of the
-steps so far, a few numbers per step.  So a step is one pass over a stored table
-of probabilities, and only one sum per domain comes back.
+A rate follows from the document's own probabilities and one price per domain.
+So only the prices are searched for, by Newton steps: each is one pass over a
+stored table of probabilities, and a few sums per domain come back.  Rare domains
+are scaled by their own sums and converge as fast as large ones.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -28,8 +30,12 @@ FIT_ROWS = 1000
 PAIR_BUCKETS = 1024
 #: Share of tokens wanted from each domain; ``poor`` is text labelled as low quality.
 TARGETS = {"en": 0.50, "de": 0.19, "fr": 0.19, "es": 0.11, "poor": 0.01}
-STEPS = 60
+#: Largest error of a domain's tokens, as a share of what is wanted from it.
 TOLERANCE = 1e-3
+#: Steps in a row without a smaller error after which targets count as out of reach.
+PATIENCE = 6
+#: Lengths tried for each Newton step, in one pass.
+_LENGTHS = 0.5 ** np.arange(16)
 
 
 def pair_profile(text: str | None) -> np.ndarray:
@@ -73,13 +79,9 @@ def learn_domains(labelled: DataFrame, domains: list[str], fit_rows: int = FIT_R
     return fit_domains(data, rows["domain"].map(domains.index).to_numpy(), len(domains))
 
 
-def rates(posteriors: np.ndarray, errors: list[np.ndarray], step: float, momentum: float) -> np.ndarray:
-    """Document rates after one projected step per error, each step carried on by the last move."""
-    rate = ahead = np.ones(len(posteriors))
-    for error in errors:
-        new = np.maximum(0, ahead - step * (posteriors @ error))
-        rate, ahead = new, new + momentum * (new - rate)
-    return rate, ahead
+def rates(posteriors: np.ndarray, prices: np.ndarray) -> np.ndarray:
+    """Document rates at one price per domain: 1 less the document's share of the prices, if positive."""
+    return np.maximum(0, 1 - posteriors @ prices)
 
 
 def mixed(docs: DataFrame, weights: np.ndarray, targets: dict[str, float]) -> DataFrame:
@@ -89,6 +91,8 @@ def mixed(docs: DataFrame, weights: np.ndarray, targets: dict[str, float]) -> Da
     corpus size is set so that no wanted domain loses text.  ``copies`` rounds
     the rate up or down by a hash of the row, right on average.  A text without
     words has no tokens; its rate follows from its probabilities all the same.
+    Where no rates meet the targets, the nearest found are used and a warning
+    names the error left.
     Columns of these names in ``docs`` are replaced.
     """
     added = ["n_tokens", "domain", "domain_share", "rate", "copies"]
@@ -104,42 +108,59 @@ def mixed(docs: DataFrame, weights: np.ndarray, targets: dict[str, float]) -> Da
     key = F.xxhash64(*[F.col(c) for c in docs.columns]) if docs.columns else F.lit(0)
     table = stored(docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"), judged("text").alias("judged")).select("row", "key", "judged.*"), "domain-shares")
 
-    def totals(errors: list[np.ndarray], step: float, momentum: float) -> np.ndarray:
-        """Token-weighted sums over all documents: rate * share per domain, then share * share per pair."""
+    n = len(domains)
+
+    def totals(tries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token-weighted sums over all documents for each row of prices: half the squared rate, rate * share, and share * share where the rate is positive."""
 
         def add(batches):
-            total = np.zeros(len(domains) * (1 + len(domains)))
+            total = np.zeros((len(tries), 1 + n + n * n))
             for rows in batches:
                 if len(rows):
                     shares = np.frombuffer(b"".join(rows["shares"]), float).reshape(len(rows), -1)
-                    weighted = shares * rows["n_tokens"].to_numpy()[:, None]
-                    total += np.append(rates(shares, errors, step, momentum)[1] @ weighted, (shares.T @ weighted).ravel())
-            yield pd.DataFrame({"k": np.arange(len(total)), "total": total})
+                    tokens = rows["n_tokens"].to_numpy()
+                    weighted = shares * tokens[:, None]
+                    for k, prices in enumerate(tries):
+                        rate = rates(shares, prices)
+                        total[k] += np.concatenate([[rate**2 @ tokens / 2], rate @ weighted, (shares.T @ (weighted * (rate > 0)[:, None])).ravel()])
+            yield pd.DataFrame({"k": np.arange(total.size), "total": total.ravel()})
 
         sums = table.select("n_tokens", "shares").mapInPandas(add, "k int, total double").groupBy("k").agg(F.sum("total").alias("total")).collect()
-        out = np.zeros(len(domains) * (1 + len(domains)))
+        out = np.zeros(len(tries) * (1 + n + n * n))
         for r in sums:
             out[r["k"]] = r["total"]
-        return out
+        out = out.reshape(len(tries), -1)
+        return out[:, 0], out[:, 1 : 1 + n], out[:, 1 + n :].reshape(-1, n, n)
 
-    first = totals([], 0.0, 0.0)
-    have, overlap = first[: len(domains)], first[len(domains) :].reshape(len(domains), -1)
+    prices = np.zeros(n)
+    value, have, overlap = (x[0] for x in totals(prices[None]))
     size = max(1.0, have.sum())
     share = np.array([targets[d] for d in domains]) / sum(targets.values())
     main = share >= 0.05
     goal = share * max((have[main] / size / share[main]).max(initial=0), 1.0)
-    curve = np.linalg.eigvalsh(overlap / size)
-    step = 1 / max(curve.max(), 1e-9)
-    slow = np.sqrt(max(curve[curve > 1e-4].min(initial=1.0) * step, 1e-4))
-    momentum = (1 - slow) / (1 + slow)
-    errors = [have / size - goal]
-    while len(errors) < STEPS and np.abs(errors[-1]).max() > TOLERANCE and have.sum():
-        errors.append(totals(errors, step, momentum)[: len(domains)] / size - goal)
+    value, error = value / size, have / size - goal
+    off = lambda error: float((np.abs(error) / np.maximum(goal, 1e-9)).max())
+    nearest, stalled = (off(error), prices, error), 0
+    while have.sum() and nearest[0] > TOLERANCE and stalled < PATIENCE:
+        move = np.linalg.solve(overlap / size + 1e-9 * np.eye(n), error)
+        tries = prices + _LENGTHS[:, None] * move
+        values, sums, overlaps = totals(tries)
+        # The right prices are where this convex function is least; its slope is the error.
+        values = values / size + tries @ goal
+        best = int(values.argmin())
+        if not values[best] < value - 1e-12 * abs(value):
+            break
+        prices, value, error, overlap = tries[best], values[best], sums[best] / size - goal, overlaps[best]
+        stalled = 0 if off(error) < 0.99 * nearest[0] else stalled + 1
+        nearest = min(nearest, (off(error), prices, error), key=lambda x: x[0])
+    _, prices, error = nearest
+    if have.sum() and nearest[0] > TOLERANCE:
+        warnings.warn(f"targets cannot be met; tokens off by, as a share of the corpus: {dict(zip(domains, error.round(6).tolist(), strict=True))}", stacklevel=2)
 
     @F.pandas_udf("domain string, domain_share array<double>, rate double")
     def rated(shares: pd.Series) -> pd.DataFrame:
         own = np.frombuffer(b"".join(shares), float).reshape(len(shares), len(domains))
-        return pd.DataFrame({"domain": [domains[k] for k in own.argmax(axis=1)], "domain_share": list(own), "rate": rates(own, errors, step, momentum)[0]})
+        return pd.DataFrame({"domain": [domains[k] for k in own.argmax(axis=1)], "domain_share": list(own), "rate": rates(own, prices)})
 
     chance = F.pmod("key", F.lit(1 << 20)) / F.lit(float(1 << 20))
     out = table.withColumn("rated", rated("shares"))
