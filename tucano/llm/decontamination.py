@@ -34,8 +34,7 @@ from tucano.sources.tables import table_path
 EDIT_PERCENT = 20
 #: Words in a row that are looked up first; shorter items are looked up as a whole.
 ANCHOR_WORDS = 3
-#: Repetitions of the embedding and coordinates sampled from each, for a recall above 0.99.
-REPETITIONS = 24
+#: Coordinates sampled from each repetition of the embedding.
 SAMPLED = 3
 #: Items sent to the tasks at once.
 PART_ITEMS = 20_000
@@ -43,14 +42,23 @@ PART_ITEMS = 20_000
 _LEAKS = "array<struct<item_id: long, start: int, words: int, distance: int>>"
 
 
+def repetitions(size: int) -> int:
+    """Repetitions of the embedding for a recall above 0.99 at the full edit limit.
+
+    The more words are changed, the fewer walks come together again, so the
+    number grows with the item.
+    """
+    return 24 + size * 3 // 4
+
+
 def embed_keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """Bucket keys of the windows ``words[start : start + size]``: one row per window, one column per repetition."""
-    rng = np.random.default_rng(size)
+    rng, turns = np.random.default_rng(size), repetitions(size)
     # A walk moves on every other step on average, so early steps are reached by all windows.
-    steps = np.sort(rng.integers(0, max(1, 3 * size // 2), (REPETITIONS, SAMPLED)), axis=1)
-    at = np.zeros((len(starts), REPETITIONS), np.int64)
-    keys = np.zeros((len(starts), REPETITIONS), np.uint64)
-    coins = rng.integers(0, 1 << 63, REPETITIONS, dtype=np.uint64)
+    steps = np.sort(rng.integers(0, max(1, 3 * size // 2), (turns, SAMPLED)), axis=1)
+    at = np.zeros((len(starts), turns), np.int64)
+    keys = np.zeros((len(starts), turns), np.uint64)
+    coins = rng.integers(0, 1 << 63, turns, dtype=np.uint64)
     padded = np.append(words, np.uint64(0))
     for step in range(int(steps.max()) + 1):
         symbol = np.where(at < size, padded[np.minimum(starts[:, None] + at, len(words))], np.uint64(0))
