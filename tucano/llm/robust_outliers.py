@@ -27,7 +27,7 @@ MOST_REPEATED_PERCENT = 50
 #: Share of a group's documents that the estimate is drawn from.
 CORE_SHARE = 0.75
 CONCENTRATION_STEPS = 3
-#: Documents a language and source need for an estimate of their own; smaller ones are judged with their language's.
+#: Documents a language and source need for an estimate of their own; smaller ones are judged by their whole language, rare languages by all documents.
 LEAST_GROUP = 100
 #: Spread added to each log statistic, so that one which hardly varies rejects nothing by itself.
 FLOORS = {"word_length": 0.1, "symbols": 0.15, "dup_lines": 0.6, "repeats": 0.5}
@@ -135,9 +135,10 @@ def judged(docs: DataFrame) -> DataFrame:
 
     ``kept`` is false where the base limits fail or the distance is beyond
     :data:`LIMIT`.  Missing languages and sources form groups of their own.
-    Documents of a language with fewer than :data:`LEAST_GROUP` left over are
-    judged by the base limits alone; their distance is null.  Repeated rows
-    each count.  Columns other than ``doc_id, text, lang, source`` are ignored.
+    Small groups are judged by an estimate over their whole language, and those
+    of a language below :data:`LEAST_GROUP` by one over all documents.  Only a
+    table below that is judged by the base limits alone, with null distances.
+    Repeated rows each count.  Columns other than ``doc_id, text, lang, source`` are ignored.
     """
     counts = stored(text_statistics(docs), "text-statistics")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
@@ -148,12 +149,22 @@ def judged(docs: DataFrame) -> DataFrame:
         "of_lang": F.coalesce("lang", F.lit("")), "of_source": F.coalesce("source", F.lit("")),
     })
     tried = rows.where(~F.col("base_failed"))
-    sizes = tried.groupBy("of_lang", "of_source").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_GROUP).select("of_lang", "of_source", F.col("of_source").alias("own"))
-    grouped = tried.join(bounded_broadcast(stored(sizes, "group-sizes")), ["of_lang", "of_source"], "left").withColumn("of_source", F.coalesce("own", F.lit("\0rest"))).drop("own")
-    large = grouped.groupBy("of_lang", "of_source").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_GROUP).drop("n")
-    large = stored(large, "groups")
-    estimated = mahalanobis(grouped.join(bounded_broadcast(large), ["of_lang", "of_source"], "left_semi"), ["of_lang", "of_source"])
-    few = grouped.join(bounded_broadcast(large), ["of_lang", "of_source"], "left_anti").withColumn("distance", F.lit(None).cast("double"))
+    sizes = stored(tried.groupBy("of_lang", "of_source").agg(F.count(F.lit(1)).alias("n")), "group-sizes")
+    langs = stored(sizes.groupBy("of_lang").agg(F.sum("n").alias("of_all"), F.min("n").alias("least")), "language-sizes")
+    total, rarest = langs.agg(F.coalesce(F.sum("of_all"), F.lit(0)), F.coalesce(F.min("of_all"), F.lit(0))).first()
+    # A row takes part in each estimate that it belongs to and that is needed, and is judged by one.
+    own, common = F.col("n") >= LEAST_GROUP, F.col("of_all") >= LEAST_GROUP
+    part = lambda needed, lang, source, judges: F.when(needed, F.struct(lang.alias("of_lang"), source.alias("of_source"), judges.alias("judges")))
+    parts = F.array(
+        part(own, F.col("of_lang"), F.col("of_source"), own),
+        part(common & (F.col("least") < LEAST_GROUP), F.col("of_lang"), F.lit("\0all"), ~own),
+        part(F.lit(rarest < LEAST_GROUP <= total), F.lit("\0all"), F.lit("\0all"), ~common),
+    )
+    groups = stored(sizes.join(bounded_broadcast(langs), "of_lang").select("of_lang", "of_source", F.filter(parts, lambda x: x.isNotNull()).alias("parts")), "groups")
+    grouped = tried.join(bounded_broadcast(groups), ["of_lang", "of_source"]).drop("of_lang", "of_source")
+    estimated = mahalanobis(grouped.withColumn("part", F.explode("parts")).select("*", "part.*").drop("part", "parts"), ["of_lang", "of_source"])
+    estimated = estimated.where("judges").drop("judges")
+    few = tried.where(F.lit(total < LEAST_GROUP)).withColumn("distance", F.lit(None).cast("double"))
     out = estimated.unionByName(few).unionByName(rows.where("base_failed").withColumn("distance", F.lit(None).cast("double")))
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= LIMIT, F.lit(True))
     return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "distance")
