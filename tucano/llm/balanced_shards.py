@@ -2,8 +2,10 @@
 
 Documents with the same link value (here: the same text) are neighbours.  Every
 row starts in a shard drawn by hash.  In each round a link group moves to the
-shard that holds most of it, as far as the shards' quotas of free places allow;
-a last step levels the shards to within one row of each other, taking rows
+shard that holds most of it, as far as the shards' quotas of free places allow.
+Groups still scattered then share out the places that the others leave, each whole.
+Large groups are placed first, one by one, and fill shards of their own where they
+must be split.  A last step levels the shards to within one row of each other, taking rows
 without neighbours first so that it cuts as few links as possible.
 
 Everything is DataFrame arithmetic.  Propagation runs on one row per link group
@@ -21,19 +23,43 @@ from tucano.sources.tables import table_path
 
 SHARDS = 24
 ROUNDS = 4
+#: Groups beyond this part of a shard are placed one by one; there are at most ``shards`` times as many.
+_LARGE_PART = 32
 #: Rows numbered together within a shard, on average.
 _BUCKET_ROWS = 50_000
 _MOST_BUCKETS = 4096
 
 
-def _propagate(groups: DataFrame, target: int, rounds: int) -> DataFrame:
+def _place_large(pieces: list[tuple[int, int, int]], target: int, shards: int) -> tuple[list[tuple[int, int, int]], list[int]]:
+    """``(group, shard, home)`` of ``(group, shard, n)`` pieces, largest group first, and the rows of each home."""
+    groups, load, homes = {}, [0] * shards, []
+    for group, shard, n in sorted(pieces):
+        groups.setdefault(group, []).append((shard, n))
+    for group, parts in sorted(groups.items(), key=lambda x: (-sum(n for _, n in x[1]), x[0])):
+        home = load.index(min(load))
+        for shard, n in parts:
+            if load[home] + (n + 1) // 2 > target:
+                home = load.index(min(load))
+            load[home] += n
+            homes.append((group, shard, home))
+    return homes, load
+
+
+def _propagate(groups: DataFrame, target: int, rounds: int, shards: int) -> DataFrame:
     """Where each linked row's group sends it: ``link, shard, home`` by label propagation.
 
     ``groups`` has the rows of each link group per starting ``shard`` in ``n``.
     Rows without neighbours can be moved later at no cost, so a shard has room
     for linked rows up to ``target``.
     """
-    state = groups.withColumn("home", F.col("shard"))
+    large = groups.groupBy("link").agg(F.sum("n").alias("all")).where(F.col("all") * _LARGE_PART > target).select("link")
+    large = stored(groups.join(large, "link", "left_semi"), "large-groups")
+    pieces = [tuple(r) for r in large.select(F.xxhash64("link"), "shard", "n").collect()]
+    placed, taken = _place_large(pieces, target, shards)
+    placed = groups.sparkSession.createDataFrame(placed, "group long, shard int, home int")
+    placed = large.withColumn("group", F.xxhash64("link")).join(F.broadcast(placed), ["group", "shard"]).select("link", "shard", "home")
+
+    state = groups.join(large.select("link").distinct(), "link", "left_anti").withColumn("home", F.col("shard"))
     for turn in range(rounds):
         held = state.groupBy("link", "home").agg(F.sum("n").alias("n"))
         draw = F.xxhash64("link", "home", F.lit(turn))
@@ -44,12 +70,25 @@ def _propagate(groups: DataFrame, target: int, rounds: int) -> DataFrame:
         if not wanted:
             break
         # A shard takes the share of the wanted moves that its free places allow, group by group.
-        quota = {k: min(1.0, max(0, target - load.get(k, 0)) / n) for k, n in wanted.items()}
+        quota = {k: min(1.0, max(0, target - taken[k] - load.get(k, 0)) / n) for k, n in wanted.items()}
         share = F.coalesce(F.element_at(_literal_map(quota), F.col("to")), F.lit(0.0))
         chance = F.pmod(F.xxhash64("link", F.lit(turn), F.lit("move")), F.lit(1 << 20)) / F.lit(float(1 << 20))
         chosen = best.where(chance < share).select("link", "to")
         state = stored(state.join(chosen, "link", "left").withColumn("home", F.coalesce("to", "home")).drop("to"), "shard-groups")
-    return state.select("link", "shard", "home")
+
+    scattered = state.groupBy("link").agg(F.min("home").alias("low"), F.max("home").alias("high")).where("low <> high").select("link")
+    scattered = stored(scattered, "scattered-groups")
+    settled = state.join(scattered, "link", "left_anti").groupBy("home").agg(F.sum("n").alias("n")).collect()
+    for r in settled:
+        taken[r["home"]] += r["n"]
+    free = [max(0, target - n) for n in taken]
+    # A group draws one of the free places, so shards fill up evenly.
+    draw = F.pmod(F.xxhash64("link", F.lit("settle")), F.lit(max(1, sum(free))))
+    to = F.lit(shards - 1)
+    for k in reversed(range(shards - 1)):
+        to = F.when(draw < sum(free[: k + 1]), k).otherwise(to)
+    state = state.join(scattered.withColumn("to", to), "link", "left").withColumn("home", F.coalesce("to", "home"))
+    return state.select("link", "shard", "home").union(placed)
 
 
 def _literal_map(values: dict[int, float | int]) -> Column:
@@ -76,7 +115,7 @@ def balanced_shards(rows: DataFrame, link: list[str], shards: int = SHARDS, roun
     groups = stored(per_shard.join(linked, "link", "left_semi"), "shard-groups")
     total = placed.count()
     target = -(-total // shards)
-    homes = _propagate(groups, target, rounds)
+    homes = _propagate(groups, target, rounds, shards)
 
     buckets = min(_MOST_BUCKETS, 1 + total // (shards * _BUCKET_ROWS))
     # Rows without neighbours stand last, so that levelling takes them first.
