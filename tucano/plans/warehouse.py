@@ -29,16 +29,16 @@ class TableSpec:
 
 TABLES = {
     "raw.tourism_data": TableSpec(
-        "id bigint, source string, extracted_at timestamp_ntz, payload string, url string, feed string, batch_id string",
+        "id bigint, source string, extracted_at timestamp_ntz, payload string, url string, file string, feed string, batch_id string",
         ("feed", "batch_id"),
     ),
     "staging.cleaned_tourism": TableSpec(
-        "id bigint, reference_date date, visitors int, origin string, created_at timestamp_ntz, feed string, batch_id string",
+        "id bigint, reference_date date, visitors int, origin string, created_at timestamp_ntz, file string, feed string, batch_id string",
         ("feed", "batch_id"),
         ("reference_date",),
     ),
     "staging.arrival_rejects": TableSpec(
-        "url string, line_no bigint, reason string, created_at timestamp_ntz, batch_id string",
+        "url string, line_no bigint, reason string, created_at timestamp_ntz, file string, batch_id string",
         ("batch_id",),
     ),
     "staging.series_rejects": TableSpec(
@@ -73,8 +73,13 @@ TABLES = {
     ),
     "analytics.monthly_visitors": TableSpec("year int, month int, total_visitors bigint"),
 }
-#: Bookkeeping beside the layers: which loads began and ended, and the raw ids they handled.
+#: Columns that a load may leave out: the file that a row stems from.
+OPTIONAL = ("file",)
+#: Bookkeeping beside the layers: which files were read, which loads began and ended, and the raw ids they handled.
 LOGS = {
+    "log.feed_files": TableSpec(
+        "file string, url string, fetched_at timestamp_ntz, is_arrivals boolean, run int, batch_id string", ("batch_id",)
+    ),
     "log.visitation_loads": TableSpec("load_id string, finished boolean, id_block bigint, n_ids bigint, ids_hash bigint"),
 }
 
@@ -144,7 +149,8 @@ class Warehouse:
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
         spec = self.spec(name)
         fields = _struct(spec.schema).fields
-        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+        missing = [c for c in OPTIONAL if c not in df.columns]
+        out = df.select(*[(F.lit(None) if f.name in missing else F.col(f.name)).cast(f.dataType).alias(f.name) for f in fields])
         if spec.sort_by:
             out = out.sortWithinPartitions(*spec.sort_by)
         return out

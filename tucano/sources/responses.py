@@ -27,9 +27,9 @@ class FeedUrls:
 FEEDS = FeedUrls()
 
 
-def distinct_rows(responses: DataFrame) -> DataFrame:
-    """Identical logged fetches count once."""
-    return responses.select("url", "status", "fetched_at", "body").distinct()
+def distinct_rows(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Identical logged fetches count once; ``keep`` names further columns."""
+    return responses.select("url", "status", "fetched_at", "body", *keep).distinct()
 
 
 def with_kind(responses: DataFrame) -> DataFrame:
@@ -66,11 +66,12 @@ def latest_per_url(responses: DataFrame, cols: list[str]) -> DataFrame:
     return responses.groupBy("url").agg(packed).select("url", "_latest.fetched_at", *[f"_latest.{c}" for c in cols])
 
 
+def is_arrivals_url(feeds: FeedUrls = FEEDS) -> Column:
+    """Whether ``url`` is a download of an arrivals CSV."""
+    return F.col("url").startswith(feeds.arrivals) & F.col("url").endswith(feeds.arrivals_suffix)
+
+
 def arrivals_files(responses: DataFrame, feeds: FeedUrls = FEEDS) -> DataFrame:
     """Latest successful download of each arrival CSV url: (url, fetched_at, body)."""
-    files = responses.where(
-        (F.col("status") == 200)
-        & F.col("url").startswith(feeds.arrivals)
-        & F.col("url").endswith(feeds.arrivals_suffix)
-    )
+    files = responses.where((F.col("status") == 200) & is_arrivals_url(feeds))
     return latest_per_url(files, ["body"])
