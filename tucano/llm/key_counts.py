@@ -16,18 +16,20 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Text per block.  A block is held by one task at a time.
-BLOCK_BYTES = 16 << 20
+#: Text per block, whatever the size of the corpus.  A block is held by one task at a time.
+BLOCK_BYTES = 8 << 20
+#: Text per range of keys.  There are fewer ranges than blocks, so that blocks send them longer arrays.
+RANGE_BYTES = 16 << 20
 LEAST_BLOCKS = 128
 #: The bit of a total that marks one block among those that hold the key.
 FIRST = np.uint32(1 << 31)
 
 
 def in_blocks(docs: DataFrame, *more: str) -> tuple[DataFrame, int]:
-    """``doc_id``, ``text`` and the named columns with each row's block; log2 of the number of blocks."""
+    """``doc_id``, ``text`` and the named columns with each row's block; log2 of the number of key ranges."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(LEAST_BLOCKS, size // BLOCK_BYTES).bit_length() - 1
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << bits)).cast("int")
+    blocks, bits = max(LEAST_BLOCKS, -(-size // BLOCK_BYTES)), max(LEAST_BLOCKS, size // RANGE_BYTES).bit_length() - 1
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *more, block.alias("block")), bits
 
 
@@ -45,15 +47,15 @@ def key_totals(
 
     def send(*rows: pd.DataFrame) -> pd.DataFrame:
         keys, counts = counted(*rows)
-        cuts = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+        parts, cuts = np.unique(keys >> np.uint64(64 - bits), return_index=True)
         if width is np.uint32:
             keys = (keys << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
-        spans = [s for s in zip(np.r_[0, cuts], np.r_[cuts, len(keys)], range(1 << bits), strict=True) if s[1] > s[0]]
+        spans = list(zip(cuts, np.r_[cuts, len(keys)][1:], strict=True))
         return pd.DataFrame({
-            "part": np.array([p for _, _, p in spans], np.int32),
+            "part": parts.astype(np.int32),
             "block": np.int32(rows[0]["block"].iloc[0]) if len(rows[0]) else np.int32(0),
-            "keys": [keys[a:b].tobytes() for a, b, _ in spans],
-            "counts": [counts[a:b].astype(np.uint32).tobytes() for a, b, _ in spans],
+            "keys": [keys[a:b].tobytes() for a, b in spans],
+            "counts": [counts[a:b].astype(np.uint32).tobytes() for a, b in spans],
         })
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:

@@ -22,8 +22,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import sentencepiece
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,6 +69,8 @@ class Tokenizer:
 
 def byte_ranks(path: str) -> Tokenizer:
     """Byte-level pair encoding from a file of base64 tokens and their ranks."""
+    import tiktoken
+
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -79,6 +79,8 @@ def byte_ranks(path: str) -> Tokenizer:
 
 def pieces(path: str) -> Tokenizer:
     """Pieces of a sentencepiece model, which puts the space before the text itself."""
+    import sentencepiece
+
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     names = map(model.id_to_piece, range(model.get_piece_size()))
     tokens = {i: bytes([int(x[3:-1], 16)]) if model.is_byte(i) else x.replace("\u2581", " ").encode() for i, x in enumerate(names)}

@@ -46,7 +46,7 @@ _SWAP = {term: terms[(i + 1) % len(terms)] for terms in IDENTITY_TERMS.values()
 
 _WORD = re.compile(r"[^\W\d_]+")
 _BEGINNINGS = range(3, 11)
-_MEMO_WORDS = 500_000
+_MEMO_WORDS = 200_000
 #: One word with a feature in this many distinct words counts in full.
 _FULL_DENSITY = 70
 #: Words in a row that are scored together; each stretch shares half of them with the next.
