@@ -48,6 +48,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def few_rows_a_batch(spark: SparkSession, rows: int = 500, size: str = "4m") -> None:
+    """Send Python workers few rows at a time from now on, for rows that hold whole texts.
+
+    The default batches would hold tens of megabytes of text in the executor and
+    again in each of its workers.  A lower number of rows already set stays.
+    """
+    now = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    if not 0 < now <= rows:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def run_timestamp() -> _dt.datetime:
     """The run clock: current UTC time without zone, to the microsecond."""
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
