@@ -66,6 +66,7 @@ CASES = [
     ("visitation_unprocessed", visitation.visitation_unprocessed, visitation.VISITATION_UNPROCESSED_SQL),
     ("visitation_resume_after_stop", visitation.visitation_resume_after_stop, visitation.VISITATION_RESUME_AFTER_STOP_SQL),
     ("stored_star_kpi", stored_star.stored_star_kpi, stored_star.STORED_STAR_KPI_SQL),
+    ("monthly_totals_upkeep", stored_star.monthly_totals_upkeep, stored_star.MONTHLY_TOTALS_UPKEEP_SQL),
     ("stored_monthly_history", stored_star.stored_monthly_history, stored_star.STORED_MONTHLY_HISTORY_SQL),
     ("stored_origin_merge", stored_star.stored_origin_merge, stored_star.STORED_ORIGIN_MERGE_SQL),
     ("monthly_feed_overview", overview.monthly_feed_overview, overview.MONTHLY_FEED_OVERVIEW_SQL),

@@ -112,7 +112,7 @@ def test_a_second_staging_load_adds_no_facts(spark, small_dir, scratch_dir):
 
 def test_landing_series_leaves_earlier_raw_rows_alone(spark, small_dir, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
-    row = (41, "IBGE", NOW, "[]", None, "IBGE", "landed")
+    row = (41, "IBGE", NOW, "[]", None, None, "IBGE", "landed")
     wh.append("raw.tourism_data", spark.createDataFrame([row], TABLES["raw.tourism_data"].schema))
     land_series(wh, read_table(spark, small_dir, "feed_responses"), "b1", NOW)
     rows = [tuple(r) for r in wh.read("raw.tourism_data").orderBy("id").collect()]

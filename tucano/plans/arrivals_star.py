@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tucano.functions.dates import date_key
 from tucano.operators.dimensions import attach_keys, bounded_broadcast, merge_members
-from tucano.operators.keys import assign_dense_ids, current_max, unique_row_ids
+from tucano.operators.keys import assign_dense_ids, current_max, null_safe_condition, unique_row_ids
 from tucano.plans.warehouse import Warehouse
 from tucano.session import new_run_folder, run_timestamp, time_literal
 from tucano.sources.tables import read_table
@@ -174,16 +174,39 @@ def keyed_facts(wh: Warehouse, rows: DataFrame) -> DataFrame:
     return attach_keys(attach_keys(rows, dates, ["reference_date"]), origins, ["origin"])
 
 
+def fact_months(facts: DataFrame) -> DataFrame:
+    """(year, month, total_visitors) of the star's facts; a date's id holds its year and month."""
+    month = F.expr("date_id div 100 % 100").cast("int")
+    return facts.groupBy("year", month.alias("month")).agg(F.sum("visitors").cast("bigint").alias("total_visitors"))
+
+
 def refresh_monthly(wh: Warehouse) -> None:
     """Replace analytics.monthly_visitors with totals over the whole star."""
-    facts = wh.read("dw.fact_tourism").select("date_id", "visitors")
-    dates = wh.read("dw.dim_date").select("date_id", "year", "month")
-    monthly = (
-        facts.join(bounded_broadcast(dates), "date_id")
-        .groupBy("year", "month")
-        .agg(F.sum("visitors").cast("bigint").alias("total_visitors"))
-    )
-    wh.overwrite("analytics.monthly_visitors", monthly)
+    wh.overwrite("analytics.monthly_visitors", fact_months(wh.read("dw.fact_tourism")))
+
+
+def update_months(wh: Warehouse, added: DataFrame) -> None:
+    """Renew the stored totals of the months that facts were added to; other months stay as stored.
+
+    ``added`` holds the ``date_id`` of the new facts.  Only the years they fall in
+    are read.  Doing it again, or after later loads, gives the same totals.
+    """
+    months = [r.month for r in added.select(F.expr("date_id div 100").cast("int").alias("month")).distinct().collect()]
+    if months:
+        touched = F.col("year").isin(sorted({m // 100 for m in months})) & F.expr("date_id div 100").cast("int").isin(months)
+        wh.replace_parts("analytics.monthly_visitors", fact_months(wh.read("dw.fact_tourism").where(touched)))
+
+
+def held_facts(wh: Warehouse, keyed: DataFrame) -> DataFrame:
+    """The star's (date_id, origin_id, visitors) among those of ``keyed``.
+
+    Only the years of ``keyed`` are read, and the new rows go to the stored facts,
+    which stay where they are unless a load is too large to broadcast.
+    """
+    triple = ["date_id", "origin_id", "visitors"]
+    years = [r.year for r in keyed.select(F.expr("date_id div 10000").cast("int").alias("year")).distinct().collect()]
+    stored, new = wh.read("dw.fact_tourism").where(F.col("year").isin(years)).select(*triple), bounded_broadcast(keyed.select(*triple))
+    return stored.join(new, null_safe_condition(stored, new, triple), "left_semi")
 
 
 def load_staging_into_star(
@@ -204,7 +227,8 @@ def load_staging_into_star(
     insert_dates(wh, triples)
     insert_origins(wh, triples)
     keyed = keyed_facts(wh, triples)
-    existing = wh.read("dw.fact_tourism").select("date_id", "origin_id", "visitors").distinct()
+    keyed, _ = wh.materialize(keyed, "star-a-keyed")
+    existing = held_facts(wh, keyed).distinct()
     cond = (
         (keyed["date_id"] == existing["date_id"])
         & (keyed["origin_id"] == existing["origin_id"])
@@ -219,7 +243,8 @@ def load_staging_into_star(
         .withColumn("batch_id", F.lit(batch_id))
     )
     wh.append("dw.fact_tourism", facts)
-    refresh_monthly(wh)
+    # All months of the load, so that a load taken up again renews what a stopped one left.
+    update_months(wh, keyed)
     return new.select("reference_date", "origin", "visitors", "date_id")
 
 
@@ -248,4 +273,4 @@ def monthly_view_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         "visitors", F.coalesce(F.col("visitors"), F.lit(0))
     )
     load_staging_into_star(wh, staged, None, "b1", run_timestamp())
-    return wh.read("analytics.monthly_visitors").orderBy(F.desc("year"), F.desc("month"))
+    return wh.read("analytics.monthly_visitors").select("year", "month", "total_visitors").orderBy(F.desc("year"), F.desc("month"))

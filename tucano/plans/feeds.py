@@ -49,7 +49,7 @@ def raw_feed_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
             source_feed(F.col("source")).alias("feed"),
             "source",
             "extracted_at",
-            (json_kind(F.col("payload")) == F.lit("invalid")).alias("_bad"),
+            (~is_json_value(json_kind(F.col("payload")))).alias("_bad"),
         )
         .groupBy("feed")
         .agg(

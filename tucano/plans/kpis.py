@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tucano.functions.dates import check_months, minus_months
+from tucano.operators.dimensions import bounded_broadcast
 from tucano.plans.arrivals_star import monthly_totals, star_dates, star_facts
 from tucano.plans.warehouse import Warehouse
 from tucano.session import new_run_folder, run_timestamp
@@ -107,6 +108,17 @@ def trailing_daily(facts: DataFrame, dates: DataFrame, months: int, by: list[str
     )
 
 
+def loaded_daily(wh: Warehouse, months: int) -> DataFrame:
+    """Visitors per date over the trailing ``months`` of a loaded warehouse; only the years of the window are read."""
+    check_months(months)
+    dates = wh.read("dw.dim_date")
+    # The start is known before the facts are planned, so that old years' folders are never listed for reading.
+    start = anchor_frame(dates, months).first()["start_date"]
+    window = dates.where(F.col("date_value") >= F.lit(start)).select("date_id", "date_value")
+    facts = wh.read("dw.fact_tourism").where(F.col("year") >= F.year(F.lit(start))).select("date_id", "visitors")
+    return facts.join(bounded_broadcast(window), "date_id").groupBy(F.col("date_value").alias("date")).agg(F.sum("visitors").cast("bigint").alias("visitors"))
+
+
 def kpi_anchor(spark: SparkSession, tables_dir: str, months: int = 12) -> DataFrame:
     """Latest date of the arrivals star and the start of the trailing window."""
     staged = read_table(spark, tables_dir, "staged_arrivals")

@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tucano.functions.dates import date_key
 from tucano.operators.dimensions import bounded_broadcast, merge_members
 from tucano.operators.keys import current_max, unique_row_ids
-from tucano.plans.arrivals_star import monthly_totals
+from tucano.plans.arrivals_star import monthly_totals, update_months
 from tucano.plans.kpis import trailing_daily
 from tucano.plans.warehouse import Warehouse
 from tucano.session import new_run_folder, run_timestamp, time_literal
@@ -55,6 +56,13 @@ SELECT origin_id, origin,
 FROM counted
 """
 
+# DuckDB statement stating what monthly_totals_upkeep returns.
+MONTHLY_TOTALS_UPKEEP_SQL = """
+SELECT year(date_value)::INT AS year, month(date_value)::INT AS month, sum(visitors)::BIGINT AS total_visitors,
+       max(CASE WHEN created_at < TIMESTAMP '2025-01-01' THEN 1 WHEN date_value >= DATE '2024-01-01' THEN 2 ELSE 3 END)::INT AS last_load
+FROM stored_arrivals JOIN stored_dates USING (date_id) GROUP BY 1, 2
+"""
+
 
 @dataclass(frozen=True)
 class Star:
@@ -136,6 +144,24 @@ def merge_origins(wh: Warehouse, star: Star) -> tuple[Star, DataFrame]:
     return Star(facts, star.dates, origins), merges
 
 
+def load_in_turn(wh: Warehouse, star: Star, loads: list[Column]) -> DataFrame:
+    """Load the star's facts part by part, keeping the monthly totals current after each.
+
+    ``loads`` picks the facts of each load, also by their ``date_value``.  Facts of
+    unknown dates don't count.  Returns ``year, month, total_visitors`` as stored and
+    ``last_load``, the number of the last load with a fact for the month.
+    """
+    dates = star.dates.select("date_id", "date_value")
+    dated = star.facts.join(bounded_broadcast(dates), "date_id").withColumn("date_id", date_key(F.col("date_value")))
+    for n, chosen in enumerate(loads, 1):
+        batch = {"load": "stored", "batch_id": str(n)}
+        wh.replace_batch("dw.fact_tourism", batch, dated.where(chosen).withColumns({k: F.lit(v) for k, v in batch.items()}))
+        update_months(wh, wh.read("dw.fact_tourism").where((F.col("load") == "stored") & (F.col("batch_id") == str(n))))
+    month = F.expr("date_id div 100 % 100").cast("int").alias("month")
+    last = wh.read("dw.fact_tourism").groupBy("year", month).agg(F.max(F.col("batch_id").cast("int")).alias("last_load"))
+    return wh.read("analytics.monthly_visitors").join(last, ["year", "month"]).select("year", "month", "total_visitors", "last_load")
+
+
 # -- queries ------------------------------------------------------------------
 def stored_star_kpi(spark: SparkSession, tables_dir: str, months: int = 12) -> DataFrame:
     """Visitors per date over the trailing ``months`` of the loaded star."""
@@ -150,6 +176,13 @@ def stored_monthly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly.select(F.make_date("year", "month", F.lit(1)).alias("date"), F.col("total_visitors").alias("visitors")).orderBy("date")
 
 
+def monthly_totals_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly totals kept current over three loads: facts up to 2024, later ones of recent months, then the rest."""
+    wh = Warehouse(spark, new_run_folder(spark, "monthly-upkeep"))
+    early, recent = F.col("created_at") < time_literal("2025-01-01 00:00:00"), F.col("date_value") >= F.lit("2024-01-01").cast("date")
+    return load_in_turn(wh, stored_star(spark, tables_dir), [early, ~early & recent, ~early & ~recent])
+
+
 def stored_star_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts that all staged rows add to the loaded star, with the ids they got."""
     wh = Warehouse(spark, new_run_folder(spark, "star-update"))

@@ -10,21 +10,25 @@ rewrite replaces the whole ``batch_id`` partition.
 
 from __future__ import annotations
 
+import functools
 import re
 import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
 class TableSpec:
+    """``derived`` names a column that is worked out from the others while writing, and how."""
+
     schema: str
     partitions: tuple = ()
     sort_by: tuple = ()
+    derived: tuple = ()
 
 
 TABLES = {
@@ -57,9 +61,10 @@ TABLES = {
     "dw.dim_date": TableSpec("date_id int, date_value date, year int, month int, day int"),
     "dw.dim_origin": TableSpec("origin_id bigint, origin string"),
     "dw.fact_tourism": TableSpec(
-        "fact_id bigint, date_id int, origin_id bigint, visitors int, created_at timestamp_ntz, load string, batch_id string",
-        ("load", "batch_id"),
-        ("date_id",),
+        "fact_id bigint, date_id int, origin_id bigint, visitors int, created_at timestamp_ntz, load string, batch_id string, year int",
+        ("load", "batch_id", "year"),
+        ("year", "date_id"),
+        ("year", "date_id div 10000"),
     ),
     "dw.dim_calendar": TableSpec(
         "date_id date, year int, quarter int, month int, month_name string, week int, day int"
@@ -71,7 +76,7 @@ TABLES = {
         ("year",),
         ("year", "date_id"),
     ),
-    "analytics.monthly_visitors": TableSpec("year int, month int, total_visitors bigint"),
+    "analytics.monthly_visitors": TableSpec("total_visitors bigint, year int, month int", ("year", "month")),
 }
 #: Columns that a load may leave out: the file that a row stems from.
 OPTIONAL = ("file",)
@@ -149,6 +154,8 @@ class Warehouse:
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
         spec = self.spec(name)
         fields = _struct(spec.schema).fields
+        if spec.derived:
+            df = df.withColumn(spec.derived[0], F.expr(spec.derived[1]))
         missing = [c for c in OPTIONAL if c not in df.columns]
         out = df.select(*[(F.lit(None) if f.name in missing else F.col(f.name)).cast(f.dataType).alias(f.name) for f in fields])
         if spec.sort_by:
@@ -192,20 +199,37 @@ class Warehouse:
     def replace_batch(self, name: str, batch: dict[str, str], df: DataFrame) -> None:
         """Make ``df`` all that the table holds of a batch, also when it has no rows.
 
-        ``batch`` names the value of each partition column, which every row of ``df`` has.
+        ``batch`` names the value of each leading partition column, which every row
+        of ``df`` has.
         """
         spec = self.spec(name)
-        if set(batch) != set(spec.partitions):
+        finer = spec.partitions[len(batch) :]
+        if tuple(batch) != spec.partitions[: len(batch)]:
             raise ValueError(f"{name} is partitioned by {spec.partitions}, not by {tuple(batch)}")
+        at = self.path(name) + "".join(f"/{c}={_escaped(v)}" for c, v in batch.items())
+        held = [()] if not finer else []
+        if finer and self.exists(at):
+            own = self.read(name).where(self._of(batch))
+            held = [tuple(r) for r in own.select(*finer).distinct().collect()]
+        # Overwriting by partition leaves a partition without new rows as it was, so those are counted.
+        rows = [F.count_if(F.struct(*finer) == F.struct(*map(F.lit, part)) if finer else F.lit(True)).alias(f"part{i}") for i, part in enumerate(held)]
         seen = Observation(f"replace_{name}")
-        counted = self._conform(name, df).observe(seen, F.count(F.lit(1)).alias("rows"))
-        dynamic = {"partitionOverwriteMode": "dynamic"}
-        counted.write.mode("overwrite").options(**dynamic).partitionBy(*spec.partitions).parquet(self.path(name))
-        if not seen.get.get("rows", 0):
-            # Overwriting by partition leaves a partition without new rows as it was.
-            at = "/".join(f"{c}={_escaped(batch[c])}" for c in spec.partitions)
-            if self.exists(f"{self.path(name)}/{at}"):
-                self._conform(name, df).limit(0).drop(*spec.partitions).write.mode("overwrite").parquet(f"{self.path(name)}/{at}")
+        counted = self._conform(name, df).observe(seen, F.count(F.lit(1)).alias("rows"), *rows)
+        counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*spec.partitions).parquet(self.path(name))
+        for i, part in enumerate(held):
+            folder = at + "".join(f"/{c}={_escaped(str(v))}" for c, v in zip(finer, part, strict=True))
+            if not seen.get.get(f"part{i}", 0) and self.exists(folder):
+                self._conform(name, df).limit(0).drop(*spec.partitions).write.mode("overwrite").parquet(folder)
+
+    @staticmethod
+    def _of(batch: dict[str, str]) -> Column:
+        """Whether a row belongs to the batch."""
+        return functools.reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in batch.items()])
+
+    def replace_parts(self, name: str, df: DataFrame) -> None:
+        """Replace the partitions that ``df`` has rows for; all others stay as stored.  ``df`` must not read the table."""
+        writer = self._conform(name, df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.spec(name).partitions).parquet(self.path(name))
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a whole table; ``df`` must not read the same table."""
