@@ -76,14 +76,30 @@ def is_truthy_json(kind: Column) -> Column:
     return is_json_value(kind) & ~kind.isin(*FALSY_KINDS)
 
 
-def is_object_text(c: Column) -> Column:
-    """JVM-side test that a text is one JSON object and nothing else (repeated keys allowed).
+#: A JSON string: no control characters, and quotes only behind a backslash.
+_STRING = r'"(?:[^"\\\x00-\x1f]|\\.)*+"'
+
 
-    The reader of keys stops at the object's end; as the first of two array
-    elements the text is valid only when nothing follows it.
+def has_strict_strings(c: Column) -> Column:
+    """Whether each string of a JSON text is written as the standard demands.
+
+    Spark's readers also take strings in single quotes and some with line breaks or
+    tabs in them.  Without its proper strings such a text has a quote left over.
+    Most texts hold neither character and are not looked at closely.
     """
+    return ~c.rlike(r"['\x00-\x1f]") | ~F.regexp_replace(c, _STRING, "").rlike("[\"']")
+
+
+def is_alone(c: Column) -> Column:
+    """Whether a text that starts with a JSON value holds nothing else, strictly written."""
+    # The value is the first of two array elements only if nothing follows it.
     alone = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
-    return F.json_object_keys(c).isNotNull() & F.coalesce(alone, F.lit(False))
+    return F.coalesce(has_strict_strings(c) & alone, F.lit(False))
+
+
+def is_object_text(c: Column) -> Column:
+    """JVM-side test that a text is one JSON object and nothing else (repeated keys allowed)."""
+    return F.json_object_keys(c).isNotNull() & is_alone(c)
 
 
 def text_fields(payload: Column, names: list[str]) -> Column:

@@ -41,10 +41,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write an intermediate table once and read it back, so later steps restart from files.
 
     A lost executor then costs the tasks it was running, not the whole lineage.
+    Such tables often hold whole texts, so they are packed more tightly than usual.
     """
     spark = df.sparkSession
     path = f"{new_run_folder(spark, label)}/table"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
