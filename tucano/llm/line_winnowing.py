@@ -31,8 +31,8 @@ _LONG = rf"^[\x20\x09-\x0D]*+(?:{_WORD}++[\x20\x09-\x0D]++){{{LONG_LINE - 1}}}{_
 def _fingerprints(lines: Column) -> Column:
     """``(print, first, last)`` of every pair of neighbouring lines and every long line."""
     entry = lambda key, i, last: F.struct(key.alias("print"), i.alias("first"), last.alias("last"))
-    pairs = F.transform(lines, lambda x, i: F.when(i + 1 < F.size(lines), entry(F.xxhash64(x["hash"], F.get(lines, i + 1)["hash"]), i, i + 1)))
-    single = F.transform(lines, lambda x, i: F.when(x["long"], entry(F.xxhash64(x["hash"]), i, i)))
+    pairs = F.transform(lines, lambda x, i: F.when(i + 1 < F.size(lines), entry(F.xxhash64(x["hash"], F.get(lines, i + 1)["hash"]), x["line"], F.get(lines, i + 1)["line"])))
+    single = F.transform(lines, lambda x: F.when(x["long"], entry(F.xxhash64(x["hash"]), x["line"], x["line"])))
     return F.filter(F.concat(pairs, single), lambda x: x.isNotNull())
 
 
@@ -46,8 +46,9 @@ def _runs(places: Column) -> Column:
 def repeated_runs(lines: DataFrame) -> DataFrame:
     """``key`` and ``runs``, the ``(first, last)`` places to delete, of each text with repeated lines.
 
-    ``lines`` has a sortable ``key`` per text and its ``lines``, each with its
-    ``hash`` and whether it is ``long``.
+    ``lines`` has a sortable ``key`` per text and its ``lines`` that hold a word, each
+    with its ``hash``, its number ``line`` in the text and whether it is ``long``.
+    Lines without a word may stand within a run.
     """
     places = stored(lines.select("key", F.explode(_fingerprints(F.col("lines"))).alias("x")).select("x.*", "key"), "fingerprints")
     first = places.groupBy("print").agg(F.min(F.struct("key", "first")).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
@@ -66,22 +67,14 @@ def without_repeated_runs(docs: DataFrame) -> DataFrame:
     key = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), F.xxhash64("doc_id", "text").alias("hash"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", key.alias("key"))
     split = F.split("text", "\n")
-    worded = F.filter(F.transform(split, lambda x: F.struct(F.when(x.rlike(_WORD), F.xxhash64(x)).alias("hash"), x.rlike(_LONG).alias("long"))), lambda x: x["hash"].isNotNull())
+    worded = F.filter(F.transform(split, lambda x, i: F.struct(F.when(x.rlike(_WORD), F.xxhash64(x)).alias("hash"), i.alias("line"), x.rlike(_LONG).alias("long"))), lambda x: x["hash"].isNotNull())
     lines = rows.where("text is not null").select("key", worded.alias("lines")).where(F.size("lines") > 0)
     runs = repeated_runs(stored(lines.dropDuplicates(["key"]), "line-hashes"))
 
     # Runs grow with the corpus, so they meet the texts by hash at every size and are never sent to all tasks.
     marked = rows.join(stored(runs, "line-runs").hint("merge"), "key", "left")
-    # The place of a line among the lines with words, from running over the text once.
     gone = lambda n: F.exists("runs", lambda r: (r["first"] <= n) & (n <= r["last"]))
-    empty = F.struct(F.lit(0).alias("n"), F.array().cast("array<string>").alias("kept"))
-
-    def step(state: Column, line: Column) -> Column:
-        has_word = line.rlike(_WORD)
-        drop = has_word & gone(state["n"])
-        return F.struct((state["n"] + has_word.cast("int")).alias("n"), F.when(drop, state["kept"]).otherwise(F.concat(state["kept"], F.array(line))).alias("kept"))
-
-    kept = F.when(F.col("runs").isNull(), split).otherwise(F.aggregate(split, empty, step)["kept"])
+    kept = F.when(F.col("runs").isNull(), split).otherwise(F.filter(split, lambda x, i: ~(gone(i) & x.rlike(_WORD))))
     out = marked.select("doc_id", "text", kept.alias("kept"), F.size(split).alias("n_lines"), F.col("runs").isNull().alias("whole"))
     text = F.when(F.col("whole"), F.col("text")).otherwise(F.array_join("kept", "\n"))
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.col("n_lines"))

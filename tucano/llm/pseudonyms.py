@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+import secrets
 from collections.abc import Callable
 
 import pandas as pd
@@ -228,6 +229,10 @@ def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``doc_id, text, n_pseudonyms`` of every document, under the key set for the session."""
+    """``doc_id, text, n_pseudonyms`` of every document, under the secret key set for the session.
+
+    Without one a key is drawn for this run and not kept: equal values then stay
+    linked within the result, but not with other runs, and nobody can turn them back.
+    """
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
-    return with_pseudonyms(docs, spark.conf.get(KEY_SETTING, "tucano"))
+    return with_pseudonyms(docs, spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32))
