@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tucano.functions.text import strip_blanks
@@ -77,16 +77,9 @@ def staging_union_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_rows(spark, tables_dir)
 
 
-def staging_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Violations of each declared staging constraint, counted without failing."""
-    staged = read_table(spark, tables_dir, "staged_arrivals")
-    ids = staged.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(
-        F.col("id").isNotNull() & (F.col("_n") > 1)
-    )
-    dup_rows = ids.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations")).select(
-        F.lit("id_unique").alias("rule"), "violations"
-    )
-    rules = {
+def row_rules() -> dict[str, Column]:
+    """The staging constraints that one row alone can break, each true where it is broken."""
+    return {
         "id_not_null": F.col("id").isNull(),
         "reference_date_not_null": F.col("reference_date").isNull(),
         "visitors_not_null": F.col("visitors").isNull(),
@@ -95,7 +88,20 @@ def staging_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         "origin_not_blank": strip_blanks(F.col("origin")) == F.lit(""),
         "created_at_not_null": F.col("created_at").isNull(),
     }
-    return rule_counts(staged, rules).unionByName(dup_rows)
+
+
+def repeated_ids(staged: DataFrame) -> DataFrame:
+    """Each ``id`` held by several rows, with their number ``_n``."""
+    return staged.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("id").isNotNull() & (F.col("_n") > 1))
+
+
+def staging_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of each declared staging constraint, counted without failing."""
+    staged = read_table(spark, tables_dir, "staged_arrivals")
+    dup_rows = repeated_ids(staged).agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations")).select(
+        F.lit("id_unique").alias("rule"), "violations"
+    )
+    return rule_counts(staged, row_rules()).unionByName(dup_rows)
 
 
 def origin_spelling_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -283,8 +283,8 @@ def visitation_facts(raw: DataFrame) -> DataFrame:
     )
 
 
-def flagged_events(raw: DataFrame) -> DataFrame:
-    """Typed events with ``_accepted`` (no reject) and ``_fact`` (gets a fact) flags.
+def flagged_events(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed events with ``_accepted`` (no reject) and ``_fact`` (gets a fact) flags, and the ``carry`` columns of ``raw``.
 
     Reports aggregate these rows with conditional aggregates and drop empty
     groups afterwards instead of filtering rows first: a row filter on typed
@@ -292,7 +292,7 @@ def flagged_events(raw: DataFrame) -> DataFrame:
     parsing inlined into every branch, while a projection parses each payload
     once.
     """
-    typed = _typed_events(raw, [])
+    typed = _typed_events(raw, list(carry))
     accepted = _reject().isNull()
     fact = (
         accepted
@@ -303,7 +303,7 @@ def flagged_events(raw: DataFrame) -> DataFrame:
     )
     return typed.select(
         "raw_id", "event_date", "country", "region", "city", "visitors", "source",
-        _reject().alias("reject"), accepted.alias("_accepted"), fact.alias("_fact"),
+        _reject().alias("reject"), accepted.alias("_accepted"), fact.alias("_fact"), *carry,
     )
 
 

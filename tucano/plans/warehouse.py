@@ -80,8 +80,15 @@ TABLES = {
 }
 #: Columns that a load may leave out: the file that a row stems from.
 OPTIONAL = ("file",)
-#: Bookkeeping beside the layers: which files were read, which loads began and ended, and the raw ids they handled.
+#: Beside the layers: rows set aside, learned models, which files were read, which loads began and ended, and the raw ids they handled.
 LOGS = {
+    "staging.quarantine": TableSpec(
+        "id bigint, reference_date date, visitors int, origin string, created_at timestamp_ntz, broken array<string>, batch_id string",
+        ("batch_id",),
+    ),
+    "analytics.daily_models": TableSpec(
+        "series string, last_date date, products array<double>, targets array<double>, delivery string", ("delivery",)
+    ),
     "log.feed_files": TableSpec(
         "file string, url string, fetched_at timestamp_ntz, is_arrivals boolean, run int, batch_id string", ("batch_id",)
     ),
@@ -178,11 +185,11 @@ class Warehouse:
         """A fresh folder for an intermediate result of this run."""
         return f"{self.root}/_work/{label}-{uuid.uuid4().hex[:12]}"
 
-    def materialize(self, df: DataFrame, label: str) -> tuple[DataFrame, str]:
-        """Write ``df`` to a work table and read it back (cuts lineage)."""
+    def materialize(self, df: DataFrame, label: str, by: tuple = ()) -> tuple[DataFrame, str]:
+        """Write ``df`` to a work table, in a folder for each value of ``by``, and read it back (cuts lineage)."""
         path = self.work_path(label)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path), path
+        df.write.mode("overwrite").partitionBy(*by).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path), path
 
     def drop_work(self, path: str) -> None:
         """Delete a work table this run created (no-op where the file system is not reachable)."""
