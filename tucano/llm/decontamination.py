@@ -34,28 +34,24 @@ from tucano.sources.tables import table_path
 EDIT_PERCENT = 20
 #: Words in a row that are looked up first; shorter items are looked up as a whole.
 ANCHOR_WORDS = 3
-#: Coordinates sampled from each repetition of the embedding.
+#: Coordinates sampled from each repetition of the embedding, one after the other:
+#: walks that came together again stay so up to the next edit.
 SAMPLED = 3
+#: Repetitions of the embedding.
+REPETITIONS = 40
 #: Items sent to the tasks at once.
 PART_ITEMS = 20_000
+#: Windows of a text embedded at once.
+PART_WINDOWS = 4096
 
 _LEAKS = "array<struct<item_id: long, start: int, words: int, distance: int>>"
 
 
-def repetitions(size: int) -> int:
-    """Repetitions of the embedding for a recall above 0.99 at the full edit limit.
-
-    The more words are changed, the fewer walks come together again, so the
-    number grows with the item.
-    """
-    return 24 + size * 3 // 4
-
-
 def embed_keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """Bucket keys of the windows ``words[start : start + size]``: one row per window, one column per repetition."""
-    rng, turns = np.random.default_rng(size), repetitions(size)
+    rng, turns = np.random.default_rng(size), REPETITIONS
     # A walk moves on every other step on average, so early steps are reached by all windows.
-    steps = np.sort(rng.integers(0, max(1, 3 * size // 2), (turns, SAMPLED)), axis=1)
+    steps = rng.integers(0, max(1, 3 * size // 2), (turns, 1)) + np.arange(SAMPLED)
     at = np.zeros((len(starts), turns), np.int64)
     keys = np.zeros((len(starts), turns), np.uint64)
     coins = rng.integers(0, 1 << 63, turns, dtype=np.uint64)
@@ -87,6 +83,17 @@ def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return int(row[end]), int(origin[end]), end
 
 
+def _runs(places: list[int], gap: int) -> Iterator[tuple[int, int]]:
+    """First and last of the ascending ``places`` in each run without a step above ``gap``."""
+    first = last = places[0]
+    for place in places[1:]:
+        if place - last > gap:
+            yield first, last
+            first = place
+        last = place
+    yield first, last
+
+
 class Items:
     """Benchmark items with their anchors and buckets."""
 
@@ -127,18 +134,20 @@ class Items:
         found: dict[int, tuple[int, int, int]] = {}
         for length, starts in windows.items():
             starts = np.array(sorted(starts), np.int64)
-            met = {
-                (k, int(start))
-                for start, keys in zip(starts, embed_keys(words, starts, length), strict=True)
-                for turn, key in enumerate(keys)
-                for k in self.buckets.get((length, turn, int(key)), ())
-            }
+            met = defaultdict(list)
+            for part in range(0, len(starts), PART_WINDOWS):
+                some = starts[part : part + PART_WINDOWS]
+                for start, keys in zip(some, embed_keys(words, some, length), strict=True):
+                    for k in {k for turn, key in enumerate(keys) for k in self.buckets.get((length, turn, int(key)), ())}:
+                        met[k].append(int(start))
             room = length * self.percent // 100
-            for k, start in sorted(met):
-                low = max(0, start - room)
-                distance, first, end = best_match(self.words[k], words[low : start + length + room])
-                if distance <= room and (k not in found or distance < found[k][2]):
-                    found[k] = (low + first, end - first, distance)
+            for k, places in met.items():
+                # Windows that overlap are one stretch of text, compared once.
+                for first, last in _runs(places, length):
+                    low = max(0, first - room)
+                    distance, start, end = best_match(self.words[k], words[low : last + length + room])
+                    if distance <= room and (k not in found or distance < found[k][2]):
+                        found[k] = (low + start, end - start, distance)
         return [(self.ids[k], *place) for k, place in sorted(found.items())]
 
 
