@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from tucano.plans import arrivals, arrivals_star, catalog, feeds, forecasting, kpis, nowcast, overview, quarantine, series, staging, stored_star, visitation
+from tucano.plans import arrivals, arrivals_star, catalog, feeds, forecasting, kpis, nowcast, overview, quarantine, recovery, seasonal, series, staging, stored_star, visitation
 from tucano.streaming import jobs
 
 CASES = [
@@ -72,6 +72,8 @@ CASES = [
     ("monthly_feed_overview", overview.monthly_feed_overview, overview.MONTHLY_FEED_OVERVIEW_SQL),
     ("staging_quarantine_load", quarantine.staging_quarantine_load, quarantine.STAGING_QUARANTINE_LOAD_SQL),
     ("visitation_nowcast", nowcast.visitation_nowcast, nowcast.VISITATION_NOWCAST_SQL),
+    ("visitation_reject_recovery", recovery.visitation_reject_recovery, recovery.VISITATION_REJECT_RECOVERY_SQL),
+    ("visits_seasonally_adjusted", seasonal.visits_seasonally_adjusted, seasonal.VISITS_SEASONALLY_ADJUSTED_SQL),
 ]
 
 TABLES = ["visit_raw", "raw_log", "feed_responses", "arrival_lines", "staged_arrivals", "country_history", "tourism_daily", "stored_arrivals", "stored_dates", "stored_origins"]

@@ -19,6 +19,13 @@ def iso_date(c: Column) -> Column:
     return F.when(c.rlike(ISO_DATE_TEXT), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 
 
+def any_order_date(c: Column) -> Column:
+    """As ``iso_date``, and also texts that are exactly ``DD/MM/YYYY`` or ``YYYYMMDD``."""
+    slashes = F.when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(c, "dd/MM/yyyy"))
+    digits = F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd"))
+    return F.coalesce(iso_date(c), slashes, digits)
+
+
 def period_month_start(c: Column) -> Column:
     """First day of a ``YYYYMM`` period, NULL when the key is not one."""
     return F.when(c.rlike(PERIOD_TEXT), F.make_date(F.substring(c, 1, 4).cast("int"), F.substring(c, 5, 2).cast("int"), F.lit(1)))

@@ -29,5 +29,10 @@ def strict_int(c: Column, blanks: bool = True) -> Column:
     return F.when(c.rlike(pattern), F.btrim(c, F.lit(" ")).try_cast("int"))
 
 
+def whole_int(c: Column) -> Column:
+    """As ``strict_int``, and also integers written with a point and zeros: ``12.0`` is 12."""
+    return strict_int(F.regexp_replace(c, r"(?<=[0-9])\.0+( *)\z", "$1"))
+
+
 def is_strict_int(c: Column) -> Column:
     return strict_int(c).isNotNull()

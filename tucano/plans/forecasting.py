@@ -24,7 +24,8 @@ from tucano.operators.forecast_model import (
     predict,
     statistics_horizon,
 )
-from tucano.plans.visitation import daily_by_region, flagged_events, load_visitation
+from tucano.operators.tree_forecast import forecast_tree
+from tucano.plans.visitation import LOCATION, daily_by_region, flagged_events, load_visitation, sum_facts
 from tucano.plans.warehouse import Warehouse
 from tucano.session import new_run_folder, run_timestamp, stored
 from tucano.sources.history_csv import read_history_csv
@@ -268,6 +269,14 @@ def forecast_region_daily(spark: SparkSession, tables_dir: str, periods: int = 3
     return fc.select(F.col("series").alias("region"), "ds", "yhat", "yhat_lower", "yhat_upper")
 
 
+def forecast_location_tree(spark: SparkSession, tables_dir: str, periods: int = 30) -> DataFrame:
+    """Forecast daily visitors of every city, region and country and in total, so that the parts add up."""
+    _check_periods(periods)
+    flagged = flagged_events(read_table(spark, tables_dir, "visit_raw"))
+    daily = sum_facts(flagged, [F.col("event_date").alias("ds"), *LOCATION]).where("visitors is not null")
+    return forecast_tree(daily.withColumnRenamed("visitors", "y"), LOCATION, periods)
+
+
 def forecast_fit_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit every country series and store one model row per series for later use."""
     obs = country_observations(read_table(spark, tables_dir, "country_history"))

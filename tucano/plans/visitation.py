@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ from tucano.session import new_run_folder, run_timestamp, time_literal
 from tucano.sources.tables import read_table
 
 LOAD_LOG = "log.visitation_loads"
+#: Loads of events that an earlier load rejected start with this; their ids were logged then.
+RECOVERY = "recovery-"
+Reading = Callable[[Column], Column]
 #: The log of loads summarises handled raw ids in blocks of about a million neighbours.
 ID_BLOCK_BITS = 20
 
@@ -186,11 +190,12 @@ SELECT target, n AS rows_two_step, n AS rows_one_step, true AS same FROM counts
 
 PAYLOAD_FIELDS = ["date", "country", "region", "city", "visitors"]
 LOCATION = ["country", "region", "city"]
+STAR_TABLES = ["staging.visitation_events", "staging.visitation_rejects", "dw.dim_calendar", "dw.dim_location", "dw.dim_source", "dw.fact_visitation"]
 EVENT_COLUMNS = ["raw_id", "event_date", "country", "region", "city", "visitors", "source", "reject"]
 
 
 # -- typing -----------------------------------------------------------------
-def _typed_events(raw: DataFrame, carry: list[str]) -> DataFrame:
+def _typed_events(raw: DataFrame, carry: list[str], date: Reading = iso_date, count: Reading = strict_int) -> DataFrame:
     """Typed fields plus helper columns: ``_obj``, ``_visitors_text`` and ``_has_<part>``.
 
     ``_has_<part>`` says whether a location part is present; a typed part is
@@ -216,9 +221,9 @@ def _typed_events(raw: DataFrame, carry: list[str]) -> DataFrame:
         "source",
         *carry,
         "_obj",
-        iso_date(field("date")).alias("event_date"),
+        date(field("date")).alias("event_date"),
         field("visitors").alias("_visitors_text"),
-        strict_int(field("visitors")).alias("visitors"),
+        count(field("visitors")).alias("visitors"),
         upper_stripped(field("country")).alias("country"),
         upper_stripped(field("region")).alias("region"),
         title_words(field("city")).alias("city"),
@@ -234,16 +239,19 @@ def _reject() -> Column:
     )
 
 
-def normalize_events(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def normalize_events(
+    raw: DataFrame, carry: list[str] | None = None, date: Reading = iso_date, count: Reading = strict_int
+) -> DataFrame:
     """Type raw visitation rows; one output row per input row, with ``reject``.
 
     reject is NULL for a valid row, else the first of 'payload' (not a JSON
     object), 'date' (no real YYYY-MM-DD date) and 'visitors' (present but not
     a plain integer within int range).  Fields that fail are NULL.  Columns
-    named in ``carry`` are passed through unchanged.
+    named in ``carry`` are passed through unchanged.  ``date`` and ``count`` read
+    the two checked fields from their texts.
     """
     carry = list(carry or [])
-    typed = _typed_events(raw, carry)
+    typed = _typed_events(raw, carry, date, count)
     return typed.select(
         "raw_id",
         "event_date",
@@ -433,9 +441,7 @@ def load_visitation(wh: Warehouse, raw: DataFrame, run_ts: _dt.datetime) -> dict
     which takes up the rows of unfinished loads as well and leaves out the facts
     that those already have.  Loads into one warehouse run one at a time.
     """
-    added = dict.fromkeys(
-        ["staging.visitation_events", "staging.visitation_rejects", "dw.dim_calendar", "dw.dim_location", "dw.dim_source", "dw.fact_visitation"], 0
-    )
+    added = dict.fromkeys(STAR_TABLES, 0)
     ended = wh.read(LOAD_LOG).groupBy("load_id").agg(F.bool_or("finished").alias("finished"))
     stopped = [r["load_id"] for r in ended.where(~F.col("finished")).collect()]
     todo, ids_path = unprocessed(raw.select("id", "source", "payload"), wh)
@@ -443,16 +449,20 @@ def load_visitation(wh: Warehouse, raw: DataFrame, run_ts: _dt.datetime) -> dict
     typed, batch_path = wh.materialize(normalize_events(todo), "visitation-batch")
     if stopped or not typed.isEmpty():
         load_id = f"{run_ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        _log_load(wh, [load_id], finished=False)
-        _load_typed(wh, typed, load_id, stopped, time_literal(run_ts), added)
+        added = add_typed_load(wh, typed, load_id, stopped, run_ts)
     wh.drop_work(batch_path)
     if ids_path is not None:
         wh.drop_work(ids_path)
     return added
 
 
-def _load_typed(wh: Warehouse, typed: DataFrame, load_id: str, stopped: list[str], stamp: Column, added: dict) -> None:
-    """Stage typed events, then bring dimensions and facts up to date for this and all stopped loads."""
+def add_typed_load(wh: Warehouse, typed: DataFrame, load_id: str, stopped: list[str], run_ts: _dt.datetime) -> dict:
+    """Stage typed events, then bring dimensions and facts up to date for this and all stopped loads.
+
+    Returns the rows added per table.
+    """
+    _log_load(wh, [load_id], finished=False)
+    added, stamp = dict.fromkeys(STAR_TABLES, 0), time_literal(run_ts)
     tags = {"created_at": stamp, "load_id": F.lit(load_id)}
     accepted = typed.where(F.col("reject").isNull())
     added["staging.visitation_events"] = _insert(wh, "staging.visitation_events", accepted.withColumns(tags))
@@ -481,9 +491,10 @@ def _load_typed(wh: Warehouse, typed: DataFrame, load_id: str, stopped: list[str
         stamp.alias("created_at"), "load_id", F.year("event_date").alias("year"),
     )
     added["dw.fact_visitation"] = _insert(wh, "dw.fact_visitation", facts)
-    handled = staged.select(F.col("raw_id").alias("id"))
+    handled = staged.where(~F.col("load_id").startswith(RECOVERY)).select(F.col("raw_id").alias("id"))
     handled = handled.union(wh.read("staging.visitation_rejects").where(ours).select("raw_id"))
     _log_load(wh, [*stopped, load_id], finished=True, blocks=_id_blocks(handled))
+    return added
 
 
 def star_facts_with_keys(wh: Warehouse) -> DataFrame:
