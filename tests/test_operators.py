@@ -23,6 +23,13 @@ def test_broadcast_only_within_the_bound(spark):
     assert not _hinted(bounded_broadcast(dim, max_bytes=10))
 
 
+def test_a_dimension_beyond_the_bound_is_not_broadcast_by_its_file_size_either(spark):
+    facts, dim = spark.range(9), spark.range(5)
+    joined = facts.join(bounded_broadcast(dim, max_bytes=10), "id")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 5
+
+
 def test_null_safe_merge_keeps_ids_and_adds_new_members(spark):
     existing = spark.createDataFrame([(1, "X", None), (2, "X", "a")], "loc_id bigint, country string, region string")
     candidates = spark.createDataFrame(

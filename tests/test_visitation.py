@@ -104,6 +104,14 @@ def test_a_load_stopped_before_any_write_is_completed_by_the_next(spark, tmp_pat
         assert sum(visitation.load_visitation(wh, _raw(spark, EVENTS), T0).values()) == 0
 
 
+def test_handled_ids_are_never_broadcast(spark, scratch_dir):
+    wh, raw = Warehouse(spark, scratch_dir), _raw(spark, EVENTS + ODD)
+    visitation.load_visitation(wh, raw.where("id < 12"), T0)
+    new = visitation.unprocessed_ids(raw, wh)
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in new.collect()) == list(range(12, 21))
+
+
 def test_location_ids_survive_new_members(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir).setup()
     visitation.load_visitation(wh, _raw(spark, EVENTS[:2]), T0)
