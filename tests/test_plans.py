@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tucano.plans import kpis, visitation
+from tucano.plans import kpis, nowcast, visitation
 from tucano.plans.warehouse import Warehouse
 
 
@@ -46,6 +46,11 @@ def test_visitation_kpi_parses_the_log_once(spark, small_dir):
     assert _plan(visitation.kpi_visitation_timeseries(spark, small_dir)).count("from_json(") == 1
 
 
+def test_nowcast_reads_stored_months_instead_of_the_log(spark, small_dir):
+    plan = _plan(nowcast.visitation_nowcast(spark, small_dir))
+    assert "from_json(" not in plan and "landing-months" in plan
+
+
 def test_incremental_load_semi_joins_new_ids_by_broadcast(spark, small_dir, scratch_dir):
     raw = spark.read.parquet(f"{small_dir}/visit_raw.parquet")
     wh = Warehouse(spark, scratch_dir)

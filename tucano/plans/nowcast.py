@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tucano.plans.visitation import VISITATION_TYPED_SQL, flagged_events
+from tucano.session import stored
 from tucano.sources.tables import read_table
 
 # DuckDB statement stating what visitation_nowcast returns for as_of December 2024.
@@ -41,13 +42,15 @@ def _month_number(day: Column) -> Column:
 def completed_months(facts: DataFrame, as_of: _dt.date) -> DataFrame:
     """``month, known, estimate, final`` per event month with a fact known by the end of the month ``as_of``.
 
-    ``facts`` holds ``event_date, extracted_at, visitors``.  They are added up per event
-    month and landing month at once; all later steps work on that small table.
+    ``facts`` holds ``event_date, extracted_at, visitors``; rows without a date don't count.
+    They are added up per event month and landing month at once, and that small table is
+    stored.  All later steps read it, so their filters never reach the facts.
     """
     now = as_of.year * 12 + as_of.month - 1
     age, landed = F.lit(now) - _month_number(F.col("event_date")), F.lit(now) - _month_number(F.col("extracted_at"))
     known = (F.col("age") >= 0) & (F.col("landed") >= 0)
     cells = facts.groupBy(age.alias("age"), landed.alias("landed")).agg(F.coalesce(F.sum("visitors"), F.lit(0)).alias("visitors"))
+    cells = stored(cells, "landing-months").where("age is not null")
     cells = cells.select("age", F.greatest(F.col("age") - F.col("landed"), F.lit(0)).alias("lag"), "visitors", known.alias("known"))
     months = cells.groupBy("age").agg(
         F.coalesce(F.sum(F.when(F.col("known"), F.col("visitors"))), F.lit(0)).alias("known"), F.sum("visitors").alias("final"), F.bool_or("known").alias("seen")
@@ -72,4 +75,4 @@ def visitation_nowcast(spark: SparkSession, tables_dir: str, as_of: _dt.date = _
     """Visitors per event month as known by ``as_of``, what they should come to, and what they came to."""
     events = flagged_events(read_table(spark, tables_dir, "visit_raw"), carry=("extracted_at",))
     seen = F.when(F.col("_fact"), F.col("event_date")).alias("event_date")
-    return completed_months(events.select(seen, "extracted_at", "visitors").where("event_date is not null"), as_of)
+    return completed_months(events.select(seen, "extracted_at", "visitors"), as_of)
