@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tucano.functions.json import is_object_text
 from tucano.plans.series import validity
 from tucano.plans.visitation import normalize_events
+from tucano.sources.responses import with_kind
 
 OBJECTS = {
     '{"date": "2024-01-02", "city": "Santa Rita D\'Oeste"}': True,
@@ -65,3 +66,14 @@ def test_series_payloads_are_told_by_kind(spark):
     rows = spark.createDataFrame(SNAPSHOTS, "payload string, wanted string").select("payload", "wanted", valid.alias("valid"), reason.alias("reason"))
     for r in rows.collect():
         assert (r.reason, r.valid) == (r.wanted, r.wanted is None), r.payload
+
+
+def test_bodies_are_checked_a_few_at_a_time(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 10_000)
+    try:
+        with_kind(spark.createDataFrame([("[]",)], "body string"))
+        assert int(spark.conf.get(setting)) <= 500
+    finally:
+        spark.conf.set(setting, before)
