@@ -164,6 +164,13 @@ def test_resume_after_stop_equals_single_run(spark, small_dir):
         assert r.same and r.rows_two_step == r.rows_one_step, r
 
 
+def test_tables_are_compared_with_their_copies_in_one_pass(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "a")], "id int, city string")
+    assert visitation._compared(rows, rows) == (3, 3, True)
+    assert visitation._compared(rows, rows.distinct()) == (3, 2, False)
+    assert visitation._compared(rows.limit(0), rows.limit(0)) == (0, 0, True)
+
+
 def test_city_title_case_reads_only_string_cities(spark, tmp_path):
     raw = _raw(spark, [(1, "a", '{"city": "x-y"}'), (2, "a", '{"city": 5}'), (3, "a", '{"city": 5, "city": "X-Y"}'),
                        (4, "a", "[]"), (5, "a", '{"city": "x-y"}')])
